@@ -17,6 +17,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstats.operators import audits as AU
 from reelstats.operators import curation as C
 from reelstats.schemas import MONTHLY_STATE
 from reelstats.session import work_path
@@ -129,6 +130,18 @@ def quarantined_votes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.quarantined_votes(read_input(spark, tables_dir, "raw_ratings"))
 
 
+def unlinked_votes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vote-side ids with valid votes but no catalogue link."""
+    return AU.unlinked_votes(read_input(spark, tables_dir, "raw_ratings"),
+                             read_input(spark, tables_dir, "links"))
+
+
+def links_without_titles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links whose catalogue id is missing from the dump or shared."""
+    return AU.links_without_titles(read_input(spark, tables_dir, "links"),
+                                   read_input(spark, tables_dir, "raw_titles"))
+
+
 def lazy_curated(spark: SparkSession, tables_dir: str, p: float = 0.75) -> C.Curated:
     """The curation as one lazy plan over ``tables_dir``, without writing."""
     return C.curate(read_input(spark, tables_dir, "raw_ratings"),
@@ -146,6 +159,8 @@ __all__ = [
     "curated_title_basics",
     "curation_audit_table",
     "lazy_curated",
+    "links_without_titles_report",
+    "unlinked_votes_report",
     "monthly_ratings_report",
     "most_active_titles_report",
     "quarantined_votes_report",

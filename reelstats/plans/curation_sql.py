@@ -105,3 +105,22 @@ WHERE rating IS NULL
    OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
    OR "timestamp" IS NULL
 """
+
+UNLINKED_VOTES_SQL = """
+SELECT movieId, count(*) AS votes, to_timestamp(min("timestamp")) AS first,
+       to_timestamp(max("timestamp")) AS last
+FROM raw_ratings
+WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) AND "timestamp" IS NOT NULL
+  AND movieId NOT IN (SELECT movieId FROM links)
+GROUP BY movieId
+"""
+
+LINKS_WITHOUT_TITLES_SQL = """
+SELECT l.movieId, l.imdbId,
+       l.imdbId NOT IN (SELECT CAST(regexp_replace(tconst, '^tt', '') AS BIGINT) FROM raw_titles)
+         AS missing,
+       (SELECT count(*) FROM links x WHERE x.imdbId = l.imdbId) AS shared
+FROM links l
+WHERE l.imdbId NOT IN (SELECT CAST(regexp_replace(tconst, '^tt', '') AS BIGINT) FROM raw_titles)
+   OR (SELECT count(*) FROM links x WHERE x.imdbId = l.imdbId) > 1
+"""

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import age as A
 from reelstats.operators import network as N
+from reelstats.operators import proximity as P
 from reelstats.operators import runtime as R
 from reelstats.operators import selection as S
 from reelstats.operators import titles as T
+from reelstats.operators import trends as TR
 from reelstats.operators import years as Y
 from reelstats.plans.curation_job import curated_tables
 
@@ -268,3 +270,71 @@ def exact_title_search(spark: SparkSession, tables_dir: str, query: str = "kalo"
 
 def suggest_titles(spark: SparkSession, tables_dir: str, query: str = "ka") -> DataFrame:
     return S.suggest_titles(rated(spark, tables_dir), query)
+
+
+# Trend lines -----------------------------------------------------------------------
+
+def year_poly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartic least-squares trend of title rating against release year."""
+    pts = rated(spark, tables_dir).where(F.col("year").isNotNull())
+    return TR.poly_trend(pts, "year", "avgRating")
+
+
+def year_poly_trend_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pts = _rated_genres(spark, tables_dir).where(F.col("year").isNotNull())
+    return TR.poly_trend(pts, "year", "avgRating", by=("genre",))
+
+
+def runtime_poly_trend(spark: SparkSession, tables_dir: str,
+                       minutes: tuple[int, int] = (60, 180)) -> DataFrame:
+    """Quartic least-squares trend of title rating against runtime in a window."""
+    pts = S.filter_range(_runtime_base(spark, tables_dir), "runtimeMinutes", *minutes)
+    return TR.poly_trend(pts, "runtimeMinutes", "avgRating")
+
+
+def runtime_poly_trend_by_genre(spark: SparkSession, tables_dir: str,
+                                minutes: tuple[int, int] = (60, 180)) -> DataFrame:
+    pts = S.filter_range(_rated_genres(spark, tables_dir), "runtimeMinutes", *minutes)
+    return TR.poly_trend(pts, "runtimeMinutes", "avgRating", by=("genre",))
+
+
+def age_loess_trend(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 2,
+                    bandwidth: float = 0.25) -> DataFrame:
+    """Robust LOESS of the age curve shown in the chart window (years lo..hi)."""
+    curve = A.age_curve_window(A.age_curve(facts(spark, tables_dir)), lo, hi)
+    return TR.loess_trend(curve, "monthsSinceRelease", "avgRatingDelta", bandwidth)
+
+
+def age_loess_by_genre(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 2,
+                       bandwidth: float = 0.25) -> DataFrame:
+    """Robust LOESS of every genre's age curve in the chart window."""
+    curve = A.age_curve(_facts_genres(spark, tables_dir), by=("genre",))
+    window = A.age_curve_window(curve, lo, hi, by=("genre",))
+    return TR.loess_trend(window, "monthsSinceRelease", "avgRatingDelta", bandwidth,
+                          by=("genre",))
+
+
+# Pointer lookup ----------------------------------------------------------------------
+
+def nearest_year_point(spark: SparkSession, tables_dir: str,
+                       years: range = range(1900, 2026), stars: Sequence[int] = (1, 2, 3, 4, 5),
+                       scale: tuple[float, float] = (10.0, 60.0),
+                       radius: float = 30.0) -> DataFrame:
+    """Nearest year-chart title to each pointer position (year + 0.5, stars)."""
+    probes = (P.probe_grid(spark, years, stars, "probeYear", "probeRating")
+              .withColumn("_px", F.col("probeYear") + F.lit(0.5)))
+    pts = rated(spark, tables_dir).where(F.col("year").isNotNull())
+    return P.nearest_point(probes, pts, ["probeYear", "probeRating"], "_px", "probeRating",
+                           "year", "avgRating", scale, radius)
+
+
+def nearest_runtime_point(spark: SparkSession, tables_dir: str,
+                          minutes: range = range(5, 601, 5),
+                          stars: Sequence[int] = (1, 2, 3, 4, 5),
+                          scale: tuple[float, float] = (2.0, 60.0),
+                          radius: float = 30.0) -> DataFrame:
+    """Nearest runtime-chart title to each pointer position (minutes, stars)."""
+    probes = P.probe_grid(spark, minutes, stars, "probeMinutes", "probeRating")
+    return P.nearest_point(probes, _runtime_base(spark, tables_dir),
+                           ["probeMinutes", "probeRating"], "probeMinutes", "probeRating",
+                           "runtimeMinutes", "avgRating", scale, radius)
