@@ -11,7 +11,7 @@ month.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,12 +43,13 @@ def quarantined_votes(raw_ratings: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def vote_month_sums(raw_ratings: DataFrame, key: str = "movieId") -> DataFrame:
-    """Valid votes summed per (key, month) as exact half-star sums and counts."""
+def vote_month_sums(raw_ratings: DataFrame, keys: Sequence[str] = ("movieId",)) -> DataFrame:
+    """Valid votes summed per (keys..., month) as exact half-star sums and counts."""
+    keys = list(keys)
     return (valid_votes(raw_ratings)
-            .select(key, epoch_to_month("timestamp").alias("date"),
+            .select(*keys, epoch_to_month("timestamp").alias("date"),
                     rating_halves("rating").alias("h"))
-            .groupBy(key, "date")
+            .groupBy(*keys, "date")
             .agg(F.sum("h").alias("halves"), F.count(F.lit(1)).alias("votes")))
 
 
@@ -58,7 +59,7 @@ def monthly_vote_sums(raw_ratings: DataFrame, links: DataFrame) -> DataFrame:
     Votes whose vote-side id has no link keep a null catalogue id; two
     vote-side ids sharing one catalogue id pool together.
     """
-    per_movie = vote_month_sums(raw_ratings, "movieId")
+    per_movie = vote_month_sums(raw_ratings)
     mapped = per_movie.join(links.select("movieId", "imdbId"), "movieId", "left")
     return (mapped.groupBy("imdbId", "date")
             .agg(F.sum("halves").alias("halves"), F.sum("votes").alias("votes")))
