@@ -124,3 +124,22 @@ FROM links l
 WHERE l.imdbId NOT IN (SELECT CAST(regexp_replace(tconst, '^tt', '') AS BIGINT) FROM raw_titles)
    OR (SELECT count(*) FROM links x WHERE x.imdbId = l.imdbId) > 1
 """
+
+MONTHLY_RATINGS_LINKED_SQL = "WITH " + CURATION_CTES + """
+SELECT imdbId, date, rating, votes FROM monthly WHERE imdbId IS NOT NULL
+"""
+
+TITLE_ACTIVITY_SQL = "WITH " + CURATION_CTES + """
+SELECT l.imdbId,
+       count(DISTINCT CAST(date_trunc('month', DATE '1970-01-01'
+             + CAST(floor(v."timestamp" / 86400) AS INTEGER)) AS DATE)) AS months,
+       count(*) AS votes, to_timestamp(max(v."timestamp")) AS lastVote
+FROM valid_votes v JOIN links l ON v.movieId = l.movieId
+GROUP BY l.imdbId
+"""
+
+VERIFY_LANDED_CHECKSUMS_SQL = """
+SELECT coalesce(f.path, m.path) AS path, md5(f.content) AS md5, lower(m.md5) AS expected,
+       coalesce(f.path IS NOT NULL AND (m.md5 IS NULL OR lower(m.md5) = md5(f.content)), false) AS ok
+FROM landed_files f FULL OUTER JOIN file_manifest m ON f.path = m.path
+"""

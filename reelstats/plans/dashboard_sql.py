@@ -363,3 +363,29 @@ SELECT id, title, coalesce(lower(title) = 'kalo', false) AS matched FROM rated""
 SUGGEST_TITLES_SQL = _q("""
 SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank, id, title, year, genres, avgRating
 FROM rated WHERE contains(lower(title), 'ka') ORDER BY id LIMIT 10""")
+
+NEAREST_YEAR_POINT_SQL = _q("""
+, probes AS (
+  SELECT CAST(y.range AS INTEGER) AS probeYear, CAST(s.range AS INTEGER) AS probeRating
+  FROM range(1900, 2026) y, range(1, 6) s),
+candidates AS (
+  SELECT p.probeYear, p.probeRating, r.id,
+         sqrt(pow(10 * (r.year - p.probeYear - 0.5), 2) + pow(60 * (r.avgRating - p.probeRating), 2))
+           AS distance
+  FROM probes p, rated r WHERE r.year IS NOT NULL)
+SELECT probeYear, probeRating, id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY probeYear, probeRating ORDER BY distance, id) AS r
+  FROM candidates WHERE distance < 30) WHERE r = 1""")
+
+NEAREST_RUNTIME_POINT_SQL = _q("""
+, probes AS (
+  SELECT CAST(m.range AS INTEGER) AS probeMinutes, CAST(s.range AS INTEGER) AS probeRating
+  FROM range(5, 601, 5) m, range(1, 6) s),
+candidates AS (
+  SELECT p.probeMinutes, p.probeRating, r.id,
+         sqrt(pow(2 * (r.runtimeMinutes - p.probeMinutes), 2) + pow(60 * (r.avgRating - p.probeRating), 2))
+           AS distance
+  FROM probes p, runtime_base r)
+SELECT probeMinutes, probeRating, id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY probeMinutes, probeRating ORDER BY distance, id) AS r
+  FROM candidates WHERE distance < 30) WHERE r = 1""")

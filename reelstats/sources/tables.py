@@ -41,3 +41,17 @@ def write_parquet(df: DataFrame, path: str, row_group_rows: int = 1_000_000,
        .option("parquet.column.statistics.enabled", "true" if statistics else "false")
        .parquet(path))
     return path
+
+
+def stream_input(spark: SparkSession, folder: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet files of one raw input in ``folder`` as an unbounded stream.
+
+    Files named ``<name>.parquet`` or ``<name>*.parquet`` (for example further
+    drops of the same table) are picked up as they appear, each exactly once.
+    """
+    reader = (spark.readStream.schema(INPUT_SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}*.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder.rstrip("/"))

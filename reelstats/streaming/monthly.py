@@ -1,0 +1,255 @@
+"""Incremental monthly ratings: batch merges and Structured Streaming jobs.
+
+The monthly table is kept as exact half-star sums and vote counts per
+(title, month), so merging a new batch of votes is an addition and the rating
+(floor of ten times the mean) can be derived at any time, identical to a full
+recomputation however votes are split into batches.
+
+Each batch is reduced before it touches the table: votes are summed per
+(vote-side id, month) with partial aggregation, mapped to catalogue ids through
+the links and summed again; only that small delta is merged.  The merge is a
+union plus a grouped sum (existing months change, new months are inserted,
+none are deleted) committed as a new snapshot; the commit log skips a batch
+that was already applied, so replays after a restart never double-count.
+
+The streaming jobs use ``foreachBatch``: every micro-batch runs as an ordinary
+batch plan (with adaptive execution) against the committed table, keyed by
+the micro-batch id that Structured Streaming replays after a restart.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelstats.functions import epoch_to_month, epoch_to_timestamp
+from reelstats.operators import curation as C
+from reelstats.operators import network as N
+from reelstats.operators import titles as TT
+from reelstats.schemas import MONTHLY_STATE
+from reelstats.session import work_path
+from reelstats.sources.tables import read_input, stream_input, write_parquet
+from reelstats.streaming.snapshots import SnapshotTable
+
+# Votes before this instant form the base table of the merge example;
+# later votes (and votes without a time) form the update.
+UPSERT_SPLIT_EPOCH = 1420070400  # 2015-01-01T00:00:00Z
+
+ACTIVITY_STATE = T.StructType([
+    T.StructField("imdbId", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("votes", T.LongType()),
+    T.StructField("last", T.LongType()),
+])
+
+TITLE_ACTIVITY = T.StructType([
+    T.StructField("imdbId", T.LongType()),
+    T.StructField("months", T.LongType()),
+    T.StructField("votes", T.LongType()),
+    T.StructField("lastVote", T.TimestampType()),
+])
+
+NODES = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("avgRating", T.DoubleType()),
+])
+
+
+def monthly_delta(votes: DataFrame, links: DataFrame) -> DataFrame:
+    """Half-star sums and counts per (catalogue id, month) of one batch; unlinked votes drop."""
+    per_movie = C.vote_month_sums(votes)
+    return (per_movie.join(links.select("movieId", "imdbId"), "movieId")
+            .groupBy("imdbId", "date")
+            .agg(F.sum("halves").alias("halves"), F.sum("votes").alias("votes")))
+
+
+def merge_monthly(current: DataFrame, delta: DataFrame) -> DataFrame:
+    """Upsert a delta into the monthly sums: matching months add, new months insert."""
+    return (current.select("imdbId", "date", "halves", "votes")
+            .unionByName(delta.select("imdbId", "date", "halves", "votes"))
+            .groupBy("imdbId", "date")
+            .agg(F.sum("halves").alias("halves"), F.sum("votes").alias("votes")))
+
+
+def monthly_view(state: DataFrame) -> DataFrame:
+    """The monthly rating table from its sums: (imdbId, date, rating, votes)."""
+    return C.with_monthly_rating(state).select("imdbId", "date", "rating", "votes")
+
+
+def batch_fingerprint(votes: DataFrame) -> str:
+    """Content id of a vote batch, independent of row order and partitioning."""
+    cols = [F.col(c) for c in votes.columns]
+    row = votes.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
+    return f"votes-{row['n']}-{row['h']}"
+
+
+def merge_votes(table: SnapshotTable, votes: DataFrame, links: DataFrame,
+                batch: str | None = None) -> int | None:
+    """Merge a batch of raw votes into a monthly snapshot table.
+
+    ``batch`` names the batch; by default it is the batch's content
+    fingerprint, so merging the same votes twice is a no-op.
+    """
+    batch = batch or batch_fingerprint(votes)
+    if table.has_batch(batch):
+        return table.version()
+    return table.commit(merge_monthly(table.read(), monthly_delta(votes, links)), batch)
+
+
+def monthly_table(spark: SparkSession, path: str) -> SnapshotTable:
+    return SnapshotTable(spark, path, MONTHLY_STATE)
+
+
+def monthly_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the monthly table from votes before 2015, then merge the later votes.
+
+    The update is merged twice to show that a repeated merge changes nothing.
+    The result equals the monthly ratings of all votes with a linked title.
+    """
+    raw = read_input(spark, tables_dir, "raw_ratings")
+    links = read_input(spark, tables_dir, "links")
+    path = work_path(spark, "monthly-upsert", tables_dir, spark.sparkContext.applicationId)
+    table = monthly_table(spark, path)
+    before = F.col("timestamp") < UPSERT_SPLIT_EPOCH
+    base = raw.where(before)
+    update = raw.where(~F.coalesce(before, F.lit(False)))
+    merge_votes(table, base, links, batch="base")
+    batch = batch_fingerprint(update)
+    merge_votes(table, update, links, batch)
+    merge_votes(table, update, links, batch)
+    return monthly_view(table.read())
+
+
+# Streaming -------------------------------------------------------------------------
+
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(handler)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def run_monthly_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
+                       out_dir: str, after_commit=None) -> SnapshotTable:
+    """Keep ``out_dir/table`` (monthly sums) current from a stream of raw votes.
+
+    Invalid votes of each micro-batch go to ``out_dir/quarantine/batch=<id>``.
+    ``after_commit(batch_id, table)`` runs after each applied micro-batch.
+    Progress lives in ``out_dir/checkpoint``; a restart resumes from it.
+    """
+    table = monthly_table(spark, f"{out_dir}/table")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(str(batch_id)):
+            return
+        write_parquet(C.quarantined_votes(batch), f"{out_dir}/quarantine/batch={batch_id}")
+        table.commit(merge_monthly(table.read(), monthly_delta(batch, links)), str(batch_id))
+        if after_commit is not None:
+            after_commit(batch_id, table)
+
+    _run(votes, handle, f"{out_dir}/checkpoint")
+    return table
+
+
+def stream_monthly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ratings kept current from the votes read as a stream."""
+    out_dir = work_path(spark, "stream-monthly", tables_dir)
+    table = run_monthly_stream(spark, stream_input(spark, tables_dir, "raw_ratings"),
+                               read_input(spark, tables_dir, "links"), out_dir)
+    return monthly_view(table.read())
+
+
+def activity_delta(votes: DataFrame, links: DataFrame) -> DataFrame:
+    """Valid-vote count and latest vote time per (catalogue id, month) of one batch."""
+    per_movie = (C.valid_votes(votes)
+                 .groupBy("movieId", epoch_to_month("timestamp").alias("date"))
+                 .agg(F.count(F.lit(1)).alias("votes"), F.max("timestamp").alias("last")))
+    return (per_movie.join(links.select("movieId", "imdbId"), "movieId")
+            .groupBy("imdbId", "date")
+            .agg(F.sum("votes").alias("votes"), F.max("last").alias("last")))
+
+
+def merge_activity(current: DataFrame, delta: DataFrame) -> DataFrame:
+    cols = ["imdbId", "date", "votes", "last"]
+    return (current.select(*cols).unionByName(delta.select(*cols))
+            .groupBy("imdbId", "date")
+            .agg(F.sum("votes").alias("votes"), F.max("last").alias("last")))
+
+
+def title_activity(months: DataFrame) -> DataFrame:
+    """Per title: rated months, valid votes and the latest vote time."""
+    return (months.groupBy("imdbId")
+            .agg(F.count(F.lit(1)).alias("months"), F.sum("votes").alias("votes"),
+                 epoch_to_timestamp(F.max("last")).alias("lastVote")))
+
+
+def run_title_activity_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
+                              out_dir: str) -> SnapshotTable:
+    """Keep per-title activity current from a stream of raw votes.
+
+    The (title, month) activity table absorbs each batch's delta; only titles
+    touched by the batch are recomputed and upserted into the title table.
+    """
+    months = SnapshotTable(spark, f"{out_dir}/months", ACTIVITY_STATE)
+    titles = SnapshotTable(spark, f"{out_dir}/titles", TITLE_ACTIVITY)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if titles.has_batch(str(batch_id)):
+            return
+        delta = activity_delta(batch, links)
+        if not months.has_batch(str(batch_id)):
+            months.commit(merge_activity(months.read(), delta), str(batch_id))
+        changed = delta.select("imdbId").distinct()
+        fresh = title_activity(months.read().join(changed, "imdbId", "left_semi"))
+        kept = titles.read().join(changed, "imdbId", "left_anti")
+        titles.commit(kept.unionByName(fresh.select(*TITLE_ACTIVITY.fieldNames())),
+                      str(batch_id))
+
+    _run(votes, handle, f"{out_dir}/checkpoint")
+    return titles
+
+
+def stream_title_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-title activity kept current from the votes read as a stream."""
+    out_dir = work_path(spark, "stream-activity", tables_dir)
+    return run_title_activity_stream(spark, stream_input(spark, tables_dir, "raw_ratings"),
+                                     read_input(spark, tables_dir, "links"), out_dir).read()
+
+
+def run_genre_nodes_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
+                           raw_titles: DataFrame, out_dir: str, p: float = 0.75) -> SnapshotTable:
+    """Republish the genre nodes after every micro-batch of votes.
+
+    The monthly sums absorb the batch; then the full curation (clean titles,
+    reconciliation, activity threshold) and the network nodes are recomputed
+    from them, because the threshold can move either way as votes arrive.
+    Nodes are committed under the monthly version they reflect, so a stop
+    between the two commits is caught up on the next start.
+    """
+    nodes = SnapshotTable(spark, f"{out_dir}/nodes", NODES)
+    clean = C.clean_titles(raw_titles)
+
+    def publish(table: SnapshotTable) -> None:
+        version = table.version()
+        if version is None or nodes.has_batch(f"v{version}"):
+            return
+        curated = C.curate_from_monthly(C.with_monthly_rating(table.read()), clean, p)
+        rated = TT.rated_titles(curated.titles, curated.ratings)
+        nodes.commit(N.genre_nodes(rated), f"v{version}")
+
+    publish(monthly_table(spark, f"{out_dir}/monthly/table"))
+    run_monthly_stream(spark, votes, links, f"{out_dir}/monthly",
+                       after_commit=lambda batch_id, table: publish(table))
+    return nodes
+
+
+def stream_genre_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre nodes republished as votes arrive as a stream."""
+    out_dir = work_path(spark, "stream-nodes", tables_dir)
+    nodes = run_genre_nodes_stream(spark, stream_input(spark, tables_dir, "raw_ratings"),
+                                   read_input(spark, tables_dir, "links"),
+                                   read_input(spark, tables_dir, "raw_titles"), out_dir)
+    return nodes.read()

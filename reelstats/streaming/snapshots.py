@@ -1,0 +1,76 @@
+"""A Parquet table updated in place by numbered snapshots and a commit log.
+
+Incremental jobs (vote batches merged into the monthly table, streaming
+micro-batches) need an upsert that survives a restart without losing or
+double-applying a batch.  Each change writes a complete new snapshot folder
+``data/v=<n>``, then appends one row (version, batch) to the ``_log`` table;
+the log append is the commit.  Readers take the highest logged version, so a
+snapshot left half-written by a stop is never read, and a batch id already in
+the log is skipped, which makes re-applying a batch a no-op.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reelstats.sources.tables import write_parquet
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("batch", T.StringType()),
+])
+
+
+class SnapshotTable:
+    """Numbered full snapshots of one table under ``path`` with a commit log."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _state(self, batch: str | None = None) -> tuple[int | None, bool]:
+        log = self._log()
+        aggs = [F.max("version").alias("v")]
+        if batch is not None:
+            aggs.append(F.max(F.when(F.col("batch") == str(batch), True)).alias("seen"))
+        row = log.agg(*aggs).first()
+        return row["v"], bool(batch is not None and row["seen"])
+
+    def version(self) -> int | None:
+        """Highest committed version, or None before the first commit."""
+        return self._state()[0]
+
+    def has_batch(self, batch: str) -> bool:
+        """True when ``batch`` was already committed."""
+        return self._state(batch)[1]
+
+    def read(self) -> DataFrame:
+        """The committed table (empty with the declared schema before any commit)."""
+        v = self.version()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={v}")
+
+    def commit(self, df: DataFrame, batch: str) -> int | None:
+        """Write ``df`` as the next snapshot and log it under ``batch``.
+
+        A batch already in the log is skipped and the current version returned.
+        """
+        current, seen = self._state(batch)
+        if seen:
+            return current
+        version = (current or 0) + 1
+        write_parquet(df.select(*self.schema.fieldNames()), f"{self.path}/data/v={version}")
+        entry = self.spark.createDataFrame([(version, str(batch))], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        return version
