@@ -30,8 +30,12 @@ def _col(c: str | Column) -> Column:
 
 
 def is_valid_vote(rating: str | Column = "rating", ts: str | Column = "timestamp") -> Column:
-    """True for a vote on the half-star scale with a known time; never null."""
-    return F.coalesce(_col(rating).isin(list(VALID_STARS)) & _col(ts).isNotNull(), F.lit(False))
+    """True for a vote on the half-star scale with a known time.
+
+    Null for a null rating, which a filter treats as false; kept as a plain
+    ``IN`` and ``IS NOT NULL`` so both reach the Parquet scan as pushed filters.
+    """
+    return _col(rating).isin(list(VALID_STARS)) & _col(ts).isNotNull()
 
 
 def vote_rejection_reason(rating: str | Column = "rating",

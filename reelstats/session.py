@@ -62,16 +62,22 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     base = tempfile.mkdtemp(prefix="reelstats-")
     spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
-    return base
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+# Runtime setting naming the run whose work folders a job uses; runs with
+# different names never see each other's persisted tables or stream progress.
+RUN_NAME_CONF = "reelstats.run"
 
 
 def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the shared folder.
 
-    The same job over the same inputs always lands in the same folder, so a
-    rerun after a stop replaces its earlier output instead of adding to it.
+    The same job over the same inputs (within one run name) always lands in
+    the same folder, so a rerun after a stop replaces its earlier output or
+    resumes its stream instead of adding to it.
     """
     key = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p
                                    for p in inputs).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/reelstats/{job}/{key}"
+    run = spark.conf.get(RUN_NAME_CONF, "default")
+    return f"{shared_dir(spark)}/reelstats/{run}/{job}/{key}"
