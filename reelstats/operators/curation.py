@@ -53,16 +53,58 @@ def vote_month_sums(raw_ratings: DataFrame, keys: Sequence[str] = ("movieId",))
             .agg(F.sum("h").alias("halves"), F.count(F.lit(1)).alias("votes")))
 
 
+def sort_votes(raw_ratings: DataFrame) -> DataFrame:
+    """One pass over the votes that both reduces and quarantines.
+
+    Valid votes are summed per (vote-side id, month); rejected votes keep all
+    their columns and reason, with identical rejected rows collapsed into one
+    row whose ``copies`` counts them.  Both come from a single grouped
+    aggregate, so the vote table is scanned and shuffled once.  Columns: kind
+    ('valid' or 'rejected'), movieId, date, halves, copies, userId, rating,
+    timestamp, reason.
+    """
+    reason = vote_rejection_reason("rating", "timestamp")
+    keyed = raw_ratings.select(
+        "movieId", reason.alias("reason"),
+        F.when(reason.isNull(), epoch_to_month("timestamp")).alias("date"),
+        F.when(reason.isNull(), rating_halves("rating")).alias("h"),
+        F.when(reason.isNotNull(), F.col("userId")).alias("userId"),
+        F.when(reason.isNotNull(), F.col("rating")).alias("rating"),
+        F.when(reason.isNotNull(), F.col("timestamp")).alias("timestamp"))
+    return (keyed.groupBy("reason", "movieId", "date", "userId", "rating", "timestamp")
+            .agg(F.sum("h").alias("halves"), F.count(F.lit(1)).alias("copies"))
+            .withColumn("kind", F.when(F.col("reason").isNull(), F.lit("valid"))
+                        .otherwise(F.lit("rejected"))))
+
+
+def sorted_valid(sorted_votes: DataFrame) -> DataFrame:
+    """Valid part of ``sort_votes``: (movieId, date, halves, votes)."""
+    return (sorted_votes.where(F.col("kind") == "valid")
+            .select("movieId", "date", "halves", F.col("copies").alias("votes")))
+
+
+def sorted_rejected(sorted_votes: DataFrame) -> DataFrame:
+    """Rejected part of ``sort_votes``, one row per rejected raw vote."""
+    return (sorted_votes.where(F.col("kind") == "rejected")
+            .select("userId", "movieId", "rating", "timestamp", "reason",
+                    F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_n"))
+            .drop("_n"))
+
+
+def pool_by_title(per_movie: DataFrame, links: DataFrame, how: str = "left") -> DataFrame:
+    """Map per-(vote-side id, month) sums to catalogue ids and pool them."""
+    mapped = per_movie.join(links.select("movieId", "imdbId"), "movieId", how)
+    return (mapped.groupBy("imdbId", "date")
+            .agg(F.sum("halves").alias("halves"), F.sum("votes").alias("votes")))
+
+
 def monthly_vote_sums(raw_ratings: DataFrame, links: DataFrame) -> DataFrame:
     """Half-star sums and vote counts per (catalogue id, month).
 
     Votes whose vote-side id has no link keep a null catalogue id; two
     vote-side ids sharing one catalogue id pool together.
     """
-    per_movie = vote_month_sums(raw_ratings)
-    mapped = per_movie.join(links.select("movieId", "imdbId"), "movieId", "left")
-    return (mapped.groupBy("imdbId", "date")
-            .agg(F.sum("halves").alias("halves"), F.sum("votes").alias("votes")))
+    return pool_by_title(vote_month_sums(raw_ratings), links)
 
 
 def with_monthly_rating(sums: DataFrame) -> DataFrame:

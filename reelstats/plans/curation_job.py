@@ -14,6 +14,7 @@ tables.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,23 +25,29 @@ from reelstats.session import work_path
 from reelstats.sources.tables import read_curated, read_input, read_parquet, write_parquet
 
 _done: dict[tuple[str, str], str] = {}
-_lock = threading.Lock()
+_lock = threading.RLock()
 
 
 def run_curation(spark: SparkSession, tables_dir: str, out_dir: str, p: float = 0.75) -> str:
     """Run the whole curation job from ``tables_dir`` into ``out_dir``.
 
-    Writes ``monthly_state`` (all valid votes reduced per title and month,
-    including unlinked votes under a null id), ``quarantine`` (rejected votes
-    with their reason), ``ratings`` and ``titles`` (the curated tables) and
-    ``audit`` (row counts per stage).  Returns ``out_dir``.
+    The vote table is read once: a single grouped aggregate both reduces valid
+    votes per (vote-side id, month) and keeps rejected votes whole; it is
+    written as ``votes_sorted`` (partitioned by kind).  From it the job writes
+    ``quarantine`` (rejected votes with their reason), ``monthly_state`` (half-
+    star sums and counts per title and month, unlinked votes under a null id),
+    ``ratings`` and ``titles`` (the curated tables) and ``audit`` (row counts
+    per stage).  Returns ``out_dir``.
     """
     raw_ratings = read_input(spark, tables_dir, "raw_ratings")
     links = read_input(spark, tables_dir, "links")
     raw_titles = read_input(spark, tables_dir, "raw_titles")
 
-    write_parquet(C.quarantined_votes(raw_ratings), f"{out_dir}/quarantine")
-    write_parquet(C.monthly_vote_sums(raw_ratings, links), f"{out_dir}/monthly_state")
+    (C.sort_votes(raw_ratings).write.mode("overwrite").partitionBy("kind")
+     .option("compression", "zstd").parquet(f"{out_dir}/votes_sorted"))
+    sorted_votes = spark.read.parquet(f"{out_dir}/votes_sorted")
+    write_parquet(C.sorted_rejected(sorted_votes), f"{out_dir}/quarantine")
+    write_parquet(C.pool_by_title(C.sorted_valid(sorted_votes), links), f"{out_dir}/monthly_state")
 
     state = read_parquet(spark, f"{out_dir}/monthly_state", MONTHLY_STATE)
     curated = C.curate_from_monthly(C.with_monthly_rating(state), C.clean_titles(raw_titles), p)
@@ -72,6 +79,22 @@ def curated_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     return read_curated(spark, curated_dir(spark, tables_dir))
 
 
+def derived_table(spark: SparkSession, tables_dir: str, name: str,
+                  build: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """A table derived from the curated tables, written beside them once per application.
+
+    Analyses that share a base (title means, age facts) read it back instead
+    of recomputing it from the monthly ratings every time.
+    """
+    out = f"{curated_dir(spark, tables_dir)}/{name}"
+    key = (spark.sparkContext.applicationId, out)
+    with _lock:
+        if key not in _done:
+            ratings, titles = curated_tables(spark, tables_dir)
+            _done[key] = write_parquet(build(titles, ratings), out)
+    return spark.read.parquet(out)
+
+
 # Entry points taking (spark, tables_dir) -------------------------------------
 
 def curated_monthly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,8 +149,8 @@ def most_active_titles_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def quarantined_votes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw votes the curation rejects, with the reason."""
-    return C.quarantined_votes(read_input(spark, tables_dir, "raw_ratings"))
+    """Raw votes the curation job rejected, with the reason, as it wrote them."""
+    return spark.read.parquet(f"{curated_dir(spark, tables_dir)}/quarantine")
 
 
 def unlinked_votes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,6 +180,7 @@ __all__ = [
     "curated_monthly_ratings",
     "curated_tables",
     "curated_title_basics",
+    "derived_table",
     "curation_audit_table",
     "lazy_curated",
     "links_without_titles_report",

@@ -21,19 +21,23 @@ from reelstats.operators import selection as S
 from reelstats.operators import titles as T
 from reelstats.operators import trends as TR
 from reelstats.operators import years as Y
-from reelstats.plans.curation_job import curated_tables
+from reelstats.plans.curation_job import curated_tables, derived_table
 
 
 def rated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated titles with their mean monthly rating: the base of every analysis."""
-    ratings, titles = curated_tables(spark, tables_dir)
-    return T.rated_titles(titles, ratings)
+    """Curated titles with their mean monthly rating: the base of every analysis.
+
+    Built from the curated tables and written beside them once, so each
+    analysis scans a title-sized table.
+    """
+    return derived_table(spark, tables_dir, "rated",
+                         lambda titles, ratings: T.rated_titles(titles, ratings))
 
 
 def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rating deltas placed by age since release."""
-    ratings, titles = curated_tables(spark, tables_dir)
-    return A.rating_age_facts(ratings, titles)
+    """Rating deltas placed by age since release, written once like ``rated``."""
+    return derived_table(spark, tables_dir, "facts",
+                         lambda titles, ratings: A.rating_age_facts(ratings, titles))
 
 
 def _rated_genres(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ recording rejected files with their reason.  ``curate_landed`` then runs the
 curation rules over the ingested rows of files that passed their check: a
 failed file never reaches the curated tables.
 
-Each decompression pass is persisted while its several outputs are written, so
-the Python pass over a file runs once; lost blocks are recomputed from the
-landed files.
+All members are read in one decompression pass, persisted while its nine
+outputs are written, so the Python pass over a file runs once; lost blocks are
+recomputed from the landed files.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from reelstats.sources import landed as L
 from reelstats.sources.tables import read_curated, read_input, write_parquet
 
 _done: dict[tuple[str, str], str] = {}
-_lock = threading.Lock()
+_lock = threading.RLock()
 
 
 class LandingCheckFailed(RuntimeError):
@@ -34,15 +34,11 @@ class LandingCheckFailed(RuntimeError):
 
 
 def _write_parsed(lines: DataFrame, parse, out_dir: str, name: str) -> None:
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, quarantine = parse(lines)
-        write_parquet(rows, f"{out_dir}/{name}")
-        write_parquet(quarantine, f"{out_dir}/{name}_quarantine")
-        write_parquet(L.rejected_files(lines).withColumn("source", F.lit(name)),
-                      f"{out_dir}/{name}_rejected")
-    finally:
-        lines.unpersist()
+    rows, quarantine = parse(lines)
+    write_parquet(rows, f"{out_dir}/{name}")
+    write_parquet(quarantine, f"{out_dir}/{name}_quarantine")
+    write_parquet(L.rejected_files(lines).withColumn("source", F.lit(name)),
+                  f"{out_dir}/{name}_rejected")
 
 
 def run_landing(spark: SparkSession, landed: DataFrame, manifest: DataFrame, out_dir: str,
@@ -62,12 +58,14 @@ def run_landing(spark: SparkSession, landed: DataFrame, manifest: DataFrame, out
                   .where(F.col("md5").isNotNull() & ~F.col("ok")).count())
         if failed:
             raise LandingCheckFailed(f"{failed} landed file(s) failed their checksum")
-    _write_parsed(L.landed_lines(landed, "zip", L.VOTES_HEADER, "ratings.csv"),
-                  L.parse_vote_lines, out_dir, "votes")
-    _write_parsed(L.landed_lines(landed, "zip", L.LINKS_HEADER, "links.csv"),
-                  L.parse_link_lines, out_dir, "links")
-    _write_parsed(L.landed_lines(landed, "gzip", L.TITLES_HEADER),
-                  L.parse_title_lines, out_dir, "dump")
+    lines = L.landed_lines(landed, [L.VOTES, L.LINKS, L.DUMP]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_parsed(L.lines_of(lines, "votes"), L.parse_vote_lines, out_dir, "votes")
+        _write_parsed(L.lines_of(lines, "links"), L.parse_link_lines, out_dir, "links")
+        _write_parsed(L.lines_of(lines, "dump"), L.parse_title_lines, out_dir, "dump")
+    finally:
+        lines.unpersist()
     return out_dir
 
 

@@ -16,6 +16,7 @@ import gzip
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -94,15 +95,49 @@ def _gzip_lines(content: bytes, path: str, header: str) -> Iterator[pa.RecordBat
         yield _batch([(path, None, None, None, f"unreadable_gzip: {type(exc).__name__}")])
 
 
-def landed_lines(landed: DataFrame, kind: str, header: str, member: str = "") -> DataFrame:
-    """Lines of landed files: (path, member, line_no, line, error).
+@dataclass(frozen=True)
+class MemberSpec:
+    """Which lines to read from landed files: a name for the output, the file
+    kind (``"zip"`` member or whole ``"gzip"`` file), the exact header and, for
+    zips, a text the member name must contain."""
 
-    ``kind`` is ``"zip"`` (first member whose name contains ``member``) or
-    ``"gzip"``.  Only files with the matching extension are opened.  A file
-    that cannot be read, lacks the member or has another header gives one row
-    with ``error`` set; accepted files give one row per line after the header.
+    source: str
+    kind: str
+    header: str
+    member: str = ""
+
+
+VOTES = MemberSpec("votes", "zip", VOTES_HEADER, "ratings.csv")
+LINKS = MemberSpec("links", "zip", LINKS_HEADER, "links.csv")
+DUMP = MemberSpec("dump", "gzip", TITLES_HEADER)
+
+
+def _spec_lines(content: bytes, path: str, spec: MemberSpec) -> Iterator[pa.RecordBatch]:
+    if spec.kind == "zip":
+        yield from _zip_member_lines(content, path, spec.member, spec.header)
+    else:
+        yield from _gzip_lines(content, path, spec.header)
+
+
+def _with_source(batch: pa.RecordBatch, source: str) -> pa.RecordBatch:
+    tag = pa.array([source] * batch.num_rows, pa.string())
+    return pa.RecordBatch.from_arrays(batch.columns + [tag], schema=LINE_FIELDS.append(
+        pa.field("source", pa.string())))
+
+
+def landed_lines(landed: DataFrame, specs: Sequence[MemberSpec]) -> DataFrame:
+    """Lines of landed files in one decompression pass, for several members.
+
+    Columns: path, member, line_no, line, error, source.  A zip is opened once
+    and every requested member read from it; a gzip file is decompressed once.
+    A file that cannot be read, lacks a member or has another header gives one
+    row with ``error`` set for that source; accepted members give one row per
+    line after the header.
     """
-    suffix = ".zip" if kind == "zip" else ".gz"
+    specs = list(specs)
+
+    def wanted(path: str) -> list[MemberSpec]:
+        return [s for s in specs if path.endswith(".zip" if s.kind == "zip" else ".gz")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,14 +145,26 @@ def landed_lines(landed: DataFrame, kind: str, header: str, member: str = "") ->
             contents = batch.column("content")
             for i in range(batch.num_rows):
                 path = paths[i].as_py()
+                todo = wanted(path)
+                if not todo:
+                    continue
                 content = contents[i].as_py() or b""
-                if kind == "zip":
-                    yield from _zip_member_lines(content, path, member, header)
-                else:
-                    yield from _gzip_lines(content, path, header)
-
-    files = landed.where(F.col("path").endswith(suffix)).select("path", "content")
-    return files.mapInArrow(run, LINE_SCHEMA)
+                for spec in todo:
+                    for out in _spec_lines(content, path, spec):
+                        yield _with_source(out, spec.source)
+
+    suffixes = {".zip" if s.kind == "zip" else ".gz" for s in specs}
+    cond = None
+    for suffix in suffixes:
+        c = F.col("path").endswith(suffix)
+        cond = c if cond is None else cond | c
+    files = landed.where(cond).select("path", "content")
+    return files.mapInArrow(run, LINE_SCHEMA + ", source string")
+
+
+def lines_of(lines: DataFrame, source: str) -> DataFrame:
+    """The lines of one source from ``landed_lines``."""
+    return lines.where(F.col("source") == source)
 
 
 def _field(parts: Column, i: int) -> Column:

@@ -54,8 +54,7 @@ def run_landing_stream(spark: SparkSession, files: DataFrame, manifest: DataFram
         checked = spark.read.parquet(f"{out_dir}/verdicts/{part}")
         write_parquet(checked.where(~F.col("ok")), f"{out_dir}/failed/{part}")
         passed = batch.join(checked.where(F.col("ok")).select("path"), "path", "left_semi")
-        lines = L.landed_lines(passed, "zip", L.VOTES_HEADER, "ratings.csv")
-        lines = lines.persist()
+        lines = L.landed_lines(passed, [L.VOTES]).persist()
         try:
             votes, quarantine = L.parse_vote_lines(lines)
             write_parquet(votes, f"{out_dir}/votes/{part}")

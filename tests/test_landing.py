@@ -61,7 +61,7 @@ def landed(spark):
 
 def test_vote_member(spark, landed):
     df, _ = landed
-    votes, quarantine = L.parse_vote_lines(L.landed_lines(df, "zip", L.VOTES_HEADER, "ratings.csv"))
+    votes, quarantine = L.parse_vote_lines(L.landed_lines(df, [L.VOTES]))
     got = sorted(tuple(r) for r in votes.collect())
     assert got == [("in/a.zip", 1, 10, 4.5, 946684800), ("in/a.zip", 2, 10, 3.0, 946684800),
                    ("in/a.zip", 2, 10, 3.0, 946684800), ("in/a.zip", 6, 12, 2.5, 951868800)]
@@ -71,7 +71,7 @@ def test_vote_member(spark, landed):
 
 def test_rejected_archives(spark, landed):
     df, _ = landed
-    lines = L.landed_lines(df, "zip", L.VOTES_HEADER, "ratings.csv")
+    lines = L.landed_lines(df, [L.VOTES])
     got = {r["path"]: r["reason"] for r in L.rejected_files(lines).collect()}
     assert got["in/b.zip"] == "bad_header"
     assert got["in/c.zip"] == "missing_member"
@@ -79,9 +79,18 @@ def test_rejected_archives(spark, landed):
     assert "in/a.zip" not in got
 
 
+def test_one_pass_reads_every_member(spark, landed):
+    df, _ = landed
+    lines = L.landed_lines(df, [L.VOTES, L.LINKS, L.DUMP])
+    counts = {r["source"]: r["count"] for r in lines.groupBy("source").count().collect()}
+    assert set(counts) == {"votes", "links", "dump"}
+    votes, _ = L.parse_vote_lines(L.lines_of(lines, "votes"))
+    assert votes.count() == 4
+
+
 def test_link_member(spark, landed):
     df, _ = landed
-    links, _ = L.parse_link_lines(L.landed_lines(df, "zip", L.LINKS_HEADER, "links.csv"))
+    links, _ = L.parse_link_lines(L.landed_lines(df, [L.LINKS]))
     got = sorted(tuple(r) for r in links.where("path = 'in/a.zip'").collect())
     assert got == [("in/a.zip", 10, 100, 7), ("in/a.zip", 11, 101, None), ("in/a.zip", 12, 102, 9)]
     assert links.count() == 9
@@ -89,7 +98,7 @@ def test_link_member(spark, landed):
 
 def test_title_dump(spark, landed):
     df, _ = landed
-    titles, quarantine = L.parse_title_lines(L.landed_lines(df, "gzip", L.TITLES_HEADER))
+    titles, quarantine = L.parse_title_lines(L.landed_lines(df, [L.DUMP]))
     got = {r["tconst"]: r.asDict() for r in titles.collect()}
     assert got["tt0000100"]["primaryTitle"] == '"Quoted'
     assert got["tt0000101"]["startYear"] is None and got["tt0000101"]["runtimeMinutes"] is None
