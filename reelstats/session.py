@@ -69,6 +69,10 @@ def shared_dir(spark: SparkSession) -> str:
 # different names never see each other's persisted tables or stream progress.
 RUN_NAME_CONF = "reelstats.run"
 
+# Version of the on-disk layout of work folders.  Persisted tables and stream
+# checkpoints written under another layout are never read.
+WORK_LAYOUT = "layout-2"
+
 
 def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the shared folder.
@@ -80,4 +84,4 @@ def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
     key = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p
                                    for p in inputs).encode()).hexdigest()[:16]
     run = spark.conf.get(RUN_NAME_CONF, "default")
-    return f"{shared_dir(spark)}/reelstats/{run}/{job}/{key}"
+    return f"{shared_dir(spark)}/reelstats/{WORK_LAYOUT}/{run}/{job}/{key}"

@@ -7,10 +7,11 @@ recomputation however votes are split into batches.
 
 Each batch is reduced before it touches the table: votes are summed per
 (vote-side id, month) with partial aggregation, mapped to catalogue ids through
-the links and summed again; only that small delta is merged.  The merge is a
-union plus a grouped sum (existing months change, new months are inserted,
-none are deleted) committed as a new snapshot; the commit log skips a batch
-that was already applied, so replays after a restart never double-count.
+the links and summed again; only that small delta is committed.  Reads fold the
+deltas into the base by key (existing months change, new months are inserted,
+none are deleted) and periodic compaction writes the folded table as a new
+base, so a commit costs in proportion to the batch.  The commit log skips a
+batch that was already applied, so replays after a restart never double-count.
 
 The streaming jobs use ``foreachBatch``: every micro-batch runs as an ordinary
 batch plan (with adaptive execution) against the committed table, keyed by
@@ -30,7 +31,7 @@ from reelstats.operators import titles as TT
 from reelstats.schemas import MONTHLY_STATE
 from reelstats.session import work_path
 from reelstats.sources.tables import read_input, stream_input, write_parquet
-from reelstats.streaming.snapshots import SnapshotTable
+from reelstats.streaming.snapshots import DeltaLogTable, SnapshotTable
 
 # Votes before this instant form the base table of the merge example;
 # later votes (and votes without a time) form the update.
@@ -59,18 +60,7 @@ NODES = T.StructType([
 
 def monthly_delta(votes: DataFrame, links: DataFrame) -> DataFrame:
     """Half-star sums and counts per (catalogue id, month) of one batch; unlinked votes drop."""
-    per_movie = C.vote_month_sums(votes)
-    return (per_movie.join(links.select("movieId", "imdbId"), "movieId")
-            .groupBy("imdbId", "date")
-            .agg(F.sum("halves").alias("halves"), F.sum("votes").alias("votes")))
-
-
-def merge_monthly(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Upsert a delta into the monthly sums: matching months add, new months insert."""
-    return (current.select("imdbId", "date", "halves", "votes")
-            .unionByName(delta.select("imdbId", "date", "halves", "votes"))
-            .groupBy("imdbId", "date")
-            .agg(F.sum("halves").alias("halves"), F.sum("votes").alias("votes")))
+    return C.pool_by_title(C.vote_month_sums(votes), links, how="inner")
 
 
 def monthly_view(state: DataFrame) -> DataFrame:
@@ -86,9 +76,9 @@ def batch_fingerprint(votes: DataFrame) -> str:
     return f"votes-{row['n']}-{row['h']}"
 
 
-def merge_votes(table: SnapshotTable, votes: DataFrame, links: DataFrame,
+def merge_votes(table: DeltaLogTable, votes: DataFrame, links: DataFrame,
                 batch: str | None = None) -> int | None:
-    """Merge a batch of raw votes into a monthly snapshot table.
+    """Merge a batch of raw votes into a monthly table.
 
     ``batch`` names the batch; by default it is the batch's content
     fingerprint, so merging the same votes twice is a no-op.
@@ -96,11 +86,13 @@ def merge_votes(table: SnapshotTable, votes: DataFrame, links: DataFrame,
     batch = batch or batch_fingerprint(votes)
     if table.has_batch(batch):
         return table.version()
-    return table.commit(merge_monthly(table.read(), monthly_delta(votes, links)), batch)
+    return table.commit(monthly_delta(votes, links), batch)
 
 
-def monthly_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, MONTHLY_STATE)
+def monthly_table(spark: SparkSession, path: str, compact_every: int = 16) -> DeltaLogTable:
+    """The monthly sums table at ``path``: keyed by (imdbId, date), folded by addition."""
+    return DeltaLogTable(spark, path, MONTHLY_STATE, ["imdbId", "date"],
+                         {"halves": "sum", "votes": "sum"}, compact_every)
 
 
 def monthly_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +125,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def run_monthly_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
-                       out_dir: str, after_commit=None) -> SnapshotTable:
+                       out_dir: str, after_commit=None) -> DeltaLogTable:
     """Keep ``out_dir/table`` (monthly sums) current from a stream of raw votes.
 
     Invalid votes of each micro-batch go to ``out_dir/quarantine/batch=<id>``.
@@ -146,7 +138,7 @@ def run_monthly_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
         if table.has_batch(str(batch_id)):
             return
         write_parquet(C.quarantined_votes(batch), f"{out_dir}/quarantine/batch={batch_id}")
-        table.commit(merge_monthly(table.read(), monthly_delta(batch, links)), str(batch_id))
+        table.commit(monthly_delta(batch, links), str(batch_id))
         if after_commit is not None:
             after_commit(batch_id, table)
 
@@ -172,13 +164,6 @@ def activity_delta(votes: DataFrame, links: DataFrame) -> DataFrame:
             .agg(F.sum("votes").alias("votes"), F.max("last").alias("last")))
 
 
-def merge_activity(current: DataFrame, delta: DataFrame) -> DataFrame:
-    cols = ["imdbId", "date", "votes", "last"]
-    return (current.select(*cols).unionByName(delta.select(*cols))
-            .groupBy("imdbId", "date")
-            .agg(F.sum("votes").alias("votes"), F.max("last").alias("last")))
-
-
 def title_activity(months: DataFrame) -> DataFrame:
     """Per title: rated months, valid votes and the latest vote time."""
     return (months.groupBy("imdbId")
@@ -187,26 +172,26 @@ def title_activity(months: DataFrame) -> DataFrame:
 
 
 def run_title_activity_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
-                              out_dir: str) -> SnapshotTable:
+                              out_dir: str) -> DeltaLogTable:
     """Keep per-title activity current from a stream of raw votes.
 
     The (title, month) activity table absorbs each batch's delta; only titles
-    touched by the batch are recomputed and upserted into the title table.
+    touched by the batch are recomputed and upserted into the title table
+    (the latest row of a title wins on read).
     """
-    months = SnapshotTable(spark, f"{out_dir}/months", ACTIVITY_STATE)
-    titles = SnapshotTable(spark, f"{out_dir}/titles", TITLE_ACTIVITY)
+    months = DeltaLogTable(spark, f"{out_dir}/months", ACTIVITY_STATE, ["imdbId", "date"],
+                           {"votes": "sum", "last": "max"})
+    titles = DeltaLogTable(spark, f"{out_dir}/titles", TITLE_ACTIVITY, ["imdbId"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if titles.has_batch(str(batch_id)):
             return
         delta = activity_delta(batch, links)
         if not months.has_batch(str(batch_id)):
-            months.commit(merge_activity(months.read(), delta), str(batch_id))
+            months.commit(delta, str(batch_id))
         changed = delta.select("imdbId").distinct()
         fresh = title_activity(months.read().join(changed, "imdbId", "left_semi"))
-        kept = titles.read().join(changed, "imdbId", "left_anti")
-        titles.commit(kept.unionByName(fresh.select(*TITLE_ACTIVITY.fieldNames())),
-                      str(batch_id))
+        titles.commit(fresh.select(*TITLE_ACTIVITY.fieldNames()), str(batch_id))
 
     _run(votes, handle, f"{out_dir}/checkpoint")
     return titles
@@ -232,7 +217,7 @@ def run_genre_nodes_stream(spark: SparkSession, votes: DataFrame, links: DataFra
     nodes = SnapshotTable(spark, f"{out_dir}/nodes", NODES)
     clean = C.clean_titles(raw_titles)
 
-    def publish(table: SnapshotTable) -> None:
+    def publish(table: DeltaLogTable) -> None:
         version = table.version()
         if version is None or nodes.has_batch(f"v{version}"):
             return

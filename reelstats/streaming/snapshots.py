@@ -1,18 +1,28 @@
-"""A Parquet table updated in place by numbered snapshots and a commit log.
+"""Parquet tables updated in place through a commit log.
 
 Incremental jobs (vote batches merged into the monthly table, streaming
 micro-batches) need an upsert that survives a restart without losing or
-double-applying a batch.  Each change writes a complete new snapshot folder
-``data/v=<n>``, then appends one row (version, batch) to the ``_log`` table;
-the log append is the commit.  Readers take the highest logged version, so a
-snapshot left half-written by a stop is never read, and a batch id already in
+double-applying a batch.  Both table kinds here write data first and then
+append one row per commit to a ``_log`` table; the log append is the commit,
+so data left half-written by a stop is never read, and a batch id already in
 the log is skipped, which makes re-applying a batch a no-op.
+
+``SnapshotTable`` keeps numbered full snapshots: right for small tables that
+are replaced whole (published genre nodes).
+
+``DeltaLogTable`` keeps a base plus per-batch deltas and folds them on read
+(merge-on-read): a commit writes only the batch's own rows, and every
+``compact_every`` commits the folded table becomes a new base.  Deltas are
+folded by key either additively (sums, maxima) or by keeping each key's most
+recent row.  The cost of a commit is proportional to the batch, not the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,12 +31,11 @@ from reelstats.sources.tables import write_parquet
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch", T.StringType()),
+    T.StructField("kind", T.StringType()),
 ])
 
 
-class SnapshotTable:
-    """Numbered full snapshots of one table under ``path`` with a commit log."""
-
+class _Logged:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -38,27 +47,37 @@ class SnapshotTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _state(self, batch: str | None = None) -> tuple[int | None, bool]:
-        log = self._log()
-        aggs = [F.max("version").alias("v")]
+    def _state(self, batch: str | None = None) -> dict:
+        aggs = [F.max("version").alias("v"),
+                F.max(F.when(F.col("kind") == "base", F.col("version"))).alias("base")]
         if batch is not None:
             aggs.append(F.max(F.when(F.col("batch") == str(batch), True)).alias("seen"))
-        row = log.agg(*aggs).first()
-        return row["v"], bool(batch is not None and row["seen"])
+        return self._log().agg(*aggs).first().asDict()
+
+    def _append_log(self, version: int, batch: str, kind: str) -> None:
+        entry = self.spark.createDataFrame([(version, str(batch), kind)], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
 
     def version(self) -> int | None:
         """Highest committed version, or None before the first commit."""
-        return self._state()[0]
+        return self._state()["v"]
 
     def has_batch(self, batch: str) -> bool:
         """True when ``batch`` was already committed."""
-        return self._state(batch)[1]
+        return bool(self._state(batch).get("seen"))
+
+
+class SnapshotTable(_Logged):
+    """Numbered full snapshots of one table under ``path`` with a commit log."""
 
     def read(self) -> DataFrame:
         """The committed table (empty with the declared schema before any commit)."""
         v = self.version()
         if v is None:
-            return self.spark.createDataFrame([], self.schema)
+            return self._empty()
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={v}")
 
     def commit(self, df: DataFrame, batch: str) -> int | None:
@@ -66,11 +85,94 @@ class SnapshotTable:
 
         A batch already in the log is skipped and the current version returned.
         """
-        current, seen = self._state(batch)
-        if seen:
-            return current
-        version = (current or 0) + 1
+        state = self._state(batch)
+        if state.get("seen"):
+            return state["v"]
+        version = (state["v"] or 0) + 1
         write_parquet(df.select(*self.schema.fieldNames()), f"{self.path}/data/v={version}")
-        entry = self.spark.createDataFrame([(version, str(batch))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        self._append_log(version, batch, "base")
+        return version
+
+
+class DeltaLogTable(_Logged):
+    """A keyed table kept as a base plus per-batch deltas, folded on read.
+
+    ``fold`` maps each value column to ``"sum"`` or ``"max"`` for additive
+    tables; ``fold=None`` keeps, per key, the row of the latest commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 keys: Sequence[str], fold: Mapping[str, str] | None = None,
+                 compact_every: int = 16):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self.fold = dict(fold) if fold else None
+        self.compact_every = compact_every
+
+    def _folded(self, parts: DataFrame) -> DataFrame:
+        if self.fold is not None:
+            aggs = [getattr(F, how)(c).alias(c) for c, how in self.fold.items()]
+            return parts.groupBy(*self.keys).agg(*aggs)
+        latest = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        return (parts.withColumn("_r", F.row_number().over(latest))
+                .where(F.col("_r") == 1).drop("_r"))
+
+    def read(self) -> DataFrame:
+        """The table as of the last commit: the base folded with later deltas."""
+        state = self._state()
+        if state["v"] is None:
+            return self._empty()
+        base_v = state["base"] or 0
+        names = self.schema.fieldNames()
+        parts = []
+        if state["base"] is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/base/v={base_v}")
+                         .withColumn("_version", F.lit(base_v).cast("long")))
+        deltas = self._log().where((F.col("kind") == "delta") & (F.col("version") > base_v))
+        versions = [r["version"] for r in deltas.select("version").collect()]
+        if versions:
+            parts.append(self._read_deltas(versions))
+        if not parts:
+            return self._empty()
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return self._folded(union).select(*names)
+
+    def _read_deltas(self, versions: list[int]) -> DataFrame:
+        frames = [self.spark.read.schema(self.schema).parquet(f"{self.path}/deltas/v={v}")
+                  .withColumn("_version", F.lit(v).cast("long")) for v in versions]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def commit(self, delta: DataFrame, batch: str) -> int | None:
+        """Append one batch's rows under ``batch``; compact when deltas pile up.
+
+        A batch already in the log is skipped and the current version returned.
+        """
+        state = self._state(batch)
+        if state.get("seen"):
+            return state["v"]
+        version = (state["v"] or 0) + 1
+        write_parquet(delta.select(*self.schema.fieldNames()), f"{self.path}/deltas/v={version}")
+        self._append_log(version, batch, "delta")
+        if self._deltas_since_base() >= self.compact_every:
+            self.compact()
+        return version
+
+    def _deltas_since_base(self) -> int:
+        state = self._state()
+        base_v = state["base"] or 0
+        return self._log().where((F.col("kind") == "delta") & (F.col("version") > base_v)).count()
+
+    def compact(self) -> int | None:
+        """Fold the base and all deltas into a new base version."""
+        state = self._state()
+        if state["v"] is None:
+            return None
+        version = state["v"] + 1
+        write_parquet(self.read(), f"{self.path}/base/v={version}")
+        self._append_log(version, f"compact-{version}", "base")
         return version

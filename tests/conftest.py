@@ -1,18 +1,17 @@
 import os
-import sys
 import tempfile
+import uuid
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(__file__))
-
-from reelstats.session import build_session  # noqa: E402
+from reelstats.session import RUN_NAME_CONF, build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="reelstats-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set(RUN_NAME_CONF, f"tests-{uuid.uuid4().hex[:12]}")
     yield session
     session.stop()
 
