@@ -69,11 +69,16 @@ def edge_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
                          F.greatest(s_frac, t_frac).alias("strength"))
 
 
-def genre_neighbors(edges: DataFrame) -> DataFrame:
-    """Each edge seen from both ends, weighted by that tag's heaviest edge."""
+def genre_neighbors(edges: DataFrame, genre: str | None = None) -> DataFrame:
+    """Each edge seen from both ends, weighted by that tag's heaviest edge.
+
+    All tags at once, or only the rows of ``genre`` when one is given.
+    """
     both = (edges.select(F.col("source").alias("genre"), F.col("target").alias("neighbor"), "value")
             .unionByName(edges.select(F.col("target").alias("genre"),
                                       F.col("source").alias("neighbor"), "value")))
+    if genre is not None:
+        both = both.where(F.col("genre") == genre)
     heaviest = F.max("value").over(Window.partitionBy("genre"))
     return both.select("genre", "neighbor", "value",
                        (F.col("value") / heaviest).alias("relativeStrength"))

@@ -1,5 +1,13 @@
 """Readers and writers: Parquet tables, landed archives and dumps, checksums."""
 
-from reelstats.sources.tables import read_curated, read_input, read_parquet, write_parquet
+from reelstats.sources.delimited import read_catalogue_dump, read_delimited
+from reelstats.sources.tables import (
+    read_curated,
+    read_input,
+    read_parquet,
+    stream_input,
+    write_parquet,
+)
 
-__all__ = ["read_curated", "read_input", "read_parquet", "write_parquet"]
+__all__ = ["read_catalogue_dump", "read_curated", "read_delimited", "read_input",
+           "read_parquet", "stream_input", "write_parquet"]
