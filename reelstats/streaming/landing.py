@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.schemas import LANDED_FILES
 from reelstats.session import work_path
 from reelstats.sources import landed as L
 from reelstats.sources.tables import read_input, stream_input, write_parquet
@@ -70,6 +71,17 @@ def run_landing_stream(spark: SparkSession, files: DataFrame, manifest: DataFram
     return out_dir
 
 
+def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Files appearing anywhere under ``folder``, as a stream of landed-file rows.
+
+    Paths are made relative to ``folder`` so they match the manifest.
+    """
+    base = folder.rstrip("/")
+    files = (spark.readStream.format("binaryFile").schema(LANDED_FILES)
+             .option("recursiveFileLookup", "true").load(base))
+    return files.withColumn("path", F.substring_index(F.col("path"), base + "/", -1))
+
+
 def read_landed_votes(spark: SparkSession, out_dir: str) -> DataFrame:
     """All votes appended so far by the landing stream."""
     try:

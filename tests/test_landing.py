@@ -6,6 +6,7 @@ All archive contents, votes and checksums below are made up for the test.
 import gzip
 import hashlib
 import io
+import os
 import zipfile
 from datetime import datetime, timezone
 
@@ -144,3 +145,22 @@ def test_landed_curation(spark, landed, scratch):
     # Each title has one month, so the threshold is 1 and both stay.
     assert got == [(100, "2000-01-01", 35), (102, "2000-03-01", 25)]
     assert sorted(r["id"] for r in curated.titles.collect()) == [100, 102]
+
+
+def test_landing_stream_over_a_folder(spark, landed, scratch):
+    from reelstats.streaming.landing import (read_landed_votes, run_landing_stream,
+                                             stream_landing_folder)
+
+    _, files = landed
+    folder = f"{scratch}/landing"
+    for path, content in files.items():
+        target = f"{folder}/{path}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(content)
+    stream = stream_landing_folder(spark, folder)
+    manifest = spark.createDataFrame([], "path string, md5 string")
+    out = run_landing_stream(spark, stream, manifest, f"{scratch}/out")
+    votes = sorted(tuple(r) for r in read_landed_votes(spark, out).collect())
+    assert votes == [("in/a.zip", 1, 10, 4.5, 946684800), ("in/a.zip", 2, 10, 3.0, 946684800),
+                     ("in/a.zip", 2, 10, 3.0, 946684800), ("in/a.zip", 6, 12, 2.5, 951868800)]
