@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstats.session import ship_package
+
 MAX_ORDER = 4
 
 
@@ -90,6 +92,7 @@ def poly_trend(df: DataFrame, x: str, y: str, order: int = MAX_ORDER,
     out_schema = T.StructType(
         [f for f in normal.schema.fields if not (f.name[0] in "gb" and f.name[1:].isdigit())]
         + [T.StructField(f"c{i}", T.DoubleType()) for i in range(MAX_ORDER + 1)])
+    ship_package(df.sparkSession)
     coefs = normal.mapInPandas(_solve, out_schema)
     xs = pts.select(*by, "_x").distinct()
     if by:
@@ -173,5 +176,6 @@ def loess_trend(curve: DataFrame, x: str, y: str, bandwidth: float = 0.25,
         out["fitted"] = fitted
         return out
 
+    ship_package(curve.sparkSession)
     out = pts.groupBy(*keys).applyInPandas(smooth, schema)
     return out.select(*by, F.col("_x").alias(x), "fitted")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +91,31 @@ def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
                                    for p in inputs).encode()).hexdigest()[:16]
     run = spark.conf.get(RUN_NAME_CONF, "default")
     return f"{shared_dir(spark)}/reelstats/{WORK_LAYOUT}/{run}/{job}/{key}"
+
+
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Operators that run Python on executors (landed-file decompression, trend
+    solves, LOESS) call this once per application: the package is zipped on
+    the driver and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    with _ship_lock:
+        if sc.applicationId in _shipped:
+            return
+        package = os.path.dirname(os.path.abspath(__file__))
+        root = os.path.dirname(package)
+        archive = os.path.join(tempfile.mkdtemp(prefix="reelstats-pkg-"), "reelstats.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for folder, _, files in os.walk(package):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        z.write(full, os.path.relpath(full, root))
+        sc.addPyFile(archive)
+        _shipped.add(sc.applicationId)

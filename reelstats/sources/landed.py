@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.session import ship_package
+
 # Expected header lines of the landed members.
 VOTES_HEADER = "userId,movieId,rating,timestamp"
 LINKS_HEADER = "movieId,imdbId,tmdbId"
@@ -159,6 +161,7 @@ def landed_lines(landed: DataFrame, specs: Sequence[MemberSpec]) -> DataFrame:
         c = F.col("path").endswith(suffix)
         cond = c if cond is None else cond | c
     files = landed.where(cond).select("path", "content")
+    ship_package(landed.sparkSession)
     return files.mapInArrow(run, LINE_SCHEMA + ", source string")
 
 
