@@ -98,17 +98,39 @@ def top_titles_by_genre(rated: DataFrame, k: int = 3) -> DataFrame:
                     F.col("avgRating").alias("rating")))
 
 
+def yearly_figures(yearly: DataFrame, min_years: int = 10, eps: float = 0.2) -> DataFrame:
+    """Best and worst year and the trend, from one pass over the yearly table.
+
+    Same rules as ``best_worst_year`` and ``year_trend``; one row.
+    """
+    r = F.round("avgRating", 9)
+    pos = yearly.select("year", "avgRating",
+                        F.row_number().over(Window.orderBy("year")).alias("pos"),
+                        F.count(F.lit(1)).over(Window.partitionBy()).alias("n"))
+    k = F.floor(F.col("n") / 3)
+    agg = pos.agg(
+        F.min(F.struct(-r, F.col("year")))["year"].alias("hi"),
+        F.min(F.struct(r, F.col("year")))["year"].alias("lo"),
+        F.count(F.lit(1)).alias("years"),
+        (F.avg(F.when(F.col("pos") > F.col("n") - k, F.col("avgRating")))
+         - F.avg(F.when(F.col("pos") <= k, F.col("avgRating")))).alias("d"))
+    diff = F.when(F.col("years") >= min_years, F.col("d"))
+    trend = (F.when(diff > eps, F.lit("up")).when(diff < -eps, F.lit("down"))
+             .otherwise(F.lit("stable")))
+    return agg.select(
+        F.coalesce("hi", F.lit(MAX_YEAR_ANCHOR)).cast("int").alias("highestRatedYear"),
+        F.coalesce("lo", F.lit(MIN_YEAR_ANCHOR)).cast("int").alias("lowestRatedYear"),
+        F.col("years").cast("long").alias("years"), diff.alias("diff"), trend.alias("trend"))
+
+
 def year_selection_kpis(selected: DataFrame) -> DataFrame:
     """Year-panel figures of a selection in one row: summary, best and worst
-    year and trend.  The per-year figures enter as scalar subqueries over the
-    (release-year sized) yearly table."""
-    yearly = yearly_ratings(selected)
-    best = best_worst_year(yearly)
-    trend = year_trend(yearly)
+    year and trend.
+
+    The per-year figures come from the (release-year sized) yearly table as
+    one struct, entering the summary through a single scalar subquery.
+    """
+    names = ["highestRatedYear", "lowestRatedYear", "years", "diff", "trend"]
+    figures = yearly_figures(yearly_ratings(selected)).select(F.struct(*names)).scalar()
     return rating_summary(selected).select(
-        "*",
-        best.select("highestRatedYear").scalar().alias("highestRatedYear"),
-        best.select("lowestRatedYear").scalar().alias("lowestRatedYear"),
-        trend.select("years").scalar().alias("years"),
-        trend.select("diff").scalar().alias("diff"),
-        trend.select("trend").scalar().alias("trend"))
+        "*", *[figures.getField(c).alias(c) for c in names])
