@@ -342,3 +342,37 @@ def nearest_runtime_point(spark: SparkSession, tables_dir: str,
     return P.nearest_point(probes, _runtime_base(spark, tables_dir),
                            ["probeMinutes", "probeRating"], "probeMinutes", "probeRating",
                            "runtimeMinutes", "avgRating", scale, radius)
+
+
+# Selection panels -------------------------------------------------------------------
+
+def age_curve_for_selection(spark: SparkSession, tables_dir: str,
+                            genres: Sequence[str] = ("Drama",), lo: int = 0,
+                            hi: int = 20) -> DataFrame:
+    """The age curve of titles carrying every selected tag, in an age window.
+
+    The selection is applied to the facts before the minimum support, as the
+    age chart does; windows of six years or more merge into yearly buckets.
+    """
+    selected = S.filter_all_genres(facts(spark, tables_dir), genres)
+    return A.age_curve_window(A.age_curve(selected), lo, hi)
+
+
+def age_selection_kpis(spark: SparkSession, tables_dir: str,
+                       genres: Sequence[str] = ("Drama", "Comedy")) -> DataFrame:
+    """Age-panel figures of a selection in one row: early/late phases and timing."""
+    selected = S.filter_all_genres(facts(spark, tables_dir), genres)
+    timing = A.age_timing_stats(selected)
+    names = timing.columns
+    row = timing.select(F.struct(*names)).scalar()
+    return A.age_phase_stats(selected).select("*", *[row.getField(c).alias(c) for c in names])
+
+
+def runtime_selection_kpis(spark: SparkSession, tables_dir: str,
+                           genres: Sequence[str] = ("Action",)) -> DataFrame:
+    """Runtime-panel figures of a selection in one row: distribution and verdict."""
+    selected = S.filter_all_genres(_runtime_base(spark, tables_dir), genres)
+    verdict = R.runtime_verdict(R.runtime_buckets(selected))
+    names = verdict.columns
+    row = verdict.select(F.struct(*names)).scalar()
+    return R.runtime_stats(selected).select("*", *[row.getField(c).alias(c) for c in names])

@@ -389,3 +389,54 @@ candidates AS (
 SELECT probeMinutes, probeRating, id, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY probeMinutes, probeRating ORDER BY distance, id) AS r
   FROM candidates WHERE distance < 30) WHERE r = 1""")
+
+AGE_CURVE_FOR_SELECTION_SQL = _q("""
+SELECT CAST(12 * floor(monthsSinceRelease / 12) AS INTEGER) AS monthsSinceRelease,
+       sum(avgRatingDelta * count) / sum(count) AS avgRatingDelta, CAST(sum(count) AS BIGINT) AS count
+FROM (SELECT monthsSinceRelease, avg(ratingDelta) AS avgRatingDelta, count(*) AS count
+      FROM facts WHERE list_contains(genres, 'Drama')
+      GROUP BY monthsSinceRelease HAVING count(*) >= 10)
+WHERE monthsSinceRelease BETWEEN 0 AND 240
+GROUP BY 12 * floor(monthsSinceRelease / 12)""")
+
+AGE_SELECTION_KPIS_SQL = _q("""
+, sel AS (SELECT * FROM facts WHERE list_contains(genres, 'Drama') AND list_contains(genres, 'Comedy'))
+SELECT count(*) FILTER (WHERE monthsSinceRelease <= 2) AS earlyCount,
+       coalesce(avg(ratingDelta) FILTER (WHERE monthsSinceRelease <= 2), 0) AS earlyMean,
+       coalesce(stddev_pop(ratingDelta) FILTER (WHERE monthsSinceRelease <= 2), 0) AS earlySd,
+       count(*) FILTER (WHERE monthsSinceRelease > 24) AS lateCount,
+       coalesce(avg(ratingDelta) FILTER (WHERE monthsSinceRelease > 24), 0) AS lateMean,
+       coalesce(stddev_pop(ratingDelta) FILTER (WHERE monthsSinceRelease > 24), 0) AS lateSd,
+       CASE WHEN coalesce(avg(ratingDelta) FILTER (WHERE monthsSinceRelease <= 2), 0) > 0.02 THEN 'up'
+            WHEN coalesce(avg(ratingDelta) FILTER (WHERE monthsSinceRelease <= 2), 0) < -0.02 THEN 'down'
+            ELSE 'neutral' END AS trend,
+       count(*) AS totalCount, count(DISTINCT imdbId) AS uniqueMovies,
+       coalesce(avg(monthsSinceRelease), 0) AS meanMonths,
+       coalesce(quantile_cont(monthsSinceRelease, 0.5), 0) AS medianMonths,
+       CAST(coalesce((SELECT monthsSinceRelease FROM sel GROUP BY monthsSinceRelease
+                      ORDER BY count(*) DESC, monthsSinceRelease LIMIT 1), 0) AS INTEGER) AS peakMonth
+FROM sel""")
+
+RUNTIME_SELECTION_KPIS_SQL = _q("""
+, sel AS (SELECT *, CASE WHEN runtimeMinutes < 90 THEN 1 WHEN runtimeMinutes <= 150 THEN 2 ELSE 3 END
+            AS position FROM runtime_base WHERE list_contains(genres, 'Action')),
+sel_buckets AS (
+  SELECT l.category, l.position, count(c.id) AS count, coalesce(avg(c.avgRating), 0) AS avgRating
+  FROM labels l LEFT JOIN sel c ON c.position = l.position GROUP BY l.category, l.position),
+verdict AS (
+  SELECT bestCategory, diff,
+         CASE WHEN diff > 0.1 THEN 'positive' WHEN diff < -0.1 THEN 'negative' ELSE 'neutral' END
+           AS correlation
+  FROM (SELECT coalesce((SELECT category FROM sel_buckets WHERE count > 0
+                         ORDER BY round(avgRating, 9) DESC, position LIMIT 1), '—') AS bestCategory,
+               (SELECT avgRating FROM sel_buckets WHERE position = 3 AND count > 0)
+                 - (SELECT avgRating FROM sel_buckets WHERE position = 1 AND count > 0) AS diff))
+SELECT count(*) AS count, coalesce(avg(runtimeMinutes), 0) AS mean,
+       coalesce(quantile_cont(runtimeMinutes, 0.5), 0) AS median,
+       coalesce(min(runtimeMinutes), 0) AS min, coalesce(max(runtimeMinutes), 0) AS max,
+       coalesce(max(runtimeMinutes) - min(runtimeMinutes), 0) AS range,
+       coalesce(stddev_pop(runtimeMinutes), 0) AS sd,
+       coalesce(stddev_pop(runtimeMinutes) / avg(runtimeMinutes) * 100, 0) AS cv,
+       (SELECT bestCategory FROM verdict) AS bestCategory, (SELECT diff FROM verdict) AS diff,
+       (SELECT correlation FROM verdict) AS correlation
+FROM sel""")
