@@ -137,8 +137,15 @@ def run_monthly_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(str(batch_id)):
             return
-        write_parquet(C.quarantined_votes(batch), f"{out_dir}/quarantine/batch={batch_id}")
-        table.commit(monthly_delta(batch, links), str(batch_id))
+        # One pass over the micro-batch: reduced valid votes plus rejected rows.
+        sorted_votes = C.sort_votes(batch).persist()
+        try:
+            write_parquet(C.sorted_rejected(sorted_votes),
+                          f"{out_dir}/quarantine/batch={batch_id}")
+            delta = C.pool_by_title(C.sorted_valid(sorted_votes), links, how="inner")
+            table.commit(delta, str(batch_id))
+        finally:
+            sorted_votes.unpersist()
         if after_commit is not None:
             after_commit(batch_id, table)
 
