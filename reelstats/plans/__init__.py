@@ -1,0 +1 @@
+"""Jobs and analyses that take (spark, tables_dir), with reference SQL beside them."""

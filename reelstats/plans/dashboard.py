@@ -64,70 +64,86 @@ def title_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Genre network ------------------------------------------------------------------
 
 def genre_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles per genre tag and the unweighted mean rating of those titles."""
     return N.genre_nodes(rated(spark, tables_dir))
 
 
 def genre_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated titles per unordered pair of co-occurring genre tags."""
     return N.genre_edges(rated(spark, tables_dir))
 
 
 def genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures of the genre network in one row."""
     base = rated(spark, tables_dir)
     return N.genre_summary(N.genre_nodes(base), N.genre_edges(base))
 
 
 def edge_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag pair, the share of each tag's titles carrying the other, and the overlap."""
     base = rated(spark, tables_dir)
     return N.edge_shares(N.genre_edges(base), N.genre_nodes(base))
 
 
 def genre_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag's neighbours, weighted by that tag's heaviest link."""
     return N.genre_neighbors(N.genre_edges(rated(spark, tables_dir)))
 
 
 def popular_genres(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k tags with the most rated titles, as shares of the largest."""
     return N.popular_genres(N.genre_nodes(rated(spark, tables_dir)), k)
 
 
 def top_rated_genres(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k tags rated highest on average."""
     return N.top_rated_genres(N.genre_nodes(rated(spark, tables_dir)), k)
 
 
 def lowest_rated_genres(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k tags rated lowest on average."""
     return N.top_rated_genres(N.genre_nodes(rated(spark, tables_dir)), k, lowest=True)
 
 
 # Years ------------------------------------------------------------------------
 
 def rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and mean rating of rated titles with the anchored year range."""
     return Y.rating_summary(rated(spark, tables_dir))
 
 
 def yearly_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean title rating per release year."""
     return Y.yearly_ratings(rated(spark, tables_dir))
 
 
 def best_worst_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release years with the highest and the lowest mean rating."""
     return Y.best_worst_year(Y.yearly_ratings(rated(spark, tables_dir)))
 
 
 def year_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether ratings rise or fall from the earliest to the latest years."""
     return Y.year_trend(Y.yearly_ratings(rated(spark, tables_dir)))
 
 
 def top_titles(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k highest-rated titles."""
     return Y.top_titles(rated(spark, tables_dir), k)
 
 
 def lowest_titles(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k lowest-rated titles."""
     return Y.top_titles(rated(spark, tables_dir), k, lowest=True)
 
 
 def top_titles_by_genre(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k highest-rated titles of every tag."""
     return Y.top_titles_by_genre(rated(spark, tables_dir), k)
 
 
 def year_selection_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounds and size of the release-year axis."""
     base = rated(spark, tables_dir).where(F.col("year").isNotNull())
     return S.selection_extent(base, "year")
 
@@ -141,10 +157,12 @@ def year_chart_points(spark: SparkSession, tables_dir: str,
 
 
 def yearly_ratings_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean title rating per tag and release year."""
     return Y.yearly_ratings(_rated_genres(spark, tables_dir), by=("genre",))
 
 
 def year_trend_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rise or fall of ratings across release years, per tag."""
     yearly = Y.yearly_ratings(_rated_genres(spark, tables_dir), by=("genre",))
     return Y.year_trend(yearly, by=("genre",))
 
@@ -158,58 +176,71 @@ def genre_selection_kpis(spark: SparkSession, tables_dir: str,
 # Age since release -----------------------------------------------------------------
 
 def rating_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each curated monthly rating minus its title's overall mean."""
     ratings, _ = curated_tables(spark, tables_dir)
     return A.rating_deltas(ratings).select("imdbId", "date", "ratingDelta")
 
 
 def rating_age_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating deltas placed by time since release."""
     return facts(spark, tables_dir)
 
 
 def votes_before_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ratings dated before their title's release year."""
     ratings, titles = curated_tables(spark, tables_dir)
     return A.votes_before_release(ratings, titles)
 
 
 def age_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rating delta per month of age, with minimum support."""
     return A.age_curve(facts(spark, tables_dir))
 
 
 def age_curve_rollup(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = 20) -> DataFrame:
+    """The age curve over years lo..hi merged into yearly buckets."""
     return A.age_curve_window(A.age_curve(facts(spark, tables_dir)), lo, hi)
 
 
 def age_curve_first_years(spark: SparkSession, tables_dir: str, lo: int = 0,
                           hi: int = 2) -> DataFrame:
+    """The age curve in the chart's default two-year window, monthly."""
     return A.age_curve_window(A.age_curve(facts(spark, tables_dir)), lo, hi)
 
 
 def age_phase_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early against late rating deltas with a trend verdict."""
     return A.age_phase_stats(facts(spark, tables_dir))
 
 
 def age_timing_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When, relative to release, monthly ratings fall."""
     return A.age_timing_stats(facts(spark, tables_dir))
 
 
 def approx_age_timing_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age timing figures with sketch-based median and distinct count."""
     return A.age_timing_stats(facts(spark, tables_dir), approx=True)
 
 
 def age_selection_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounds in years and total support of the age curve."""
     curve = A.age_curve(facts(spark, tables_dir))
     return S.selection_extent(curve, "monthsSinceRelease", unit=12, weight="count")
 
 
 def age_curve_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The age curve of every tag."""
     return A.age_curve(_facts_genres(spark, tables_dir), by=("genre",))
 
 
 def age_phase_stats_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Early and late rating-delta figures per tag."""
     return A.age_phase_stats(_facts_genres(spark, tables_dir), by=("genre",))
 
 
 def age_timing_stats_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age timing figures per tag."""
     return A.age_timing_stats(_facts_genres(spark, tables_dir), by=("genre",))
 
 
@@ -220,22 +251,27 @@ def _runtime_base(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def runtime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runtime distribution of rated titles with a plausible runtime."""
     return R.runtime_stats(_runtime_base(spark, tables_dir))
 
 
 def approx_runtime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runtime distribution with a sketch-based median."""
     return R.runtime_stats(_runtime_base(spark, tables_dir), approx=True)
 
 
 def runtime_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and mean rating of short, medium and long titles."""
     return R.runtime_buckets(_runtime_base(spark, tables_dir))
 
 
 def runtime_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-rated runtime category and whether longer titles rate higher."""
     return R.runtime_verdict(R.runtime_buckets(_runtime_base(spark, tables_dir)))
 
 
 def runtime_selection_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounds and size of the runtime axis."""
     return S.selection_extent(_runtime_base(spark, tables_dir), "runtimeMinutes")
 
 
@@ -249,14 +285,17 @@ def runtime_chart_points(spark: SparkSession, tables_dir: str,
 
 
 def runtime_stats_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runtime distribution per tag."""
     return R.runtime_stats(T.explode_genres(_runtime_base(spark, tables_dir)), by=("genre",))
 
 
 def runtime_buckets_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short, medium and long counts and ratings per tag."""
     return R.runtime_buckets(T.explode_genres(_runtime_base(spark, tables_dir)), by=("genre",))
 
 
 def runtime_verdict_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runtime verdict per tag."""
     buckets = R.runtime_buckets(T.explode_genres(_runtime_base(spark, tables_dir)),
                                 by=("genre",))
     return R.runtime_verdict(buckets, by=("genre",))
@@ -265,14 +304,17 @@ def runtime_verdict_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Search -------------------------------------------------------------------------
 
 def search_titles(spark: SparkSession, tables_dir: str, query: str = "ka") -> DataFrame:
+    """Rated titles flagged when their title contains the query (any case)."""
     return S.search_titles(rated(spark, tables_dir), query)
 
 
 def exact_title_search(spark: SparkSession, tables_dir: str, query: str = "kalo") -> DataFrame:
+    """Rated titles flagged when their title equals the query (any case)."""
     return S.search_titles(rated(spark, tables_dir), query, exact=True)
 
 
 def suggest_titles(spark: SparkSession, tables_dir: str, query: str = "ka") -> DataFrame:
+    """Up to ten autocomplete suggestions for a typed text, by id."""
     return S.suggest_titles(rated(spark, tables_dir), query)
 
 
@@ -285,6 +327,7 @@ def year_poly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_poly_trend_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartic least-squares trend of rating against year, per tag."""
     pts = _rated_genres(spark, tables_dir).where(F.col("year").isNotNull())
     return TR.poly_trend(pts, "year", "avgRating", by=("genre",))
 
@@ -298,6 +341,7 @@ def runtime_poly_trend(spark: SparkSession, tables_dir: str,
 
 def runtime_poly_trend_by_genre(spark: SparkSession, tables_dir: str,
                                 minutes: tuple[int, int] = (60, 180)) -> DataFrame:
+    """Quartic least-squares trend of rating against runtime, per tag."""
     pts = S.filter_range(_rated_genres(spark, tables_dir), "runtimeMinutes", *minutes)
     return TR.poly_trend(pts, "runtimeMinutes", "avgRating", by=("genre",))
 

@@ -1,0 +1 @@
+"""Incremental merges and Structured Streaming jobs on commit-logged Parquet tables."""
