@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -67,3 +68,28 @@ def test_poly_trend_solves_only_group_rows(spark, folder):
     text = plan(dash.year_poly_trend_by_genre(spark, folder))
     assert "MapInPandas" in text
     assert "partial_sum" in text
+
+
+def _unpartitioned_windows(text: str) -> list[str]:
+    found = []
+    for m in re.finditer(r"\) Window\nInput \[\d+\]: \[([^\]]*)\]\nArguments: (.*)", text):
+        spec = re.search(r"windowspecdefinition\((.*?)(specifiedwindowframe|$)", m.group(2)).group(1)
+        first = spec.split(",")[0]
+        if spec.strip() == "" or "ASC" in first or "DESC" in first:
+            found.append(m.group(1))
+    return found
+
+
+@pytest.mark.parametrize("name", ["rated_titles", "rating_deltas", "rating_age_facts", "genre_edges",
+                                  "top_titles_by_genre", "age_curve_by_genre",
+                                  "runtime_stats_by_genre", "nearest_year_point"])
+def test_no_unpartitioned_window_over_titles_or_ratings(spark, folder, name):
+    assert _unpartitioned_windows(plan(getattr(dash, name)(spark, folder))) == []
+
+
+def test_threshold_window_runs_over_the_count_histogram(spark, folder):
+    monthly = C.monthly_ratings(read_input(spark, folder, "raw_ratings"),
+                                read_input(spark, folder, "links"))
+    text = plan(C.activity_threshold(C.activity_counts(monthly)))
+    windows = _unpartitioned_windows(text)
+    assert windows and all("freq" in w for w in windows)
