@@ -84,8 +84,8 @@ def genre_neighbors(edges: DataFrame, genre: str | None = None) -> DataFrame:
                        (F.col("value") / heaviest).alias("relativeStrength"))
 
 
-def _ranked(df: DataFrame, k: int) -> DataFrame:
-    """Number the rows of an already ordered, limited frame 1..k."""
+def _ranked(df: DataFrame) -> DataFrame:
+    """Number the rows of an already limited frame 1..k by its ``_order`` column."""
     return df.withColumn("rank", F.row_number().over(Window.orderBy("_order")).cast("int"))
 
 
@@ -93,7 +93,7 @@ def popular_genres(nodes: DataFrame, k: int = 3) -> DataFrame:
     """The k tags with the most titles, each as a percentage of the largest."""
     top = (nodes.orderBy(F.desc("count"), F.asc("id")).limit(k)
            .withColumn("_order", F.struct(-F.col("count"), F.col("id"))))
-    ranked = _ranked(top, k)
+    ranked = _ranked(top)
     largest = F.max("count").over(Window.partitionBy())
     return ranked.select("rank", F.col("id").alias("genre"), "count",
                          (F.col("count") / largest * 100).alias("pctOfMax"))
@@ -106,5 +106,5 @@ def top_rated_genres(nodes: DataFrame, k: int = 3, lowest: bool = False) -> Data
     top = (nodes.where(F.col("avgRating").isNotNull())
            .withColumn("_order", F.struct(key, F.col("id")))
            .orderBy("_order").limit(k))
-    return _ranked(top, k).select("rank", F.col("id").alias("genre"),
+    return _ranked(top).select("rank", F.col("id").alias("genre"),
                                   F.col("avgRating").alias("rating"))
