@@ -36,9 +36,9 @@ def run_landing_stream(spark: SparkSession, files: DataFrame, manifest: DataFram
     """Check and ingest a stream of landed files into ``out_dir``.
 
     Writes ``verdicts`` (checksum verdict per file), ``failed`` (files that
-    failed their check), ``votes`` (accepted vote rows), ``quarantine`` (bad
-    lines) and ``rejected`` (archives without a usable vote member), each
-    partitioned by micro-batch.
+    failed their check, with their content), ``votes`` (accepted vote rows),
+    ``quarantine`` (bad lines) and ``rejected`` (archives without a usable
+    vote member), each partitioned by micro-batch.
     """
     expected = manifest.select("path", "md5")
 
@@ -53,7 +53,9 @@ def run_landing_stream(spark: SparkSession, files: DataFrame, manifest: DataFram
         part = f"batch={batch_id}"
         write_parquet(verdicts.coalesce(1), f"{out_dir}/verdicts/{part}")
         checked = spark.read.parquet(f"{out_dir}/verdicts/{part}")
-        write_parquet(checked.where(~F.col("ok")), f"{out_dir}/failed/{part}")
+        failed = batch.join(checked.where(~F.col("ok")), "path")
+        write_parquet(failed.select("path", "md5", "expected", "content"),
+                      f"{out_dir}/failed/{part}")
         passed = batch.join(checked.where(F.col("ok")).select("path"), "path", "left_semi")
         lines = L.landed_lines(passed, [L.VOTES]).persist()
         try:

@@ -1,6 +1,7 @@
 """The curation and the four analyses on a hand-sized dataset with known answers."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -98,3 +99,17 @@ def test_empty_selection_gives_sentinels(spark, golden):
     assert kpis == {"movieCount": 0, "avgRating": 0.0, "minYear": 2024, "maxYear": 1900,
                     "highestRatedYear": 1900, "lowestRatedYear": 2024, "years": 0,
                     "diff": None, "trend": "stable"}
+
+
+def test_job_runs_without_arguments(golden, tmp_path):
+    import subprocess
+    import sys
+
+    env = dict(os.environ, REELSTATS_TABLES=golden, REELSTATS_CURATED=str(tmp_path / "out"))
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-m", "reelstats"], cwd=repo, env=env,
+                          capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    import pyarrow.parquet as pq
+    assert pq.read_table(str(tmp_path / "out" / "ratings")).num_rows == 9
+    assert pq.read_table(str(tmp_path / "out" / "titles")).num_rows == 3
