@@ -21,9 +21,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Size shuffle partitions by bytes rather than by maximum parallelism, so a
-    # large initial partition count collapses to ~128 MB partitions.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
