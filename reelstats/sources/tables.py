@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,11 +49,16 @@ def stream_input(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of one raw input in ``folder`` as an unbounded stream.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` (for example further
-    drops of the same table) are picked up as they appear, each exactly once.
+    When ``<folder>/<name>.parquet`` is a folder of part files (as Spark writes
+    tables), new part files in it are picked up; otherwise files named
+    ``<name>*.parquet`` directly in ``folder`` (for example further drops of
+    the same table) are.  Each file is read exactly once.
     """
-    reader = (spark.readStream.schema(INPUT_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    base = folder.rstrip("/")
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder.rstrip("/"))
+    table_dir = f"{base}/{name}.parquet"
+    if "://" not in table_dir and os.path.isdir(table_dir):
+        return reader.parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
