@@ -3,6 +3,7 @@
 from reelstats.functions.columns import (
     EXCLUDED_GENRES,
     VALID_STARS,
+    as_month_date,
     epoch_to_month,
     epoch_to_timestamp,
     has_all_genres,
@@ -20,6 +21,7 @@ from reelstats.functions.columns import (
 __all__ = [
     "EXCLUDED_GENRES",
     "VALID_STARS",
+    "as_month_date",
     "epoch_to_month",
     "epoch_to_timestamp",
     "has_all_genres",

@@ -101,6 +101,22 @@ def parse_genres(genres: str | Column = "genres",
     return F.array_except(pieces, F.array(*[F.lit(g) for g in excluded]))
 
 
+def as_month_date(c: str | Column, kind: str = "date") -> Column:
+    """A rating month given as a date, a ``YYYY-MM...`` string or epoch days.
+
+    ``kind`` names the column's form; text that does not start with a valid
+    year and month gives null, so such rows are skipped by age filters.
+    """
+    c = _col(c)
+    if kind == "date":
+        return c.cast("date")
+    if kind == "string":
+        return F.try_to_date(F.substring(c, 1, 7), "yyyy-MM")
+    if kind == "epoch_days":
+        return F.date_from_unix_date(c.cast("int"))
+    raise ValueError(f"unknown month form: {kind}")
+
+
 def years_since_release(date: str | Column = "date", year: str | Column = "year") -> Column:
     """Calendar years between a release year and a date."""
     return (F.year(_col(date)) - _col(year)).cast("int")

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reelstats.functions import (
+    as_month_date,
     epoch_to_month,
     has_all_genres,
     is_valid_vote,
@@ -124,3 +125,14 @@ def test_genre_selection(spark):
     assert sorted(r.id for r in S.filter_all_genres(df, ["Drama", "Romance"]).collect()) == [1]
     assert sorted(r.id for r in S.filter_all_genres(df, []).collect()) == [1, 2, 3]
     assert df.where(has_all_genres(["drama"])).count() == 0
+
+
+def test_month_forms(spark):
+    df = spark.createDataFrame([("2003-10-01", 12326), ("2003-10", 0), ("junk", None)],
+                               "s string, d int")
+    got = [tuple(r) for r in df.select(as_month_date("s", "string"),
+                                       as_month_date("d", "epoch_days")).collect()]
+    assert got == [(dt.date(2003, 10, 1), dt.date(2003, 10, 1)),
+                   (dt.date(2003, 10, 1), dt.date(1970, 1, 1)), (None, None)]
+    ages = df.select(months_since_release(as_month_date("s", "string"), F.lit(2003))).collect()
+    assert [r[0] for r in ages] == [9, 9, None]
