@@ -113,3 +113,24 @@ def test_job_runs_without_arguments(golden, tmp_path):
     import pyarrow.parquet as pq
     assert pq.read_table(str(tmp_path / "out" / "ratings")).num_rows == 9
     assert pq.read_table(str(tmp_path / "out" / "titles")).num_rows == 3
+
+
+def test_python_workers_import_the_package_from_any_folder(golden, tmp_path):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "fit.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from reelstats.session import build_session\n"
+        "from reelstats.operators.trends import loess_trend, poly_trend\n"
+        "spark = build_session('local[2]')\n"
+        "df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 2.5)], 'x int, y double')\n"
+        "print(poly_trend(df, 'x', 'y').count(), loess_trend(df, 'x', 'y').count())\n")
+    done = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), capture_output=True,
+                          text=True, timeout=600, env={k: v for k, v in os.environ.items()
+                                                       if k != "PYTHONPATH"})
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.strip().endswith("3 3")
