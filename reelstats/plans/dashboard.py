@@ -420,3 +420,21 @@ def runtime_selection_kpis(spark: SparkSession, tables_dir: str,
     names = verdict.columns
     row = verdict.select(F.struct(*names)).scalar()
     return R.runtime_stats(selected).select("*", *[row.getField(c).alias(c) for c in names])
+
+
+def year_chart_search_points(spark: SparkSession, tables_dir: str,
+                             genres: Sequence[str] = ("Drama", "Romance"),
+                             years: tuple[int, int] = (1970, 2015),
+                             query: str = "ka") -> DataFrame:
+    """Year-chart points of a selection, flagged where the title matches the search."""
+    points = year_chart_points(spark, tables_dir, genres, years)
+    return points.select("*", S.title_match(query).alias("matched"))
+
+
+def runtime_chart_search_points(spark: SparkSession, tables_dir: str,
+                                genres: Sequence[str] = ("Action",),
+                                minutes: tuple[int, int] = (60, 180),
+                                query: str = "ka") -> DataFrame:
+    """Runtime-chart points of a selection, flagged where the title matches the search."""
+    points = runtime_chart_points(spark, tables_dir, genres, minutes)
+    return points.select("*", S.title_match(query).alias("matched"))

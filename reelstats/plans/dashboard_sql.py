@@ -440,3 +440,13 @@ SELECT count(*) AS count, coalesce(avg(runtimeMinutes), 0) AS mean,
        (SELECT bestCategory FROM verdict) AS bestCategory, (SELECT diff FROM verdict) AS diff,
        (SELECT correlation FROM verdict) AS correlation
 FROM sel""")
+
+YEAR_CHART_SEARCH_POINTS_SQL = _q("""
+SELECT id, title, year, avgRating, coalesce(contains(lower(title), 'ka'), false) AS matched
+FROM rated
+WHERE list_contains(genres, 'Drama') AND list_contains(genres, 'Romance')
+  AND year BETWEEN 1970 AND 2015""")
+
+RUNTIME_CHART_SEARCH_POINTS_SQL = _q("""
+SELECT id, title, runtimeMinutes, avgRating, coalesce(contains(lower(title), 'ka'), false) AS matched
+FROM runtime_base WHERE list_contains(genres, 'Action') AND runtimeMinutes BETWEEN 60 AND 180""")
