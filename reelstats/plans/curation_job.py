@@ -36,8 +36,9 @@ def run_curation(spark: SparkSession, tables_dir: str, out_dir: str, p: float =
     written as ``votes_sorted`` (partitioned by kind).  From it the job writes
     ``quarantine`` (rejected votes with their reason), ``monthly_state`` (half-
     star sums and counts per title and month, unlinked votes under a null id),
-    ``ratings`` and ``titles`` (the curated tables) and ``audit`` (row counts
-    per stage).  Returns ``out_dir``.
+    ``active`` (titles passing the activity threshold, computed once), then
+    ``ratings`` and ``titles`` (the curated tables, both restricted to
+    ``active``) and ``audit`` (row counts per stage).  Returns ``out_dir``.
     """
     raw_ratings = read_input(spark, tables_dir, "raw_ratings")
     links = read_input(spark, tables_dir, "links")
@@ -50,16 +51,21 @@ def run_curation(spark: SparkSession, tables_dir: str, out_dir: str, p: float =
     write_parquet(C.pool_by_title(C.sorted_valid(sorted_votes), links), f"{out_dir}/monthly_state")
 
     state = read_parquet(spark, f"{out_dir}/monthly_state", MONTHLY_STATE)
-    curated = C.curate_from_monthly(C.with_monthly_rating(state), C.clean_titles(raw_titles), p)
-    write_parquet(curated.ratings.select("imdbId", "date", "rating"), f"{out_dir}/ratings")
-    write_parquet(curated.titles, f"{out_dir}/titles")
+    reduced = C.with_monthly_rating(state).select("imdbId", "date", "rating")
+    clean = C.clean_titles(raw_titles)
+    rec_ratings, rec_titles = C.reconcile(reduced, clean)
+    counts = C.activity_counts(rec_ratings)
+    write_parquet(C.most_active(counts, C.activity_threshold(counts, p)).select("imdbId", "count"),
+                  f"{out_dir}/active")
+    active = spark.read.parquet(f"{out_dir}/active").select("imdbId")
+    write_parquet(rec_ratings.join(active, "imdbId", "left_semi"), f"{out_dir}/ratings")
+    write_parquet(clean.join(active.withColumnRenamed("imdbId", "id"), "id", "left_semi"),
+                  f"{out_dir}/titles")
 
     written_ratings, written_titles = read_curated(spark, out_dir)
-    audited = C.Curated(ratings=written_ratings, titles=written_titles,
-                        reduced_ratings=curated.reduced_ratings,
-                        clean_titles=curated.clean_titles,
-                        reconciled_ratings=curated.reconciled_ratings,
-                        reconciled_titles=curated.reconciled_titles)
+    audited = C.Curated(ratings=written_ratings, titles=written_titles, reduced_ratings=reduced,
+                        clean_titles=clean, reconciled_ratings=rec_ratings,
+                        reconciled_titles=rec_titles)
     write_parquet(C.curation_audit(audited).coalesce(1), f"{out_dir}/audit")
     return out_dir
 
