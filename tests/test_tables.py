@@ -1,0 +1,48 @@
+"""Commit-logged tables: replays are no-ops, folds are right across compaction."""
+
+from pyspark.sql import types as T
+
+from reelstats.streaming.snapshots import DeltaLogTable, SnapshotTable
+
+SUMS = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType()),
+                     T.StructField("last", T.LongType())])
+ROWS = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_replayed_batch_is_a_no_op(spark, scratch):
+    table = DeltaLogTable(spark, f"{scratch}/t", SUMS, ["k"], {"n": "sum", "last": "max"})
+    assert table.version() is None and rows(table.read()) == []
+    table.commit(spark.createDataFrame([(1, 2, 10), (2, 1, 5)], SUMS), "0")
+    table.commit(spark.createDataFrame([(1, 3, 7)], SUMS), "1")
+    before = rows(table.read())
+    assert before == [(1, 5, 10), (2, 1, 5)]
+    assert table.commit(spark.createDataFrame([(1, 100, 100)], SUMS), "1") == table.version()
+    assert rows(table.read()) == before
+
+
+def test_additive_fold_survives_compaction(spark, scratch):
+    table = DeltaLogTable(spark, f"{scratch}/t", SUMS, ["k"], {"n": "sum", "last": "max"},
+                          compact_every=2)
+    for i in range(5):
+        table.commit(spark.createDataFrame([(i % 2, 1, i)], SUMS), str(i))
+    assert rows(table.read()) == [(0, 3, 4), (1, 2, 3)]
+
+
+def test_latest_row_wins(spark, scratch):
+    table = DeltaLogTable(spark, f"{scratch}/t", ROWS, ["k"], compact_every=2)
+    table.commit(spark.createDataFrame([(1, "a"), (2, "b")], ROWS), "0")
+    table.commit(spark.createDataFrame([(1, "c")], ROWS), "1")
+    table.commit(spark.createDataFrame([(2, "d"), (3, "e")], ROWS), "2")
+    assert rows(table.read()) == [(1, "c"), (2, "d"), (3, "e")]
+
+
+def test_snapshots_replace_whole(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/s", ROWS)
+    table.commit(spark.createDataFrame([(1, "a"), (2, "b")], ROWS), "0")
+    table.commit(spark.createDataFrame([(3, "c")], ROWS), "1")
+    table.commit(spark.createDataFrame([(9, "z")], ROWS), "1")
+    assert rows(table.read()) == [(3, "c")] and table.version() == 2
