@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.session import ship_package
 
@@ -170,6 +171,24 @@ def lines_of(lines: DataFrame, source: str) -> DataFrame:
     return lines.where(F.col("source") == source)
 
 
+def read_zip_member(landed: DataFrame, member: str, schema: T.StructType,
+                    header: str | None = None) -> DataFrame:
+    """Rows of one CSV member of every landed zip, typed by ``schema``: path plus its columns.
+
+    The first member whose name contains ``member`` is read; the header must
+    be ``header`` (by default the schema's column names joined by commas), or
+    the archive gives no rows.  Lines are parsed by Spark's CSV parser;
+    fields that do not fit the schema become null.
+    """
+    header = header if header is not None else ",".join(schema.fieldNames())
+    lines = lines_of(landed_lines(landed, [MemberSpec("member", "zip", header, member)]),
+                     "member")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    body = lines.where(F.col("error").isNull() & (F.col("line") != ""))
+    return body.select("path", F.from_csv(F.col("line"), ddl).alias("_row")).select(
+        "path", "_row.*")
+
+
 def _field(parts: Column, i: int) -> Column:
     return F.element_at(parts, i + 1)
 

@@ -164,3 +164,13 @@ def test_landing_stream_over_a_folder(spark, landed, scratch):
     votes = sorted(tuple(r) for r in read_landed_votes(spark, out).collect())
     assert votes == [("in/a.zip", 1, 10, 4.5, 946684800), ("in/a.zip", 2, 10, 3.0, 946684800),
                      ("in/a.zip", 2, 10, 3.0, 946684800), ("in/a.zip", 6, 12, 2.5, 951868800)]
+
+
+def test_generic_member_reader(spark, landed):
+    from reelstats.schemas import LINKS
+
+    df, _ = landed
+    links = L.read_zip_member(df, "links.csv", LINKS)
+    got = sorted(tuple(r) for r in links.where("path = 'in/a.zip'").collect())
+    assert got == [("in/a.zip", 10, 100, 7), ("in/a.zip", 11, 101, None), ("in/a.zip", 12, 102, 9)]
+    assert links.columns == ["path", "movieId", "imdbId", "tmdbId"]
