@@ -3,7 +3,8 @@
 Takes no arguments: the input folder comes from the Spark setting
 ``spark.reelstats.tables`` (or the ``REELSTATS_TABLES`` environment variable),
 the output folder from ``spark.reelstats.curated`` (or ``REELSTATS_CURATED``),
-defaulting to the job's folder under the shared checkpoint folder.
+defaulting to the job's folder under the shared checkpoint folder.  Each run
+is published under ``<output>/runs``; the path of the run is printed.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ def main() -> int:
         return 2
     out = (spark.conf.get("spark.reelstats.curated", None) or os.environ.get("REELSTATS_CURATED")
            or work_path(spark, "curated-p0.75", tables))
-    run_curation(spark, tables, out)
-    print(out)
+    print(run_curation(spark, tables, out))
     spark.stop()
     return 0
 

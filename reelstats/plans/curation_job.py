@@ -1,14 +1,14 @@
 """The batch curation job and the entry points that read its output.
 
-``run_curation`` reads the three raw inputs with declared schemas, writes the
-reduced monthly table (exact half-star sums and counts) to the shared work
-folder, quarantines rejected votes, and derives both curated tables from the
-written monthly table.  Writing the reduced table once cuts the lineage of the
-vote-sized stage: everything after it re-reads a compact table instead of
-recomputing from the votes if an executor is lost.
-
-Every write replaces earlier output, so a rerun after a stop gives the same
-tables.
+``run_curation`` reads the three raw inputs with declared schemas, reduces and
+quarantines the votes in one pass, writes the reduced monthly table (exact
+half-star sums and counts) and derives both curated tables from it.  Writing
+the reduced table once cuts the lineage of the vote-sized stage: everything
+after it re-reads a compact table instead of recomputing from the votes if an
+executor is lost.
+
+Each run writes a fresh folder and is published only when complete, so a
+rerun after a stop replaces the published tables as a whole.
 """
 
 from __future__ import annotations
@@ -22,14 +22,27 @@ from reelstats.operators import audits as AU
 from reelstats.operators import curation as C
 from reelstats.schemas import MONTHLY_STATE
 from reelstats.session import work_path
-from reelstats.sources.tables import read_curated, read_input, read_parquet, write_parquet
+from reelstats.sources.tables import (
+    new_run_folder,
+    publish_run,
+    read_curated,
+    read_input,
+    read_parquet,
+    write_parquet,
+)
 
 _done: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
 
 
 def run_curation(spark: SparkSession, tables_dir: str, out_dir: str, p: float = 0.75) -> str:
-    """Run the whole curation job from ``tables_dir`` into ``out_dir``.
+    """Run the whole curation job from ``tables_dir`` and publish it under ``out_dir``.
+
+    Each run writes into a fresh folder ``out_dir/runs/<run>`` and is published
+    by one append to ``out_dir/_runs`` once every table is written, so readers
+    (``latest_run``) see both curated tables of one complete run together and a
+    rerun after a stop replaces the published output as a whole; nothing is
+    overwritten or deleted.
 
     The vote table is read once: a single grouped aggregate both reduces valid
     votes per (vote-side id, month) and keeps rejected votes whole; it is
@@ -38,46 +51,47 @@ def run_curation(spark: SparkSession, tables_dir: str, out_dir: str, p: float =
     star sums and counts per title and month, unlinked votes under a null id),
     ``active`` (titles passing the activity threshold, computed once), then
     ``ratings`` and ``titles`` (the curated tables, both restricted to
-    ``active``) and ``audit`` (row counts per stage).  Returns ``out_dir``.
+    ``active``) and ``audit`` (row counts per stage).  Returns the run folder.
     """
+    run = new_run_folder(out_dir)
     raw_ratings = read_input(spark, tables_dir, "raw_ratings")
     links = read_input(spark, tables_dir, "links")
     raw_titles = read_input(spark, tables_dir, "raw_titles")
 
-    (C.sort_votes(raw_ratings).write.mode("overwrite").partitionBy("kind")
-     .option("compression", "zstd").parquet(f"{out_dir}/votes_sorted"))
-    sorted_votes = spark.read.parquet(f"{out_dir}/votes_sorted")
-    write_parquet(C.sorted_rejected(sorted_votes), f"{out_dir}/quarantine")
-    write_parquet(C.pool_by_title(C.sorted_valid(sorted_votes), links), f"{out_dir}/monthly_state")
+    (C.sort_votes(raw_ratings).write.partitionBy("kind")
+     .option("compression", "zstd").parquet(f"{run}/votes_sorted"))
+    sorted_votes = spark.read.parquet(f"{run}/votes_sorted")
+    write_parquet(C.sorted_rejected(sorted_votes), f"{run}/quarantine")
+    write_parquet(C.pool_by_title(C.sorted_valid(sorted_votes), links), f"{run}/monthly_state")
 
-    state = read_parquet(spark, f"{out_dir}/monthly_state", MONTHLY_STATE)
+    state = read_parquet(spark, f"{run}/monthly_state", MONTHLY_STATE)
     reduced = C.with_monthly_rating(state).select("imdbId", "date", "rating")
     clean = C.clean_titles(raw_titles)
     rec_ratings, rec_titles = C.reconcile(reduced, clean)
     counts = C.activity_counts(rec_ratings)
     write_parquet(C.most_active(counts, C.activity_threshold(counts, p)).select("imdbId", "count"),
-                  f"{out_dir}/active")
-    active = spark.read.parquet(f"{out_dir}/active").select("imdbId")
-    write_parquet(rec_ratings.join(active, "imdbId", "left_semi"), f"{out_dir}/ratings")
+                  f"{run}/active")
+    active = spark.read.parquet(f"{run}/active").select("imdbId")
+    write_parquet(rec_ratings.join(active, "imdbId", "left_semi"), f"{run}/ratings")
     write_parquet(clean.join(active.withColumnRenamed("imdbId", "id"), "id", "left_semi"),
-                  f"{out_dir}/titles")
+                  f"{run}/titles")
 
-    written_ratings, written_titles = read_curated(spark, out_dir)
+    written_ratings, written_titles = read_curated(spark, run)
     audited = C.Curated(ratings=written_ratings, titles=written_titles, reduced_ratings=reduced,
                         clean_titles=clean, reconciled_ratings=rec_ratings,
                         reconciled_titles=rec_titles)
-    write_parquet(C.curation_audit(audited).coalesce(1), f"{out_dir}/audit")
-    return out_dir
+    write_parquet(C.curation_audit(audited).coalesce(1), f"{run}/audit")
+    return publish_run(spark, out_dir, run)
 
 
 def curated_dir(spark: SparkSession, tables_dir: str, p: float = 0.75) -> str:
-    """Folder of the curated tables for ``tables_dir``, running the job once per application."""
-    out_dir = work_path(spark, f"curated-p{p}", tables_dir)
-    key = (spark.sparkContext.applicationId, out_dir)
+    """Folder of the curated run for ``tables_dir``, running the job once per application."""
+    root = work_path(spark, f"curated-p{p}", tables_dir)
+    key = (spark.sparkContext.applicationId, root)
     with _lock:
         if key not in _done:
-            _done[key] = run_curation(spark, tables_dir, out_dir, p)
-    return out_dir
+            _done[key] = run_curation(spark, tables_dir, root, p)
+        return _done[key]
 
 
 def curated_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -92,7 +106,7 @@ def derived_table(spark: SparkSession, tables_dir: str, name: str,
     Analyses that share a base (title means, age facts) read it back instead
     of recomputing it from the monthly ratings every time.
     """
-    out = f"{curated_dir(spark, tables_dir)}/{name}"
+    out = f"{curated_dir(spark, tables_dir)}/derived/{name}"
     key = (spark.sparkContext.applicationId, out)
     with _lock:
         if key not in _done:

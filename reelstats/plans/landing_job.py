@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from reelstats.operators import curation as C
 from reelstats.session import work_path
 from reelstats.sources import landed as L
-from reelstats.sources.tables import read_curated, read_input, write_parquet
+from reelstats.sources.tables import (
+    new_run_folder,
+    publish_run,
+    read_curated,
+    read_input,
+    write_parquet,
+)
 
 _done: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
@@ -43,7 +49,7 @@ def _write_parsed(lines: DataFrame, parse, out_dir: str, name: str) -> None:
 
 def run_landing(spark: SparkSession, landed: DataFrame, manifest: DataFrame, out_dir: str,
                 strict: bool = False) -> str:
-    """Verify and ingest landed files into ``out_dir``.
+    """Verify and ingest landed files into a new folder ``out_dir``.
 
     Writes ``checksums`` (one verdict per path), ``votes``, ``links`` and
     ``dump`` (typed rows with the source path), a ``*_quarantine`` table of
@@ -90,21 +96,26 @@ def curate_landed(votes: DataFrame, links: DataFrame, dump: DataFrame, checks: D
 
 
 def run_landed_curation(spark: SparkSession, tables_dir: str, p: float = 0.75) -> str:
-    """Verify, ingest and curate the landed files of ``tables_dir`` (once per application)."""
-    out_dir = work_path(spark, f"landing-p{p}", tables_dir)
-    key = (spark.sparkContext.applicationId, out_dir)
+    """Verify, ingest and curate the landed files of ``tables_dir`` (once per application).
+
+    The run writes a fresh folder under the job's work folder and is published
+    when complete; returns the run folder.
+    """
+    root = work_path(spark, f"landing-p{p}", tables_dir)
+    key = (spark.sparkContext.applicationId, root)
     with _lock:
         if key not in _done:
+            run = new_run_folder(root)
             run_landing(spark, read_input(spark, tables_dir, "landed_files"),
-                        read_input(spark, tables_dir, "file_manifest"), out_dir)
+                        read_input(spark, tables_dir, "file_manifest"), run)
             read = spark.read.parquet
-            curated = curate_landed(read(f"{out_dir}/votes"), read(f"{out_dir}/links"),
-                                    read(f"{out_dir}/dump"), read(f"{out_dir}/checksums"), p)
+            curated = curate_landed(read(f"{run}/votes"), read(f"{run}/links"),
+                                    read(f"{run}/dump"), read(f"{run}/checksums"), p)
             write_parquet(curated.ratings.select("imdbId", "date", "rating"),
-                          f"{out_dir}/curated/ratings")
-            write_parquet(curated.titles, f"{out_dir}/curated/titles")
-            _done[key] = out_dir
-    return out_dir
+                          f"{run}/curated/ratings")
+            write_parquet(curated.titles, f"{run}/curated/titles")
+            _done[key] = publish_run(spark, root, run)
+        return _done[key]
 
 
 # Entry points taking (spark, tables_dir) -------------------------------------

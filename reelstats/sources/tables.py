@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from reelstats.schemas import INPUT_SCHEMAS, RATINGS, TITLES
@@ -31,11 +36,13 @@ def read_curated(spark: SparkSession, curated_dir: str) -> tuple[DataFrame, Data
 
 
 def write_parquet(df: DataFrame, path: str, row_group_rows: int = 1_000_000,
-                  statistics: bool = True, mode: str = "overwrite") -> str:
-    """Write a zstd Parquet table, replacing any earlier output at ``path``.
+                  statistics: bool = True, mode: str = "errorifexists") -> str:
+    """Write a zstd Parquet table to a new folder ``path``.
 
-    ``row_group_rows`` caps the rows per row group; column statistics stay on by
-    default so that later scans can skip row groups.
+    Jobs write every output into a fresh folder and publish it (see
+    ``publish_run``), so by default an existing folder is an error rather than
+    something to delete.  ``row_group_rows`` caps the rows per row group;
+    column statistics stay on so that later scans can skip row groups.
     """
     (df.write.mode(mode)
        .option("compression", "zstd")
@@ -62,3 +69,40 @@ def stream_input(spark: SparkSession, folder: str, name: str,
     if "://" not in table_dir and os.path.isdir(table_dir):
         return reader.parquet(table_dir)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
+
+
+RUN_LOG = T.StructType([
+    T.StructField("folder", T.StringType()),
+    T.StructField("published", T.LongType()),
+])
+
+
+def fresh_name() -> str:
+    """A new folder name that sorts by creation time and never repeats."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def new_run_folder(root: str) -> str:
+    """A fresh folder for one run of a job writing under ``root``."""
+    return f"{root.rstrip('/')}/runs/{fresh_name()}"
+
+
+def publish_run(spark: SparkSession, root: str, folder: str) -> str:
+    """Publish a completed run: append it to ``root``'s run log.
+
+    Readers always take the latest published run, so all tables of one run
+    become visible together and a stopped run is never read.
+    """
+    entry = spark.createDataFrame([(folder, time.time_ns())], RUN_LOG)
+    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_runs")
+    return folder
+
+
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest published run under ``root``, or None."""
+    try:
+        runs = spark.read.schema(RUN_LOG).parquet(f"{root.rstrip('/')}/_runs")
+    except AnalysisException:
+        return None
+    row = runs.agg(F.max(F.struct("published", "folder")).alias("r")).first()["r"]
+    return row["folder"] if row else None

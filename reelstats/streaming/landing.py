@@ -4,65 +4,89 @@ The input is any stream of (path, modificationTime, length, content) rows, such
 as ``spark.readStream.format("binaryFile").load(landing_folder)``.  Each
 micro-batch verifies its files against the manifest, records the verdicts,
 quarantines failed files and bad lines and appends the accepted votes.  Every
-output of micro-batch ``n`` is written to its own ``batch=n`` folder with
-overwrite, so a batch replayed after a restart rewrites identical output; a
-path already ingested by an earlier batch is skipped.
+output is an append-only table committed under the micro-batch id, so a batch
+replayed after a restart is skipped instead of written twice, and a path
+verified by an earlier batch is not processed again.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.schemas import LANDED_FILES
 from reelstats.session import work_path
 from reelstats.sources import landed as L
-from reelstats.sources.tables import read_input, stream_input, write_parquet
-
-VOTE_COLUMNS = ("path", "userId", "movieId", "rating", "timestamp")
-
-
-def _earlier_paths(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        seen = spark.read.parquet(f"{out_dir}/verdicts")
-    except AnalysisException:
-        return None
-    return seen.where(F.col("batch") < batch_id).select("path")
+from reelstats.sources.tables import read_input, stream_input
+from reelstats.streaming.snapshots import AppendLogTable
+
+VERDICTS = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("md5", T.StringType()),
+    T.StructField("expected", T.StringType()), T.StructField("ok", T.BooleanType()),
+    T.StructField("batch", T.LongType()),
+])
+FAILED = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("md5", T.StringType()),
+    T.StructField("expected", T.StringType()), T.StructField("content", T.BinaryType()),
+])
+VOTES = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("userId", T.LongType()),
+    T.StructField("movieId", T.LongType()), T.StructField("rating", T.DoubleType()),
+    T.StructField("timestamp", T.LongType()),
+])
+BAD_LINES = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+])
+REJECTED = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("member", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def landing_tables(spark: SparkSession, out_dir: str) -> dict[str, AppendLogTable]:
+    """The append-only tables a landing stream writes under ``out_dir``."""
+    schemas = {"verdicts": VERDICTS, "failed": FAILED, "votes": VOTES,
+               "quarantine": BAD_LINES, "rejected": REJECTED}
+    return {name: AppendLogTable(spark, f"{out_dir}/{name}", schema)
+            for name, schema in schemas.items()}
 
 
 def run_landing_stream(spark: SparkSession, files: DataFrame, manifest: DataFrame,
                        out_dir: str) -> str:
     """Check and ingest a stream of landed files into ``out_dir``.
 
-    Writes ``verdicts`` (checksum verdict per file), ``failed`` (files that
-    failed their check, with their content), ``votes`` (accepted vote rows),
-    ``quarantine`` (bad lines) and ``rejected`` (archives without a usable
-    vote member), each partitioned by micro-batch.
+    Appends, per micro-batch, to ``verdicts`` (checksum verdict per file),
+    ``failed`` (files that failed their check, with their content), ``votes``
+    (accepted vote rows), ``quarantine`` (bad lines) and ``rejected`` (archives
+    without a usable vote member).  Each table commits under the micro-batch
+    id, so a batch replayed after a restart is skipped, and a path verified by
+    an earlier batch is not processed again.
     """
     expected = manifest.select("path", "md5")
+    tables = landing_tables(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier_paths(spark, out_dir, batch_id)
-        if earlier is not None:
-            batch = batch.join(earlier, "path", "left_anti")
-        batch = batch.select("path", "content")
+        bid = str(batch_id)
+        if tables["votes"].has_batch(bid):
+            return
+        earlier = tables["verdicts"].read().where(F.col("batch") < batch_id).select("path")
+        batch = batch.join(earlier, "path", "left_anti").select("path", "content")
         verdicts = (L.verify_checksums(batch, expected.join(batch.select("path"), "path",
                                                             "left_semi"))
-                    .where(F.col("md5").isNotNull()))
-        part = f"batch={batch_id}"
-        write_parquet(verdicts.coalesce(1), f"{out_dir}/verdicts/{part}")
-        checked = spark.read.parquet(f"{out_dir}/verdicts/{part}")
-        failed = batch.join(checked.where(~F.col("ok")), "path")
-        write_parquet(failed.select("path", "md5", "expected", "content"),
-                      f"{out_dir}/failed/{part}")
+                    .where(F.col("md5").isNotNull())
+                    .withColumn("batch", F.lit(batch_id).cast("long")))
+        tables["verdicts"].commit(verdicts.coalesce(1), bid)
+        checked = tables["verdicts"].read().where(F.col("batch") == batch_id)
+        tables["failed"].commit(batch.join(checked.where(~F.col("ok")), "path"), bid)
         passed = batch.join(checked.where(F.col("ok")).select("path"), "path", "left_semi")
         lines = L.landed_lines(passed, [L.VOTES]).persist()
         try:
             votes, quarantine = L.parse_vote_lines(lines)
-            write_parquet(votes, f"{out_dir}/votes/{part}")
-            write_parquet(quarantine, f"{out_dir}/quarantine/{part}")
-            write_parquet(L.rejected_files(lines), f"{out_dir}/rejected/{part}")
+            tables["quarantine"].commit(quarantine, bid)
+            tables["rejected"].commit(L.rejected_files(lines), bid)
+            tables["votes"].commit(votes, bid)
         finally:
             lines.unpersist()
 
@@ -86,11 +110,7 @@ def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_landed_votes(spark: SparkSession, out_dir: str) -> DataFrame:
     """All votes appended so far by the landing stream."""
-    try:
-        return spark.read.parquet(f"{out_dir}/votes").select(*VOTE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [], "path string, userId bigint, movieId bigint, rating double, timestamp bigint")
+    return landing_tables(spark, out_dir)["votes"].read()
 
 
 def stream_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ from reelstats.operators import network as N
 from reelstats.operators import titles as TT
 from reelstats.schemas import MONTHLY_STATE
 from reelstats.session import work_path
-from reelstats.sources.tables import read_input, stream_input, write_parquet
-from reelstats.streaming.snapshots import DeltaLogTable, SnapshotTable
+from reelstats.sources.tables import read_input, stream_input
+from reelstats.streaming.snapshots import AppendLogTable, DeltaLogTable, SnapshotTable
 
 # Votes before this instant form the base table of the merge example;
 # later votes (and votes without a time) form the update.
@@ -51,6 +51,14 @@ TITLE_ACTIVITY = T.StructType([
     T.StructField("lastVote", T.TimestampType()),
 ])
 
+REJECTED_VOTES = T.StructType([
+    T.StructField("userId", T.LongType()),
+    T.StructField("movieId", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
 NODES = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("count", T.LongType()),
@@ -124,15 +132,21 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def quarantine_table(spark: SparkSession, out_dir: str) -> AppendLogTable:
+    """Rejected votes of a vote stream, appended batch by batch."""
+    return AppendLogTable(spark, f"{out_dir}/quarantine", REJECTED_VOTES)
+
+
 def run_monthly_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
                        out_dir: str, after_commit=None) -> DeltaLogTable:
     """Keep ``out_dir/table`` (monthly sums) current from a stream of raw votes.
 
-    Invalid votes of each micro-batch go to ``out_dir/quarantine/batch=<id>``.
+    Invalid votes of each micro-batch go to ``quarantine_table(out_dir)``.
     ``after_commit(batch_id, table)`` runs after each applied micro-batch.
     Progress lives in ``out_dir/checkpoint``; a restart resumes from it.
     """
     table = monthly_table(spark, f"{out_dir}/table")
+    quarantine = quarantine_table(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(str(batch_id)):
@@ -140,8 +154,7 @@ def run_monthly_stream(spark: SparkSession, votes: DataFrame, links: DataFrame,
         # One pass over the micro-batch: reduced valid votes plus rejected rows.
         sorted_votes = C.sort_votes(batch).persist()
         try:
-            write_parquet(C.sorted_rejected(sorted_votes),
-                          f"{out_dir}/quarantine/batch={batch_id}")
+            quarantine.commit(C.sorted_rejected(sorted_votes), str(batch_id))
             delta = C.pool_by_title(C.sorted_valid(sorted_votes), links, how="inner")
             table.commit(delta, str(batch_id))
         finally:

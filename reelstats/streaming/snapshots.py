@@ -1,20 +1,21 @@
-"""Parquet tables updated in place through a commit log.
+"""Parquet tables updated in place through a commit log, without deleting files.
 
 Incremental jobs (vote batches merged into the monthly table, streaming
 micro-batches) need an upsert that survives a restart without losing or
-double-applying a batch.  Both table kinds here write data first and then
-append one row per commit to a ``_log`` table; the log append is the commit,
-so data left half-written by a stop is never read, and a batch id already in
-the log is skipped, which makes re-applying a batch a no-op.
+double-applying a batch.  Every table kind here writes each version into a
+newly named folder and then appends one row (version, batch, kind, folder) to
+its ``_log`` table; the log append is the commit.  Data left half-written by a
+stop is never read, a batch id already in the log is skipped (so re-applying a
+batch is a no-op), and no existing file is ever overwritten or removed.
 
-``SnapshotTable`` keeps numbered full snapshots: right for small tables that
+``SnapshotTable`` reads the latest full snapshot: right for small tables that
 are replaced whole (published genre nodes).
 
 ``DeltaLogTable`` keeps a base plus per-batch deltas and folds them on read
 (merge-on-read): a commit writes only the batch's own rows, and every
 ``compact_every`` commits the folded table becomes a new base.  Deltas are
-folded by key either additively (sums, maxima) or by keeping each key's most
-recent row.  The cost of a commit is proportional to the batch, not the table.
+folded by key additively (sums, maxima), by keeping each key's most recent
+row, or not at all (``AppendLogTable``: every committed row counts once).
 """
 
 from __future__ import annotations
@@ -26,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.sources.tables import write_parquet
+from reelstats.sources.tables import fresh_name, write_parquet
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("batch", T.StringType()),
     T.StructField("kind", T.StringType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
@@ -48,19 +50,27 @@ class _Logged:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _state(self, batch: str | None = None) -> dict:
-        aggs = [F.max("version").alias("v"),
-                F.max(F.when(F.col("kind") == "base", F.col("version"))).alias("base")]
+        base = F.max(F.when(F.col("kind") == "base", F.struct("version", "folder")))
+        aggs = [F.max("version").alias("v"), base.alias("base")]
         if batch is not None:
             aggs.append(F.max(F.when(F.col("batch") == str(batch), True)).alias("seen"))
         return self._log().agg(*aggs).first().asDict()
 
-    def _append_log(self, version: int, batch: str, kind: str) -> None:
-        entry = self.spark.createDataFrame([(version, str(batch), kind)], LOG_SCHEMA)
+    def _write(self, df: DataFrame, area: str) -> str:
+        folder = f"{self.path}/{area}/{fresh_name()}"
+        write_parquet(df.select(*self.schema.fieldNames()), folder)
+        return folder
+
+    def _append_log(self, version: int, batch: str, kind: str, folder: str) -> None:
+        entry = self.spark.createDataFrame([(version, str(batch), kind, folder)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
+    def _read_folder(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
     def version(self) -> int | None:
         """Highest committed version, or None before the first commit."""
         return self._state()["v"]
@@ -74,11 +84,9 @@ class SnapshotTable(_Logged):
     """Numbered full snapshots of one table under ``path`` with a commit log."""
 
     def read(self) -> DataFrame:
-        """The committed table (empty with the declared schema before any commit)."""
-        v = self.version()
-        if v is None:
-            return self._empty()
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={v}")
+        """The latest snapshot (empty with the declared schema before any commit)."""
+        base = self._state()["base"]
+        return self._empty() if base is None else self._read_folder(base["folder"])
 
     def commit(self, df: DataFrame, batch: str) -> int | None:
         """Write ``df`` as the next snapshot and log it under ``batch``.
@@ -89,8 +97,7 @@ class SnapshotTable(_Logged):
         if state.get("seen"):
             return state["v"]
         version = (state["v"] or 0) + 1
-        write_parquet(df.select(*self.schema.fieldNames()), f"{self.path}/data/v={version}")
-        self._append_log(version, batch, "base")
+        self._append_log(version, batch, "base", self._write(df, "data"))
         return version
 
 
@@ -117,35 +124,32 @@ class DeltaLogTable(_Logged):
         return (parts.withColumn("_r", F.row_number().over(latest))
                 .where(F.col("_r") == 1).drop("_r"))
 
-    def read(self) -> DataFrame:
-        """The table as of the last commit: the base folded with later deltas."""
+    def _parts(self) -> DataFrame | None:
+        """The base and the deltas committed after it, each tagged with its version."""
         state = self._state()
         if state["v"] is None:
+            return None
+        base = state["base"]
+        base_v = base["version"] if base else 0
+        folders = [(base["version"], base["folder"])] if base else []
+        later = (self._log().where((F.col("kind") == "delta") & (F.col("version") > base_v))
+                 .select("version", "folder").collect())
+        folders += [(r["version"], r["folder"]) for r in later]
+        if not folders:
+            return None
+        frames = [self._read_folder(f).withColumn("_version", F.lit(v).cast("long"))
+                  for v, f in folders]
+        union = frames[0]
+        for frame in frames[1:]:
+            union = union.unionByName(frame)
+        return union
+
+    def read(self) -> DataFrame:
+        """The table as of the last commit: the base folded with later deltas."""
+        parts = self._parts()
+        if parts is None:
             return self._empty()
-        base_v = state["base"] or 0
-        names = self.schema.fieldNames()
-        parts = []
-        if state["base"] is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/base/v={base_v}")
-                         .withColumn("_version", F.lit(base_v).cast("long")))
-        deltas = self._log().where((F.col("kind") == "delta") & (F.col("version") > base_v))
-        versions = [r["version"] for r in deltas.select("version").collect()]
-        if versions:
-            parts.append(self._read_deltas(versions))
-        if not parts:
-            return self._empty()
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return self._folded(union).select(*names)
-
-    def _read_deltas(self, versions: list[int]) -> DataFrame:
-        frames = [self.spark.read.schema(self.schema).parquet(f"{self.path}/deltas/v={v}")
-                  .withColumn("_version", F.lit(v).cast("long")) for v in versions]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self._folded(parts).select(*self.schema.fieldNames())
 
     def commit(self, delta: DataFrame, batch: str) -> int | None:
         """Append one batch's rows under ``batch``; compact when deltas pile up.
@@ -156,23 +160,32 @@ class DeltaLogTable(_Logged):
         if state.get("seen"):
             return state["v"]
         version = (state["v"] or 0) + 1
-        write_parquet(delta.select(*self.schema.fieldNames()), f"{self.path}/deltas/v={version}")
-        self._append_log(version, batch, "delta")
+        self._append_log(version, batch, "delta", self._write(delta, "deltas"))
         if self._deltas_since_base() >= self.compact_every:
             self.compact()
         return version
 
     def _deltas_since_base(self) -> int:
-        state = self._state()
-        base_v = state["base"] or 0
+        base = self._state()["base"]
+        base_v = base["version"] if base else 0
         return self._log().where((F.col("kind") == "delta") & (F.col("version") > base_v)).count()
 
     def compact(self) -> int | None:
-        """Fold the base and all deltas into a new base version."""
+        """Fold the base and all later deltas into a new base version."""
         state = self._state()
         if state["v"] is None:
             return None
         version = state["v"] + 1
-        write_parquet(self.read(), f"{self.path}/base/v={version}")
-        self._append_log(version, f"compact-{version}", "base")
+        self._append_log(version, f"compact-{version}", "base", self._write(self.read(), "base"))
         return version
+
+
+class AppendLogTable(DeltaLogTable):
+    """Rows appended batch by batch; every committed row counts once, repeats kept."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 compact_every: int = 16):
+        super().__init__(spark, path, schema, keys=[], fold=None, compact_every=compact_every)
+
+    def _folded(self, parts: DataFrame) -> DataFrame:
+        return parts

@@ -111,8 +111,10 @@ def test_job_runs_without_arguments(golden, tmp_path):
                           capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     import pyarrow.parquet as pq
-    assert pq.read_table(str(tmp_path / "out" / "ratings")).num_rows == 9
-    assert pq.read_table(str(tmp_path / "out" / "titles")).num_rows == 3
+    run = done.stdout.strip().splitlines()[-1]
+    assert run.startswith(str(tmp_path / "out" / "runs"))
+    assert pq.read_table(f"{run}/ratings").num_rows == 9
+    assert pq.read_table(f"{run}/titles").num_rows == 3
 
 
 def test_python_workers_import_the_package_from_any_folder(golden, tmp_path):

@@ -49,6 +49,8 @@ def test_parquet_round_trip(spark, scratch):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
     df = spark.createDataFrame([(1, "a"), (2, None)], schema)
     write_parquet(df, f"{scratch}/t", row_group_rows=1)
-    write_parquet(df, f"{scratch}/t", row_group_rows=1)
     assert sorted(tuple(r) for r in read_parquet(spark, f"{scratch}/t", schema).collect()) == [
         (1, "a"), (2, None)]
+    # An existing folder is never replaced unless the caller asks for it.
+    with pytest.raises(Exception, match="(?i)already exists"):
+        write_parquet(df, f"{scratch}/t")
