@@ -81,8 +81,8 @@ def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the shared folder.
 
     The same job over the same inputs (within one run name) always lands in
-    the same folder, so a rerun after a stop replaces its earlier output or
-    resumes its stream instead of adding to it.
+    the same folder, so a rerun after a stop publishes a new complete run
+    there, or resumes its stream, instead of starting over elsewhere.
     """
     key = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p
                                    for p in inputs).encode()).hexdigest()[:16]
