@@ -125,20 +125,22 @@ class DeltaLogTable(_Logged):
                 .where(F.col("_r") == 1).drop("_r"))
 
     def _parts(self) -> DataFrame | None:
-        """The base and the deltas committed after it, each tagged with its version."""
-        state = self._state()
-        if state["v"] is None:
-            return None
-        base = state["base"]
-        base_v = base["version"] if base else 0
-        folders = [(base["version"], base["folder"])] if base else []
-        later = (self._log().where((F.col("kind") == "delta") & (F.col("version") > base_v))
-                 .select("version", "folder").collect())
-        folders += [(r["version"], r["folder"]) for r in later]
-        if not folders:
+        """The base and the deltas committed after it, each tagged with its version.
+
+        One query: the latest base version enters as a scalar subquery, and
+        only the log rows from it on are collected (at most one base and the
+        deltas since the last compaction).
+        """
+        log = self._log()
+        base_v = log.where(F.col("kind") == "base").agg(F.max("version")).scalar()
+        entries = (log.where(F.col("version") >= F.coalesce(base_v, F.lit(0)))
+                   .where(F.col("kind").isin("base", "delta"))
+                   .select("version", "kind", "folder").collect())
+        if not entries:
             return None
-        frames = [self._read_folder(f).withColumn("_version", F.lit(v).cast("long"))
-                  for v, f in folders]
+        frames = [self._read_folder(r["folder"]).withColumn("_version", F.lit(r["version"])
+                                                             .cast("long"))
+                  for r in sorted(entries, key=lambda r: r["version"])]
         union = frames[0]
         for frame in frames[1:]:
             union = union.unionByName(frame)
@@ -161,15 +163,12 @@ class DeltaLogTable(_Logged):
             return state["v"]
         version = (state["v"] or 0) + 1
         self._append_log(version, batch, "delta", self._write(delta, "deltas"))
-        if self._deltas_since_base() >= self.compact_every:
+        # Every log entry after the latest base is a delta.
+        base_v = state["base"]["version"] if state["base"] else 0
+        if version - base_v >= self.compact_every:
             self.compact()
         return version
 
-    def _deltas_since_base(self) -> int:
-        base = self._state()["base"]
-        base_v = base["version"] if base else 0
-        return self._log().where((F.col("kind") == "delta") & (F.col("version") > base_v)).count()
-
     def compact(self) -> int | None:
         """Fold the base and all later deltas into a new base version."""
         state = self._state()
