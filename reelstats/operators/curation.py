@@ -56,23 +56,28 @@ def vote_month_sums(raw_ratings: DataFrame, keys: Sequence[str] = ("movieId",))
 def sort_votes(raw_ratings: DataFrame) -> DataFrame:
     """One pass over the votes that both reduces and quarantines.
 
-    Valid votes are summed per (vote-side id, month); rejected votes keep all
-    their columns and reason, with identical rejected rows collapsed into one
-    row whose ``copies`` counts them.  Both come from a single grouped
-    aggregate, so the vote table is scanned and shuffled once.  Columns: kind
-    ('valid' or 'rejected'), movieId, date, halves, copies, userId, rating,
-    timestamp, reason.
+    Valid votes are summed per (vote-side id, month); each rejected vote stays
+    its own row with all its columns and reason.  Both come from a single
+    grouped aggregate, so the vote table is scanned and shuffled once.  A
+    rejected vote is keyed by a row id, so even a huge group of identical
+    rejected rows is spread over tasks instead of collapsing into one row that
+    a single task would have to expand again.  Columns: kind ('valid' or
+    'rejected'), movieId, date, halves, copies (votes in the row), userId,
+    rating, timestamp, reason.
     """
     reason = vote_rejection_reason("rating", "timestamp")
+    rejected = reason.isNotNull()
     keyed = raw_ratings.select(
         "movieId", reason.alias("reason"),
-        F.when(reason.isNull(), epoch_to_month("timestamp")).alias("date"),
-        F.when(reason.isNull(), rating_halves("rating")).alias("h"),
-        F.when(reason.isNotNull(), F.col("userId")).alias("userId"),
-        F.when(reason.isNotNull(), F.col("rating")).alias("rating"),
-        F.when(reason.isNotNull(), F.col("timestamp")).alias("timestamp"))
-    return (keyed.groupBy("reason", "movieId", "date", "userId", "rating", "timestamp")
+        F.when(rejected, F.monotonically_increasing_id()).alias("_row"),
+        F.when(~rejected, epoch_to_month("timestamp")).alias("date"),
+        F.when(~rejected, rating_halves("rating")).alias("h"),
+        F.when(rejected, F.col("userId")).alias("userId"),
+        F.when(rejected, F.col("rating")).alias("rating"),
+        F.when(rejected, F.col("timestamp")).alias("timestamp"))
+    return (keyed.groupBy("reason", "_row", "movieId", "date", "userId", "rating", "timestamp")
             .agg(F.sum("h").alias("halves"), F.count(F.lit(1)).alias("copies"))
+            .drop("_row")
             .withColumn("kind", F.when(F.col("reason").isNull(), F.lit("valid"))
                         .otherwise(F.lit("rejected"))))
 
@@ -86,9 +91,7 @@ def sorted_valid(sorted_votes: DataFrame) -> DataFrame:
 def sorted_rejected(sorted_votes: DataFrame) -> DataFrame:
     """Rejected part of ``sort_votes``, one row per rejected raw vote."""
     return (sorted_votes.where(F.col("kind") == "rejected")
-            .select("userId", "movieId", "rating", "timestamp", "reason",
-                    F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_n"))
-            .drop("_n"))
+            .select("userId", "movieId", "rating", "timestamp", "reason"))
 
 
 def pool_by_title(per_movie: DataFrame, links: DataFrame, how: str = "left") -> DataFrame:

@@ -57,3 +57,15 @@ def test_adding_a_genre_never_grows_a_selection(curated):
     one = {r.id for r in S.filter_all_genres(rated, ["Drama"]).collect()}
     two = {r.id for r in S.filter_all_genres(rated, ["Drama", "Comedy"]).collect()}
     assert two <= one
+
+
+def test_identical_rejected_rows_stay_separate(spark):
+    # Made-up votes: one off-scale vote repeated many times, plus valid votes.
+    rows = [(1, 5, 7.0, 100)] * 500 + [(2, 5, 3.0, 100)] * 20
+    raw = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    sorted_votes = C.sort_votes(raw.repartition(4))
+    rejected = sorted_votes.where("kind = 'rejected'")
+    assert rejected.count() == 500 and rejected.where("copies <> 1").count() == 0
+    assert C.sorted_rejected(sorted_votes).count() == 500
+    valid = C.sorted_valid(sorted_votes).collect()
+    assert [(r.movieId, r.votes, r.halves) for r in valid] == [(5, 20, 120)]
