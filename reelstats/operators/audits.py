@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import epoch_to_timestamp, parse_title_id
@@ -32,8 +32,10 @@ def links_without_titles(links: DataFrame, raw_titles: DataFrame) -> DataFrame:
     """
     ids = (raw_titles.select(parse_title_id("tconst").alias("imdbId")).distinct()
            .withColumn("_present", F.lit(True)))
-    shared = F.count(F.lit(1)).over(Window.partitionBy("imdbId"))
-    flagged = (links.select("movieId", "imdbId", shared.alias("shared"))
+    # Counted with partial aggregation and joined back (not a window), so a
+    # catalogue id shared by very many links never lands in a single task.
+    shared = links.groupBy("imdbId").agg(F.count(F.lit(1)).alias("shared"))
+    flagged = (links.select("movieId", "imdbId").join(shared, "imdbId")
                .join(ids, "imdbId", "left")
                .select("movieId", "imdbId", F.col("_present").isNull().alias("missing"),
                        F.col("shared").cast("long").alias("shared")))
