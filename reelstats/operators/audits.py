@@ -32,8 +32,9 @@ def links_without_titles(links: DataFrame, raw_titles: DataFrame) -> DataFrame:
     """
     ids = (raw_titles.select(parse_title_id("tconst").alias("imdbId")).distinct()
            .withColumn("_present", F.lit(True)))
-    # Counted with partial aggregation and joined back (not a window), so a
-    # catalogue id shared by very many links never lands in a single task.
+    # Counted with partial aggregation and joined back rather than with a
+    # window: the join can be broadcast or split by adaptive skew handling when
+    # one catalogue id is shared by very many links; a window partition cannot.
     shared = links.groupBy("imdbId").agg(F.count(F.lit(1)).alias("shared"))
     flagged = (links.select("movieId", "imdbId").join(shared, "imdbId")
                .join(ids, "imdbId", "left")
