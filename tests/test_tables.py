@@ -46,3 +46,21 @@ def test_snapshots_replace_whole(spark, scratch):
     table.commit(spark.createDataFrame([(3, "c")], ROWS), "1")
     table.commit(spark.createDataFrame([(9, "z")], ROWS), "1")
     assert rows(table.read()) == [(3, "c")] and table.version() == 2
+
+
+def test_latest_published_run_wins(spark, scratch):
+    from reelstats.sources.tables import latest_run, new_run_folder, publish_run, write_parquet
+
+    root = f"{scratch}/job"
+    assert latest_run(spark, root) is None
+    first = new_run_folder(root)
+    write_parquet(spark.createDataFrame([(1, "a")], ROWS), f"{first}/t")
+    publish_run(spark, root, first)
+    unpublished = new_run_folder(root)
+    write_parquet(spark.createDataFrame([(2, "b")], ROWS), f"{unpublished}/t")
+    assert latest_run(spark, root) == first
+    second = new_run_folder(root)
+    write_parquet(spark.createDataFrame([(3, "c")], ROWS), f"{second}/t")
+    publish_run(spark, root, second)
+    assert latest_run(spark, root) == second
+    assert rows(spark.read.parquet(f"{latest_run(spark, root)}/t")) == [(3, "c")]
