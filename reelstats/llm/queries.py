@@ -10,7 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import curriculum, exact_copies, packing, personal_data
+from reelstats.llm import (
+    curriculum,
+    exact_copies,
+    packing,
+    personal_data,
+    quality,
+    url_trust,
+    vector_search,
+)
 from reelstats.llm.shared import read_table
 
 
@@ -51,3 +59,29 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of equal texts and which one of them stays."""
     return exact_copies.mark_exact_copies(read_table(spark, folder, "documents"))
+
+
+def rated_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, grade) from the labels: 0 toxic, 1 poor, 2 good."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    return read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document, the probability that it is good, and whether it is selected."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_on_ratings(docs, rated_grades(spark, folder))
+    return quality.grade_documents(docs, model).select("doc.doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth id, among all others."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = (read_table(spark, folder, "embeddings").filter(vector_search.usable(F.col("embedding")))
+               .select("vec_id", whole.alias("vector")))
+    return vector_search.search_top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's address may be used, and the rule that says so."""
+    return url_trust.judge_urls(read_table(spark, folder, "pages"))
