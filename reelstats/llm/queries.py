@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import (
     curriculum,
     exact_copies,
+    near_copies,
     packing,
     personal_data,
     quality,
@@ -85,3 +86,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's address may be used, and the rule that says so."""
     return url_trust.judge_urls(read_table(spark, folder, "pages"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of texts that share 85 % of their three-word runs."""
+    return near_copies.near_copy_components(read_table(spark, folder, "documents"), words=3, percent=85)
