@@ -17,6 +17,7 @@ from reelstats.llm import (
     packing,
     personal_data,
     quality,
+    repeated_passages,
     url_trust,
     vector_search,
 )
@@ -91,3 +92,11 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group of texts that share 85 % of their three-word runs."""
     return near_copies.near_copy_components(read_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
