@@ -36,7 +36,8 @@ from reelstats.session import ship_package
 LENGTH = 200
 GRAM = 32
 COMMON_RUNS = 2048       # buckets with more different runs are refined by grouping
-SLIM_ROWS = 1_000_000    # rows of a few bytes that may be broadcast
+SPAN_ROWS = 200_000      # texts with their spans that may be broadcast
+SLIM_ROWS = 1_000_000    # rows of one number that may be broadcast
 
 RUN = "doc long, start int, windows int, bucket long, content long, inner boolean"
 
@@ -100,12 +101,13 @@ def window_codes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The identifiers of all positions of the ``wanted`` runs (doc, runs)."""
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
-            for doc, text, runs in zip(frame["doc"], frame["text"], frame["runs"]):
-                codes = bucket_codes(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), length).view(np.int64)
-                rows += [(doc, r["start"], r["bucket"], r["copied"],
-                          codes[r["start"]:r["start"] + r["windows"]]) for r in runs]
-            yield pd.DataFrame(rows, columns=["doc", "start", "bucket", "copied", "codes"])
+            for part in range(0, len(frame), 500):
+                rows = []
+                for doc, text, runs in zip(*(frame[c].iloc[part:part + 500] for c in ("doc", "text", "runs"))):
+                    codes = bucket_codes(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), length).view(np.int64)
+                    rows += [(doc, r["start"], r["bucket"], r["copied"],
+                              codes[r["start"]:r["start"] + r["windows"]].copy()) for r in runs]
+                yield pd.DataFrame(rows, columns=["doc", "start", "bucket", "copied", "codes"])
 
     return texts.join(wanted, "doc").mapInPandas(
         read, "doc long, start int, bucket long, copied boolean, codes array<long>")
@@ -120,7 +122,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     contents = written(compared.groupBy("bucket", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "start", "windows", "inner")).alias("first")), "contents")
     copied = contents.filter("copies > 1").select("bucket", "content")
-    whole = (compared.join(if_small(copied, SLIM_ROWS), ["bucket", "content"], "left_semi")
+    whole = (compared.join(copied, ["bucket", "content"], "left_semi")
              .select("doc", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("end")))
 
     different = contents.groupBy("bucket").agg(F.count("*").alias("different"))
@@ -132,7 +134,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     def refined(which: Column) -> DataFrame:
         wanted = (unclear.filter(which).groupBy("doc")
                   .agg(F.collect_list(F.struct("start", "windows", "bucket", "copied")).alias("runs")))
-        return window_codes(texts, if_small(written(wanted, "wanted-runs"), SLIM_ROWS), length)
+        return window_codes(texts, if_small(written(wanted, "wanted-runs")), length)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         sizes = frame["codes"].map(len).to_numpy()
@@ -159,6 +161,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     return whole.unionByName(rare).unionByName(single)
 
 
+def joined_spans(spans: Column) -> Column:
+    """Sorted spans (start, end) with those that overlap or touch made one."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last.start.alias("start"), F.greatest(last.end, span.end).alias("end"))
+        return F.when(last.end >= span.start, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+                      ).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(spans, F.array().cast("array<struct<start: int, end: int>>"), add)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
                              text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, removed (spans of byte offsets) and kept (bytes)."""
@@ -166,25 +179,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, doc_id: str
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     keyed = plain.withColumn("doc", F.xxhash64("doc_id", "text"))
     spans = written(repeated_spans(keyed.select("doc", "text"), length)
-                    .groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
-
-    @F.pandas_udf("struct<removed: array<struct<start: int, end: int>>, kept: binary>")
-    def remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        removed, kept = [], []
-        for content, found in zip(texts, spans):
-            raw, joined, rest, done = content.encode("utf-8", "replace"), [], [], 0
-            for span in found if found is not None else ():
-                if joined and span["start"] <= joined[-1]["end"]:
-                    joined[-1]["end"] = max(joined[-1]["end"], span["end"])
-                else:
-                    joined.append({"start": span["start"], "end": span["end"]})
-            for span in joined:
+                    .groupBy("doc").agg(joined_spans(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("removed")),
+                    "removed-spans")
+
+    @F.pandas_udf("binary")
+    def keep(texts: pd.Series, removed: pd.Series) -> pd.Series:
+        kept = []
+        for text, spans in zip(texts, removed):
+            raw, rest, done = text.encode("utf-8", "replace"), [], 0
+            for span in spans:
                 rest.append(raw[done:span["start"]])
                 done = span["end"]
-            removed.append(joined)
             kept.append(b"".join([*rest, raw[done:]]))
-        return pd.DataFrame({"removed": removed, "kept": kept})
+        return pd.Series(kept, dtype=object)
 
-    return (keyed.join(if_small(spans, SLIM_ROWS), "doc", "left")
-            .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "spans").alias("r"))
-            .select("doc_id", "n_bytes", "r.*"))
+    none = F.array().cast("array<struct<start: int, end: int>>")
+    return (keyed.join(if_small(spans, SPAN_ROWS), "doc", "left").withColumn("removed", F.coalesce("removed", none))
+            .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "removed",
+                    F.when(F.size("removed") > 0, keep("text", "removed"))
+                    .otherwise(F.col("text").cast("binary")).alias("kept")))
