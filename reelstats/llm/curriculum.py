@@ -32,6 +32,9 @@ MOST_REPEATS = 3
 # fade, the lightest grow towards the end.
 SCHEDULES = ((1.25, 1.0, 0.75), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
 
+# Uses of documents, a few numbers each, that may be broadcast.
+USE_ROWS = 400_000
+
 # Documents whose running sum one task takes at a time.
 RUN_ROWS = 4096
 
@@ -147,6 +150,6 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     uses = plan.select("doc_id", "whole", "part", F.posexplode("positions").alias("use", "position"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("key"))
     cut = F.when(F.col("use") >= F.col("whole"), first_words(F.col(f"doc.`{text}`"), F.col("part")))
-    return (rows.join(uses, F.col("key").eqNullSafe(F.col("doc_id")))
+    return (rows.join(if_small(written(uses, "uses"), USE_ROWS), F.col("key").eqNullSafe(F.col("doc_id")))
             .withColumn("doc", F.col("doc").withField(f"`{text}`", F.coalesce(cut, F.col(f"doc.`{text}`"))))
             .repartitionByRange("position", "key").sortWithinPartitions("position", "key").select("doc.*"))
