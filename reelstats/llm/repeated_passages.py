@@ -134,7 +134,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     def refined(which: Column) -> DataFrame:
         wanted = (unclear.filter(which).groupBy("doc")
                   .agg(F.collect_list(F.struct("start", "windows", "bucket", "copied")).alias("runs")))
-        return window_codes(texts, if_small(written(wanted, "wanted-runs")), length)
+        return window_codes(texts, written(wanted, "wanted-runs"), length)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         sizes = frame["codes"].map(len).to_numpy()
