@@ -69,7 +69,8 @@ def poly_trend(df: DataFrame, x: str, y: str, order: int = MAX_ORDER,
     The degree is min(order, distinct x - 1), so groups with few distinct x
     interpolate their per-x means.  Columns: by..., x, fitted.
     """
-    order = min(order, MAX_ORDER)
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
     by = list(by)
     pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *by, F.col(x).alias("_x"), F.col(y).cast("double").alias("_y"))
@@ -79,8 +80,8 @@ def poly_trend(df: DataFrame, x: str, y: str, order: int = MAX_ORDER,
     if by:
         scaled = pts.join(bounds, by)
     else:
-        scaled = pts.select("*", *[bounds.select(c).scalar().alias(c)
-                                   for c in ("_lo", "_hi", "d")])
+        whole = bounds.select(F.struct("_lo", "_hi", "d")).scalar().alias("whole")
+        scaled = pts.select("*", whole).select("_x", "_y", "whole.*")
     p = _legendre(_scaled(F.col("_x").cast("double"), F.col("_lo"), F.col("_hi")))
     sums = []
     for i in range(MAX_ORDER + 1):
@@ -98,8 +99,8 @@ def poly_trend(df: DataFrame, x: str, y: str, order: int = MAX_ORDER,
     if by:
         at = xs.join(coefs, by)
     else:
-        at = xs.select("*", *[coefs.select(c).scalar().alias(c)
-                              for c in ["_lo", "_hi"] + [f"c{i}" for i in range(MAX_ORDER + 1)]])
+        fit = coefs.select(F.struct("_lo", "_hi", *[f"c{i}" for i in range(MAX_ORDER + 1)])).scalar()
+        at = xs.select("*", fit.alias("fit")).select("_x", "fit.*")
     basis = _legendre(_scaled(F.col("_x").cast("double"), F.col("_lo"), F.col("_hi")))
     fitted = basis[0] * F.col("c0")
     for i in range(1, MAX_ORDER + 1):

@@ -23,6 +23,7 @@ from reelstats.operators import curation as C
 from reelstats.schemas import MONTHLY_STATE
 from reelstats.session import work_path
 from reelstats.sources.tables import (
+    inputs_stamp,
     new_run_folder,
     publish_run,
     read_curated,
@@ -31,7 +32,7 @@ from reelstats.sources.tables import (
     write_parquet,
 )
 
-_done: dict[tuple[str, str], str] = {}
+_done: dict[tuple[str, ...], str] = {}
 _lock = threading.RLock()
 
 
@@ -85,9 +86,13 @@ def run_curation(spark: SparkSession, tables_dir: str, out_dir: str, p: float =
 
 
 def curated_dir(spark: SparkSession, tables_dir: str, p: float = 0.75) -> str:
-    """Folder of the curated run for ``tables_dir``, running the job once per application."""
+    """Folder of the curated run for ``tables_dir``.
+
+    The job runs once per application, and again whenever an input's files change.
+    """
     root = work_path(spark, f"curated-p{p}", tables_dir)
-    key = (spark.sparkContext.applicationId, root)
+    stamp = inputs_stamp(spark, tables_dir, ("raw_ratings", "links", "raw_titles"))
+    key = (spark.sparkContext.applicationId, root, stamp)
     with _lock:
         if key not in _done:
             _done[key] = run_curation(spark, tables_dir, root, p)

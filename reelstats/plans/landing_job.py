@@ -15,6 +15,7 @@ recomputed from the landed files.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from reelstats.operators import curation as C
 from reelstats.session import work_path
 from reelstats.sources import landed as L
 from reelstats.sources.tables import (
+    inputs_stamp,
     new_run_folder,
     publish_run,
     read_curated,
@@ -31,7 +33,7 @@ from reelstats.sources.tables import (
     write_parquet,
 )
 
-_done: dict[tuple[str, str], str] = {}
+_done: dict[tuple[str, ...], str] = {}
 _lock = threading.RLock()
 
 
@@ -64,6 +66,11 @@ def run_landing(spark: SparkSession, landed: DataFrame, manifest: DataFrame, out
                   .where(F.col("md5").isNotNull() & ~F.col("ok")).count())
         if failed:
             raise LandingCheckFailed(f"{failed} landed file(s) failed their checksum")
+    return ingest_landed(landed, out_dir)
+
+
+def ingest_landed(landed: DataFrame, out_dir: str) -> str:
+    """Write the typed rows, rejected lines and rejected files of ``landed`` under ``out_dir``."""
     lines = L.landed_lines(landed, [L.VOTES, L.LINKS, L.DUMP]).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -95,44 +102,60 @@ def curate_landed(votes: DataFrame, links: DataFrame, dump: DataFrame, checks: D
     return C.curate_from_monthly(C.with_monthly_rating(monthly), C.clean_titles(dump), p)
 
 
-def run_landed_curation(spark: SparkSession, tables_dir: str, p: float = 0.75) -> str:
-    """Verify, ingest and curate the landed files of ``tables_dir`` (once per application).
-
-    The run writes a fresh folder under the job's work folder and is published
-    when complete; returns the run folder.
-    """
-    root = work_path(spark, f"landing-p{p}", tables_dir)
-    key = (spark.sparkContext.applicationId, root)
+def _once(spark: SparkSession, job: str, tables_dir: str, names: Sequence[str],
+          run_job: Callable[[str], object]) -> str:
+    """Folder of ``job`` over the current files of its inputs, running it if they are new."""
+    root = work_path(spark, job, tables_dir)
+    key = (spark.sparkContext.applicationId, root, inputs_stamp(spark, tables_dir, names))
     with _lock:
         if key not in _done:
             run = new_run_folder(root)
-            run_landing(spark, read_input(spark, tables_dir, "landed_files"),
-                        read_input(spark, tables_dir, "file_manifest"), run)
-            read = spark.read.parquet
-            curated = curate_landed(read(f"{run}/votes"), read(f"{run}/links"),
-                                    read(f"{run}/dump"), read(f"{run}/checksums"), p)
-            write_parquet(curated.ratings.select("imdbId", "date", "rating"),
-                          f"{run}/curated/ratings")
-            write_parquet(curated.titles, f"{run}/curated/titles")
+            run_job(run)
             _done[key] = publish_run(spark, root, run)
         return _done[key]
 
 
+def ingested_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Folder with the typed rows of all landed files, whatever their checksums say."""
+    return _once(spark, "ingested", tables_dir, ["landed_files"],
+                 lambda run: ingest_landed(read_input(spark, tables_dir, "landed_files"), run))
+
+
+def run_landed_curation(spark: SparkSession, tables_dir: str, p: float = 0.75) -> str:
+    """Curate the landed files of ``tables_dir`` that pass their checksum; returns the run folder.
+
+    Runs once per application, and again whenever the inputs' files change.
+    """
+    rows = ingested_dir(spark, tables_dir)
+
+    def curate(run: str) -> None:
+        checks = L.verify_checksums(read_input(spark, tables_dir, "landed_files"),
+                                    read_input(spark, tables_dir, "file_manifest"))
+        read = spark.read.parquet
+        write_parquet(checks, f"{run}/checksums")
+        curated = curate_landed(read(f"{rows}/votes"), read(f"{rows}/links"), read(f"{rows}/dump"),
+                                read(f"{run}/checksums"), p)
+        write_parquet(curated.ratings.select("imdbId", "date", "rating"), f"{run}/curated/ratings")
+        write_parquet(curated.titles, f"{run}/curated/titles")
+
+    return _once(spark, f"landing-p{p}", tables_dir, ["landed_files", "file_manifest"], curate)
+
+
 # Entry points taking (spark, tables_dir) -------------------------------------
 
 def ingest_archive_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed vote rows of every landed zip drop."""
-    return spark.read.parquet(f"{run_landed_curation(spark, tables_dir)}/votes")
+    return spark.read.parquet(f"{ingested_dir(spark, tables_dir)}/votes")
 
 
 def ingest_archive_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed link rows of every landed zip drop."""
-    return spark.read.parquet(f"{run_landed_curation(spark, tables_dir)}/links")
+    return spark.read.parquet(f"{ingested_dir(spark, tables_dir)}/links")
 
 
 def ingest_title_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalogue rows of every landed gzip dump."""
-    return spark.read.parquet(f"{run_landed_curation(spark, tables_dir)}/dump")
+    return spark.read.parquet(f"{ingested_dir(spark, tables_dir)}/dump")
 
 
 def verify_landed_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import gzip
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -40,8 +41,15 @@ LINE_SCHEMA = "path string, member string, line_no bigint, line string, error st
 
 BATCH_LINES = 65536
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# How the paths of each kind of landed file end.
+SUFFIXES = {"zip": ".zip", "gzip": ".tsv.gz"}
+
+# Spark's patterns: \z is the very end, while $ would also match before a last line break.
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+
+# What damaged, encrypted or unknown compressed data can raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -71,12 +79,18 @@ def _lines(stream, path: str, member: str, header: str) -> Iterator[pa.RecordBat
         yield _batch(rows)
 
 
+def _check_whole(stream) -> None:
+    """Read to the end, so that damage anywhere shows before the first line is used."""
+    while stream.read(1 << 20):
+        pass
+
+
 def _zip_member_lines(content: bytes, path: str, member: str,
                       header: str) -> Iterator[pa.RecordBatch]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         infos = archive.infolist()
-    except (zipfile.BadZipFile, OSError, ValueError) as exc:
+    except UNREADABLE as exc:
         yield _batch([(path, None, None, None, f"not_a_zip: {type(exc).__name__}")])
         return
     chosen = next((i for i in infos if member in i.filename), None)
@@ -85,17 +99,23 @@ def _zip_member_lines(content: bytes, path: str, member: str,
         return
     try:
         with archive.open(chosen) as stream:
-            yield from _lines(stream, path, chosen.filename, header)
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
+            _check_whole(stream)
+    except UNREADABLE as exc:
         yield _batch([(path, chosen.filename, None, None, f"unreadable_member: {type(exc).__name__}")])
+        return
+    with archive.open(chosen) as stream:
+        yield from _lines(stream, path, chosen.filename, header)
 
 
 def _gzip_lines(content: bytes, path: str, header: str) -> Iterator[pa.RecordBatch]:
     try:
         with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
-            yield from _lines(stream, path, path, header)
-    except (OSError, EOFError, ValueError) as exc:
+            _check_whole(stream)
+    except UNREADABLE as exc:
         yield _batch([(path, None, None, None, f"unreadable_gzip: {type(exc).__name__}")])
+        return
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+        yield from _lines(stream, path, path, header)
 
 
 @dataclass(frozen=True)
@@ -140,7 +160,7 @@ def landed_lines(landed: DataFrame, specs: Sequence[MemberSpec]) -> DataFrame:
     specs = list(specs)
 
     def wanted(path: str) -> list[MemberSpec]:
-        return [s for s in specs if path.endswith(".zip" if s.kind == "zip" else ".gz")]
+        return [s for s in specs if path.endswith(SUFFIXES[s.kind])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +176,7 @@ def landed_lines(landed: DataFrame, specs: Sequence[MemberSpec]) -> DataFrame:
                     for out in _spec_lines(content, path, spec):
                         yield _with_source(out, spec.source)
 
-    suffixes = {".zip" if s.kind == "zip" else ".gz" for s in specs}
+    suffixes = {SUFFIXES[s.kind] for s in specs}
     cond = None
     for suffix in suffixes:
         c = F.col("path").endswith(suffix)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,21 +54,28 @@ def write_parquet(df: DataFrame, path: str, row_group_rows: int = 1_000_000,
 
 def stream_input(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files of one raw input in ``folder`` as an unbounded stream.
+    """Read the table ``<folder>/<name>.parquet`` as an unbounded stream.
 
-    When ``<folder>/<name>.parquet`` is a folder of part files (as Spark writes
-    tables), new part files in it are picked up; otherwise files named
-    ``<name>*.parquet`` directly in ``folder`` (for example further drops of
-    the same table) are.  Each file is read exactly once.
+    Exactly what ``read_input`` reads is streamed, be it one file or a folder of
+    part files; new part files in the folder are picked up.  Each file is read
+    once.
     """
-    base = folder.rstrip("/")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    table_dir = f"{base}/{name}.parquet"
-    if "://" not in table_dir and os.path.isdir(table_dir):
-        return reader.parquet(table_dir)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
+    # File streams take a single file only through a pattern; this one matches the name alone.
+    return reader.parquet(f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
+
+
+def inputs_stamp(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """A text that changes whenever files of the named raw inputs are replaced, added or removed.
+
+    Only names, sizes and times of the files are looked at, not their content.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{folder.rstrip('/')}/{name}.parquet" for name in names]))
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}-{row[1]}"
 
 
 RUN_LOG = T.StructType([
@@ -102,7 +109,9 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published run under ``root``, or None."""
     try:
         runs = spark.read.schema(RUN_LOG).parquet(f"{root.rstrip('/')}/_runs")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = runs.agg(F.max(F.struct("published", "folder")).alias("r")).first()["r"]
     return row["folder"] if row else None

@@ -77,7 +77,7 @@ def run_landing_stream(spark: SparkSession, files: DataFrame, manifest: DataFram
                                                             "left_semi"))
                     .where(F.col("md5").isNotNull())
                     .withColumn("batch", F.lit(batch_id).cast("long")))
-        tables["verdicts"].commit(verdicts.coalesce(1), bid)
+        tables["verdicts"].commit(verdicts, bid)
         checked = tables["verdicts"].read().where(F.col("batch") == batch_id)
         tables["failed"].commit(batch.join(checked.where(~F.col("ok")), "path"), bid)
         passed = batch.join(checked.where(F.col("ok")).select("path"), "path", "left_semi")

@@ -30,7 +30,7 @@ from reelstats.operators import network as N
 from reelstats.operators import titles as TT
 from reelstats.schemas import MONTHLY_STATE
 from reelstats.session import work_path
-from reelstats.sources.tables import read_input, stream_input
+from reelstats.sources.tables import fresh_name, read_input, stream_input
 from reelstats.streaming.snapshots import AppendLogTable, DeltaLogTable, SnapshotTable
 
 # Votes before this instant form the base table of the merge example;
@@ -111,7 +111,7 @@ def monthly_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = read_input(spark, tables_dir, "raw_ratings")
     links = read_input(spark, tables_dir, "links")
-    path = work_path(spark, "monthly-upsert", tables_dir, spark.sparkContext.applicationId)
+    path = f"{work_path(spark, 'monthly-upsert', tables_dir)}/{fresh_name()}"
     table = monthly_table(spark, path)
     before = F.col("timestamp") < UPSERT_SPLIT_EPOCH
     base = raw.where(before)

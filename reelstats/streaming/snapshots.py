@@ -20,6 +20,7 @@ row, or not at all (``AppendLogTable``: every committed row counts once).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -46,7 +47,9 @@ class _Logged:
     def _log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _state(self, batch: str | None = None) -> dict:
@@ -180,11 +183,17 @@ class DeltaLogTable(_Logged):
 
 
 class AppendLogTable(DeltaLogTable):
-    """Rows appended batch by batch; every committed row counts once, repeats kept."""
+    """Rows appended batch by batch; every committed row counts once, repeats kept.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 compact_every: int = 16):
-        super().__init__(spark, path, schema, keys=[], fold=None, compact_every=compact_every)
+    Committed rows are never written again: all committed folders are read in one scan.
+    """
 
-    def _folded(self, parts: DataFrame) -> DataFrame:
-        return parts
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        super().__init__(spark, path, schema, keys=[], fold=None, compact_every=sys.maxsize)
+
+    def read(self) -> DataFrame:
+        folders = [r["folder"] for r in self._log().select("folder").collect()]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._empty()
+
+    def compact(self) -> None:
+        """Nothing to fold."""
