@@ -286,3 +286,61 @@ def curation_audit(curated: Curated) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def curation_changes(before: DataFrame, after: DataFrame, titles: DataFrame) -> DataFrame:
+    """Titles whose curated monthly ratings differ between two curations.
+
+    ``before`` and ``after`` are curated ratings, ``titles`` the clean titles of both.  Columns:
+    imdbId, title, change ('entered', 'left' or 'changed'), and months and mean rating before and
+    after; a side that lacks the title has 0 months and no mean.
+    """
+    def side(ratings: DataFrame, old: int) -> DataFrame:
+        return ratings.select("imdbId", "date", F.col("rating").cast("long").alias("rating"),
+                              F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+
+    months = (side(before, 1).unionByName(side(after, 0)).groupBy("imdbId", "date", "rating")
+              .agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+    sums = months.groupBy("imdbId").agg(
+        F.sum("old").alias("monthsBefore"), F.sum("new").alias("monthsAfter"),
+        F.sum(F.col("old") * F.col("rating")).alias("tenthsBefore"),
+        F.sum(F.col("new") * F.col("rating")).alias("tenthsAfter"),
+        F.bool_or(F.col("old") != F.col("new")).alias("differs"))
+    change = (F.when(F.col("monthsBefore") == 0, "entered").when(F.col("monthsAfter") == 0, "left")
+              .otherwise("changed"))
+    means = [F.when(F.col(f"months{s}") > 0, F.col(f"tenths{s}") / F.col(f"months{s}") / 10)
+             .alias(f"rating{s}") for s in ("Before", "After")]
+    names = titles.groupBy(F.col("id").alias("imdbId")).agg(F.min("title").alias("title"))
+    return (sums.where("differs").join(names, "imdbId")
+            .select("imdbId", "title", change.alias("change"), "monthsBefore", "monthsAfter", *means))
+
+
+def refreshed_catalogue(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """The stored catalogue with landed entries replacing or joining those of the same tconst.
+
+    ``landed`` adds modificationTime, path and line_no to the catalogue's columns.  Of several
+    landed entries the latest file's counts, then the larger path's, then the last line.  Landed
+    entries without a tconst can't replace any and are left out.
+    """
+    rest = [c for c in stored.columns if c != "tconst"]
+    latest = (landed.where(F.col("tconst").isNotNull()).groupBy("tconst")
+              .agg(F.max(F.struct("modificationTime", "path", "line_no", F.struct(*rest).alias("entry")))
+                   .alias("last"))
+              .select("tconst", "last.entry.*"))
+    return stored.join(latest, "tconst", "left_anti").unionByName(latest)
+
+
+def catalogue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Clean titles that were added, removed or changed: (id, change, the entry afterwards).
+
+    Genres compare as sets.  Of repeated entries of one id the smallest counts.
+    """
+    def entries(titles: DataFrame, name: str) -> DataFrame:
+        entry = F.struct("title", "year", "runtimeMinutes", F.sort_array("genres").alias("genres"))
+        return titles.groupBy("id").agg(F.min(entry).alias(name))
+
+    both = entries(before, "old").join(entries(after, "new"), "id", "full_outer")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .otherwise("changed"))
+    return (both.where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("id", change.alias("change"), "new.*"))

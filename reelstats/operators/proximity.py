@@ -3,9 +3,9 @@
 Distances are Euclidean after scaling each axis to screen units.  Space is cut
 into square cells of side ``radius``; a point within the radius of a probe
 lies in the probe's cell or one of its eight neighbours, so each probe is
-copied to those nine cells and joined to the points on the cell key.  The probe
-grid is fixed by its parameters, so its size is known before the join and it is
-broadcast; the points are never shuffled for the join, and the per-probe
+copied to those nine cells and joined to the points on the cell key.  Probe
+grids are small, so the planner broadcasts them and the points aren't shuffled;
+a probe table over the broadcast threshold is shuffled instead.  The per-probe
 minimum uses partial aggregation.
 """
 
@@ -26,11 +26,12 @@ def _cell(v: F.Column, scale: float, radius: float) -> F.Column:
 def nearest_point(probes: DataFrame, points: DataFrame, probe_keys: Sequence[str],
                   probe_x: str, probe_y: str, x: str, y: str,
                   scale: tuple[float, float] = (1.0, 1.0), radius: float = 30.0,
-                  id_col: str = "id") -> DataFrame:
+                  id_col: str = "id", keep: Sequence[str] = (),
+                  digits: int | None = None) -> DataFrame:
     """For each probe, the closest point strictly inside ``radius``; ties to the smaller id.
 
-    Columns: probe_keys..., id_col, distance.  Probes without such a point give no row.
-    ``probes`` must be a parameter grid whose size is bounded (it is broadcast).
+    Columns: probe_keys..., id_col, the point's ``keep`` columns, distance.  Probes without
+    such a point give no row.  Distances are compared after rounding to ``digits``, if given.
     """
     sx, sy = scale
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
@@ -43,16 +44,20 @@ def nearest_point(probes: DataFrame, points: DataFrame, probe_keys: Sequence[str
                      (_cell(F.col("_py"), sy, radius) + F.col("dy")).alias("_cy")))
     pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
            .select(F.col(id_col).alias("_id"), F.col(x).cast("double").alias("_x"),
-                   F.col(y).cast("double").alias("_y"))
+                   F.col(y).cast("double").alias("_y"), F.struct(*keep).alias("_keep"))
            .select("*", _cell(F.col("_x"), sx, radius).alias("_cx"),
                    _cell(F.col("_y"), sy, radius).alias("_cy")))
     dist = F.sqrt((F.lit(sx) * (F.col("_x") - F.col("_px"))) ** 2
                   + (F.lit(sy) * (F.col("_y") - F.col("_py"))) ** 2)
-    near = (pts.join(F.broadcast(cells), ["_cx", "_cy"])
-            .select(*probe_keys, "_id", dist.alias("distance"))
-            .where(F.col("distance") < radius))
-    best = near.groupBy(*probe_keys).agg(F.min(F.struct("distance", "_id")).alias("_best"))
+    compared = F.col("distance") if digits is None else F.round("distance", digits)
+    near = (pts.join(cells, ["_cx", "_cy"])
+            .select(*probe_keys, "_id", "_keep", dist.alias("distance"))
+            .select("*", compared.alias("_compared"))
+            .where(F.col("_compared") < radius))
+    best = near.groupBy(*probe_keys).agg(
+        F.min(F.struct("_compared", "_id", "distance", "_keep")).alias("_best"))
     return best.select(*probe_keys, F.col("_best._id").alias(id_col),
+                       *[F.col(f"_best._keep.{c}").alias(c) for c in keep],
                        F.col("_best.distance").alias("distance"))
 
 

@@ -135,14 +135,14 @@ def loess_series(x: np.ndarray, y: np.ndarray, bandwidth: float = 0.25,
             if sw <= 0:
                 fitted[i] = y[i]
                 continue
-            xm = (w * x[idx]).sum() / sw
+            dx = x[idx] - x[i]
+            xm = (w * dx).sum() / sw
             ym = (w * y[idx]).sum() / sw
-            var = (w * (x[idx] - xm) ** 2).sum()
-            if var <= 1e-12 * max(1.0, xm * xm) * sw:
+            if not (w[dx != 0] > 0).any():
                 fitted[i] = ym
             else:
-                slope = (w * (x[idx] - xm) * (y[idx] - ym)).sum() / var
-                fitted[i] = ym + slope * (x[i] - xm)
+                slope = (w * (dx - xm) * (y[idx] - ym)).sum() / (w * (dx - xm) ** 2).sum()
+                fitted[i] = ym - slope * xm
         if it == robust_iters:
             break
         resid = np.abs(y - fitted)

@@ -13,10 +13,12 @@ rerun after a stop replaces the published tables as a whole.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.operators import audits as AU
 from reelstats.operators import curation as C
@@ -140,9 +142,12 @@ def curation_audit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_ratings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly mean rating per catalogue id before catalogue filtering."""
-    return C.monthly_ratings(read_input(spark, tables_dir, "raw_ratings"),
-                             read_input(spark, tables_dir, "links"))
+    """Monthly mean rating per catalogue id before catalogue filtering.
+
+    Read from the sums that the curation job has written, so the votes aren't scanned again.
+    """
+    state = read_parquet(spark, f"{curated_dir(spark, tables_dir)}/monthly_state", MONTHLY_STATE)
+    return C.with_monthly_rating(state).select("imdbId", "date", "rating", "votes")
 
 
 def clean_titles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,10 +156,8 @@ def clean_titles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _reconciled_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    monthly = C.monthly_ratings(read_input(spark, tables_dir, "raw_ratings"),
-                                read_input(spark, tables_dir, "links"))
     titles = C.clean_titles(read_input(spark, tables_dir, "raw_titles"))
-    ratings, _ = C.reconcile(monthly, titles)
+    ratings, _ = C.reconcile(monthly_ratings_report(spark, tables_dir), titles)
     return ratings
 
 
@@ -190,6 +193,22 @@ def links_without_titles_report(spark: SparkSession, tables_dir: str) -> DataFra
                                    read_input(spark, tables_dir, "raw_titles"))
 
 
+def curation_changes(spark: SparkSession, tables_dir: str,
+                     first_new_month: dt.date = dt.date(2015, 1, 1), p: float = 0.75) -> DataFrame:
+    """What the votes from ``first_new_month`` on do to the curated titles.
+
+    Both curations start from the monthly sums already written, so the votes aren't scanned again;
+    each has its own activity threshold.
+    """
+    if first_new_month.day != 1:
+        raise ValueError("first_new_month must be the first day of a month")
+    monthly = monthly_ratings_report(spark, tables_dir)
+    titles = clean_titles_report(spark, tables_dir)
+    earlier = C.curate_from_monthly(monthly.where(F.col("date") < F.lit(first_new_month)), titles, p)
+    later, _ = read_curated(spark, curated_dir(spark, tables_dir, p))
+    return C.curation_changes(earlier.ratings, later, titles)
+
+
 def lazy_curated(spark: SparkSession, tables_dir: str, p: float = 0.75) -> C.Curated:
     """The curation as one lazy plan over ``tables_dir``, without writing."""
     return C.curate(read_input(spark, tables_dir, "raw_ratings"),
@@ -207,6 +226,7 @@ __all__ = [
     "curated_title_basics",
     "derived_table",
     "curation_audit_table",
+    "curation_changes",
     "lazy_curated",
     "links_without_titles_report",
     "unlinked_votes_report",

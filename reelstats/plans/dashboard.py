@@ -388,6 +388,24 @@ def nearest_runtime_point(spark: SparkSession, tables_dir: str,
                            "runtimeMinutes", "avgRating", scale, radius)
 
 
+def nearest_age_point(spark: SparkSession, tables_dir: str, months: range = range(0, 25),
+                      hundredths: Sequence[int] = tuple(range(-50, 51, 5)),
+                      scale: tuple[float, float] = (20.0, 600.0),
+                      radius: float = 30.0) -> DataFrame:
+    """Nearest point of the first years' age curve to each pointer position.
+
+    Pointers stand at (month + 0.5, hundredths / 100), half-way between two points, so
+    distances are compared to 9 decimals and equal ones go to the earlier month.
+    """
+    probes = (P.probe_grid(spark, months, hundredths, "probeMonth", "probeHundredths")
+              .select("*", (F.col("probeMonth") + F.lit(0.5)).alias("_px"),
+                      (F.col("probeHundredths") / 100).alias("_py")))
+    return P.nearest_point(probes, age_curve_first_years(spark, tables_dir),
+                           ["probeMonth", "probeHundredths"], "_px", "_py", "monthsSinceRelease",
+                           "avgRatingDelta", scale, radius, id_col="monthsSinceRelease",
+                           keep=("avgRatingDelta",), digits=9)
+
+
 # Selection panels -------------------------------------------------------------------
 
 def age_curve_for_selection(spark: SparkSession, tables_dir: str,
@@ -438,3 +456,47 @@ def runtime_chart_search_points(spark: SparkSession, tables_dir: str,
     """Runtime-chart points of a selection, flagged where the title matches the search."""
     points = runtime_chart_points(spark, tables_dir, genres, minutes)
     return points.select("*", S.title_match(query).alias("matched"))
+
+
+def selection_top_titles(spark: SparkSession, tables_dir: str,
+                         genres: Sequence[str] = ("Comedy", "Drama"), k: int = 3) -> DataFrame:
+    """The k highest and the k lowest rated titles carrying every selected tag.
+
+    A selection of fewer than 2k titles names some of them in both lists.
+    """
+    selected = S.filter_all_genres(rated(spark, tables_dir), genres)
+    top = Y.top_titles(selected, k).select(F.lit("top").alias("list"), "*")
+    bottom = Y.top_titles(selected, k, lowest=True).select(F.lit("bottom").alias("list"), "*")
+    return top.unionByName(bottom)
+
+
+def selection_trend_lines(spark: SparkSession, tables_dir: str,
+                          genres: Sequence[str] = ("Drama", "Romance"),
+                          years: tuple[int, int] = (1970, 2015),
+                          minutes: tuple[int, int] = (60, 180)) -> DataFrame:
+    """Quartic trends of a selection's ratings against release year and against runtime.
+
+    Each title is one point of either chart where its value lies in the chart's range.
+    """
+    selected = S.filter_all_genres(rated(spark, tables_dir), genres)
+    axes = F.array(*[
+        F.struct(F.lit(chart).alias("chart"),
+                 F.when(F.col(col).between(*window), F.col(col)).cast("long").alias("x"))
+        for chart, col, window in (("year", "year", years), ("runtime", "runtimeMinutes", minutes))])
+    points = selected.select("avgRating", F.inline(axes))
+    return TR.poly_trend(points, "x", "avgRating", by=("chart",))
+
+
+def selection_suggestions(spark: SparkSession, tables_dir: str, query: str = "ka",
+                          genres: Sequence[str] = ("Drama", "Romance"),
+                          years: tuple[int, int] = (1970, 2015)) -> DataFrame:
+    """Up to ten suggestions for a typed text among the titles that the year chart shows."""
+    shown = S.filter_range(S.filter_all_genres(rated(spark, tables_dir), genres), "year", *years)
+    return S.suggest_titles(shown, query)
+
+
+def selection_age_loess(spark: SparkSession, tables_dir: str, genres: Sequence[str] = ("Drama",),
+                        lo: int = 0, hi: int = 2, bandwidth: float = 0.25) -> DataFrame:
+    """Robust LOESS of the age curve of titles carrying every selected tag."""
+    curve = age_curve_for_selection(spark, tables_dir, genres, lo, hi)
+    return TR.loess_trend(curve, "monthsSinceRelease", "avgRatingDelta", bandwidth)

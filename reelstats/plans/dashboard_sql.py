@@ -450,3 +450,33 @@ WHERE list_contains(genres, 'Drama') AND list_contains(genres, 'Romance')
 RUNTIME_CHART_SEARCH_POINTS_SQL = _q("""
 SELECT id, title, runtimeMinutes, avgRating, coalesce(contains(lower(title), 'ka'), false) AS matched
 FROM runtime_base WHERE list_contains(genres, 'Action') AND runtimeMinutes BETWEEN 60 AND 180""")
+
+SELECTION_TOP_TITLES_SQL = _q("""
+, sel AS (
+  SELECT *, row_number() OVER (ORDER BY avgRating DESC, id) AS top,
+         row_number() OVER (ORDER BY avgRating, id) AS bottom
+  FROM rated WHERE list_contains(genres, 'Comedy') AND list_contains(genres, 'Drama'))
+SELECT 'top' AS list, CAST(top AS INTEGER) AS rank, id, title, year, avgRating AS rating
+FROM sel WHERE top <= 3
+UNION ALL
+SELECT 'bottom', CAST(bottom AS INTEGER), id, title, year, avgRating FROM sel WHERE bottom <= 3""")
+
+SELECTION_SUGGESTIONS_SQL = _q("""
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank, id, title, year, genres, avgRating
+FROM rated
+WHERE list_contains(genres, 'Drama') AND list_contains(genres, 'Romance')
+  AND year BETWEEN 1970 AND 2015 AND contains(lower(title), 'ka')
+ORDER BY id LIMIT 10""")
+
+NEAREST_AGE_POINT_SQL = _q("""
+, candidates AS (
+  SELECT CAST(m.range AS INTEGER) AS probeMonth, CAST(h.range AS INTEGER) AS probeHundredths,
+         monthsSinceRelease, avgRatingDelta,
+         sqrt(pow(20 * (monthsSinceRelease - m.range - 0.5), 2)
+              + pow(600 * (avgRatingDelta - h.range / 100), 2)) AS distance
+  FROM range(0, 25) m, range(-50, 51, 5) h,
+       (SELECT * FROM curve WHERE monthsSinceRelease BETWEEN 0 AND 24) c)
+SELECT probeMonth, probeHundredths, monthsSinceRelease, avgRatingDelta, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY probeMonth, probeHundredths
+                               ORDER BY round(distance, 9), monthsSinceRelease) AS r
+  FROM candidates WHERE round(distance, 9) < 30) WHERE r = 1""")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import curation as C
 from reelstats.session import work_path
 from reelstats.sources import landed as L
+from reelstats.sources.delimited import parse_text_drops
 from reelstats.sources.tables import (
     inputs_stamp,
     new_run_folder,
@@ -168,3 +169,38 @@ def curate_landed_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated monthly ratings built from the landed drops and dumps."""
     ratings, _ = read_curated(spark, f"{run_landed_curation(spark, tables_dir)}/curated")
     return ratings
+
+
+def delimited_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every landed plain-text vote drop and title dump.
+
+    The files are parsed once; ``text_rejected`` of the run holds the lines and files left out,
+    with path and reason.
+    """
+    def ingest(run: str) -> None:
+        parsed = parse_text_drops(read_input(spark, tables_dir, "landed_text"))
+        write_parquet(parsed, f"{run}/text_lines")
+        rejected = spark.read.parquet(f"{run}/text_lines").where(F.col("reason").isNotNull())
+        write_parquet(rejected.select("path", "line", "reason"), f"{run}/text_rejected")
+
+    run = _once(spark, "text-drops", tables_dir, ["landed_text"], ingest)
+    lines = spark.read.parquet(f"{run}/text_lines")
+    return lines.where(F.col("reason").isNull()).drop("line", "reason")
+
+
+def refresh_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all landed catalogue dumps to the stored catalogue; returns the changed film entries.
+
+    The refreshed catalogue is written as table ``raw_titles.parquet`` of the job's latest run.
+    """
+    stored = read_input(spark, tables_dir, "raw_titles")
+
+    def refresh(run: str) -> None:
+        landed = read_input(spark, tables_dir, "landed_files")
+        entries, _ = L.parse_title_lines(L.landed_lines(landed, [L.DUMP]), numbered=True)
+        dated = entries.join(landed.select("path", "modificationTime"), "path")
+        write_parquet(C.refreshed_catalogue(stored, dated), f"{run}/raw_titles.parquet")
+
+    run = _once(spark, "catalogue", tables_dir, ["raw_titles", "landed_files"], refresh)
+    return C.catalogue_changes(C.clean_titles(stored),
+                               C.clean_titles(read_input(spark, run, "raw_titles")))

@@ -74,4 +74,5 @@ INPUT_SCHEMAS = {
     "raw_titles": RAW_TITLES,
     "landed_files": LANDED_FILES,
     "file_manifest": FILE_MANIFEST,
+    "landed_text": LANDED_FILES,
 }

@@ -1,6 +1,6 @@
-"""Delimited text sources: vote CSV drops and tab-separated catalogue dumps on disk.
+"""Delimited text sources: vote CSV drops and tab-separated catalogue dumps.
 
-Both use Spark's CSV reader with a declared schema and a header that must
+Files on disk use Spark's CSV reader with a declared schema and a header that must
 match it (``enforceSchema`` off), failing fast on malformed rows.  Spark's
 ``nullValue`` takes a single token, so for several null tokens the columns are
 read as text, the tokens turned into nulls, and then cast to the declared
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.schemas import RAW_TITLES
+from reelstats.schemas import RAW_RATINGS, RAW_TITLES
 
 # The catalogue dump writes missing values as this two-character token.
 DUMP_NULL = "\\N"
@@ -59,3 +59,59 @@ def read_catalogue_dump(spark: SparkSession, paths: str | Sequence[str],
     df = read_delimited(spark, paths, RAW_TITLES, sep="\t", quote="", null_values=DUMP_NULL)
     n = partitions or spark.sparkContext.defaultParallelism
     return df.repartition(n)
+
+
+# Null tokens of plain-text files, and how their numbers are written.
+VOTE_NULLS = ("", "NA", "NULL")
+TITLE_NULLS = ("", DUMP_NULL)
+WHOLE = r"^-?[0-9]+\z"
+DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+
+def parse_text_drops(landed: DataFrame) -> DataFrame:
+    """Lines of landed plain-text vote drops (``.csv``) and title dumps (``.tsv``), typed and judged.
+
+    ``landed`` has a file's ``path`` and ``content`` in each row.  The first line names the
+    columns in any order.  Vote fields may stand in double quotes; in dumps quotes are text.
+    Columns: path, line, reason, then all vote and title columns, null where the file has no such
+    column.  ``reason`` is null for an accepted line; a file with other columns than expected
+    gives one row without a line.
+    """
+    votes = F.col("path").endswith(".csv")
+    sep = F.when(votes, ",").otherwise("\t")
+
+    def fields(line: F.Column) -> F.Column:
+        plain = F.split(line, sep)
+        bare = F.transform(plain, lambda f: F.regexp_replace(f, r'^"(.*)"\z', "$1"))
+        return F.when(votes, bare).otherwise(plain)
+
+    def names(schema: T.StructType) -> F.Column:
+        return F.array(*[F.lit(n) for n in sorted(schema.fieldNames())])
+
+    lines = F.filter(F.split(F.col("content").cast("string"), "\r?\n"), lambda line: line != "")
+    files = (landed.where(votes | F.col("path").endswith(".tsv"))
+             .select("path", lines.alias("lines"))
+             .select("path", "lines", fields(F.get("lines", F.lit(0))).alias("header")))
+    expected = F.when(votes, names(RAW_RATINGS)).otherwise(names(RAW_TITLES))
+    known = F.coalesce(F.sort_array("header") == expected, F.lit(False))
+    records = F.when(known, F.slice("lines", 2, F.size("lines"))).otherwise(
+        F.array(F.lit(None).cast("string")))
+    split = (files.select("path", "header", known.alias("known"), F.explode(records).alias("line"))
+             .select("*", fields(F.col("line")).alias("fields")))
+
+    texts, typed, unfit = [], [], F.lit(False)
+    for schema, nulls in ((RAW_RATINGS, VOTE_NULLS), (RAW_TITLES, TITLE_NULLS)):
+        for f in schema.fields:
+            text = F.get("fields", (F.array_position("header", f.name) - 1).cast("int"))
+            texts.append(F.when(~text.isin(*nulls), text).alias(f.name))
+            value = F.col(f.name)
+            if f.dataType != T.StringType():
+                pattern = DECIMAL if f.dataType == T.DoubleType() else WHOLE
+                value = F.when(value.rlike(pattern), value.try_cast(f.dataType))
+                unfit = unfit | (F.col(f.name).isNotNull() & value.isNull())
+            typed.append(value.alias(f.name))
+    reason = (F.when(~F.col("known"), "unexpected_columns")
+              .when(F.size("fields") != F.size("header"), "field_count")
+              .when(unfit, "bad_value"))
+    return (split.select("path", "line", "known", "fields", "header", *texts)
+            .select("path", "line", reason.alias("reason"), *typed))

@@ -271,11 +271,12 @@ TITLE_COLUMNS: Sequence[tuple[str, str]] = (
 )
 
 
-def parse_title_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_title_lines(lines: DataFrame, numbered: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed catalogue rows (path plus the nine dump columns) and quarantined lines.
 
     Fields split on tabs; quotes are ordinary text and the exact field ``\\N``
-    is null.  Lines without exactly nine fields go to the quarantine.
+    is null.  Lines without exactly nine fields go to the quarantine.  With
+    ``numbered``, rows also carry their ``line_no``.
     """
     body = lines.where(F.col("error").isNull() & (F.col("line") != ""))
     parts = F.split(F.col("line"), "\t", -1)
@@ -288,7 +289,8 @@ def parse_title_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         cols.append(value.alias(name))
     typed = body.select("path", "line_no", "line", F.size(parts).alias("n"), *cols)
     ok = F.col("n") == len(TITLE_COLUMNS)
-    titles = typed.where(ok).select("path", *[name for name, _ in TITLE_COLUMNS])
+    place = ["path", "line_no"] if numbered else ["path"]
+    titles = typed.where(ok).select(*place, *[name for name, _ in TITLE_COLUMNS])
     quarantine = typed.where(~ok).select("path", "line_no", "line",
                                          F.lit("field_count").alias("reason"))
     return titles, quarantine
