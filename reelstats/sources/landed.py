@@ -39,7 +39,8 @@ LINE_FIELDS = pa.schema([
 ])
 LINE_SCHEMA = "path string, member string, line_no bigint, line string, error string"
 
-BATCH_LINES = 65536
+# Text that is split into lines at a time.
+BLOCK_BYTES = 1 << 21
 
 # How the paths of each kind of landed file end.
 SUFFIXES = {"zip": ".zip", "gzip": ".tsv.gz"}
@@ -59,24 +60,20 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _lines(stream, path: str, member: str, header: str) -> Iterator[pa.RecordBatch]:
-    """Yield the lines after an exact header, or one rejection row."""
-    text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="\n")
-    first = text.readline()
-    if first.endswith("\n"):
-        first = first[:-1]
+    """Yield the lines after an exact header in blocks, or one rejection row."""
+    first = stream.readline().removesuffix(b"\n").decode("utf-8", "replace")
     if first != header:
         yield _batch([(path, member, 0, first, "bad_header")])
         return
-    rows: list[tuple] = []
-    for no, line in enumerate(text, start=1):
-        if line.endswith("\n"):
-            line = line[:-1]
-        rows.append((path, member, no, line, None))
-        if len(rows) >= BATCH_LINES:
-            yield _batch(rows)
-            rows = []
-    if rows:
-        yield _batch(rows)
+    done = 0
+    while block := stream.read(BLOCK_BYTES):
+        block += stream.readline()  # up to the end of its last line
+        lines = block.removesuffix(b"\n").decode("utf-8", "replace").split("\n")
+        number = len(lines)
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(path, number), pa.repeat(member, number), pa.array(range(done + 1, done + number + 1), pa.int64()),
+             pa.array(lines, pa.string()), pa.nulls(number, pa.string())], schema=LINE_FIELDS)
+        done += number
 
 
 def _check_whole(stream) -> None:

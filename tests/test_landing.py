@@ -174,3 +174,16 @@ def test_generic_member_reader(spark, landed):
     got = sorted(tuple(r) for r in links.where("path = 'in/a.zip'").collect())
     assert got == [("in/a.zip", 10, 100, 7), ("in/a.zip", 11, 101, None), ("in/a.zip", 12, 102, 9)]
     assert links.columns == ["path", "movieId", "imdbId", "tmdbId"]
+
+
+@pytest.mark.parametrize("size", [1, 7, 1 << 20])
+@pytest.mark.parametrize("end", [b"", b"\n", b"\n\n"])
+def test_blocks_keep_every_line(monkeypatch, size, end):
+    monkeypatch.setattr(L, "BLOCK_BYTES", size)
+    # Made-up text with blank lines, carriage returns, other line separators and damaged characters.
+    body = "a,b\n\né\r\nx y\x0b\n".encode() + b"\xff\xc3\n\xe2\x82\nlast" + end
+    rows = [row for batch in L._lines(io.BytesIO(b"head\n" + body), "p", "m", "head") for row in batch.to_pylist()]
+    truth = list(io.TextIOWrapper(io.BytesIO(body), "utf-8", "replace", newline="\n"))
+    assert [r["line"] for r in rows] == [line.removesuffix("\n") for line in truth]
+    assert [r["line_no"] for r in rows] == list(range(1, len(truth) + 1))
+    assert {(r["path"], r["member"], r["error"]) for r in rows} == {("p", "m", None)}
