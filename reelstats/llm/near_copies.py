@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.grouped import map_whole_groups, merged_labels
@@ -163,26 +163,20 @@ def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
     return map_whole_groups(rows, ["band", "chunk"], ["doc_id"], link, "a long, b long")
 
 
-def true_links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """(a, b) that connect what is linked within each family, by comparing full sets.
+def compared(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b) that connect what is linked within each two blocks that meet, by comparing full sets.
 
-    ``families`` has node, component and n_shingles.  Texts of a family are dealt into
-    blocks, and every two blocks meet in a task.
+    ``members`` has doc_id, family, its ``own`` block and the ``others`` that this block meets.
     """
-    sizes = families.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = families.join(sizes, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("own"))
-
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = [s.tobytes() for s in shingle_sets(frame["text"].tolist(), words)]
             yield frame.drop(columns="text").assign(shingles=sets)
 
-    sets = docs.join(if_small(written(members, "members")), "doc_id").select("doc_id", "family", "blocks", "own", "text")
-    dealt = (sets.mapInPandas(gather, "doc_id long, family long, blocks long, own long, shingles binary")
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    asked = written(members.select("doc_id", "family", "own", "others").filter(F.size("others") > 0), "members")
+    sets = docs.join(if_small(asked), "doc_id").select("doc_id", "family", "own", "others", "text")
+    dealt = (sets.mapInPandas(gather, "doc_id long, family long, own long, others array<long>, shingles binary")
+             .withColumn("other", F.explode("others"))
              .select("doc_id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                      "shingles"))
 
@@ -196,6 +190,44 @@ def true_links(docs: DataFrame, families: DataFrame, words: int, percent: int) -
     return map_whole_groups(dealt, ["family", "low", "high"], ["doc_id"], compare, "a long, b long")
 
 
+def true_links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b) that connect what is linked within each family.
+
+    ``families`` has node, component and n_shingles.  A family's texts are dealt into blocks,
+    and all blocks meet the first one.  Texts that this connects needn't be compared with each
+    other any more, so only blocks of different groups meet afterwards.  A family of copies of
+    one text thus costs in proportion to its size.
+    """
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    texts = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "n_shingles")
+    members = texts.join(texts.groupBy("family").agg(blocks), "family").withColumn("own", own)
+    later = F.when(F.col("blocks") > 1, F.sequence(F.lit(1).cast("long"), F.col("blocks") - 1))
+    first = F.array(F.lit(0).cast("long"))
+    links = written(compared(docs, members.withColumn("others", F.when(F.col("own") == 0, F.coalesce(later, first))
+                                                      .otherwise(first)), words, percent), "first-links")
+    large = members.filter("blocks > 1").select("doc_id", "family", "n_shingles")
+    if large.isEmpty():
+        return links
+
+    joined = written(large.join(connected(links), F.col("doc_id") == F.col("node"), "left")
+                     .select("doc_id", "family", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "groups")
+    # Groups of more than a block have blocks of their own; all others of a family share some.
+    wide = joined.groupBy("family", "group").agg(blocks).filter("blocks > 1").select("family", "group", F.lit(True).alias("wide"))
+    placed = written(joined.join(wide, ["family", "group"], "left")
+                     .withColumn("group", F.when(F.col("wide"), F.col("group"))).drop("wide"), "groups")
+    in_family = Window.partitionBy("family")
+    ranges = (placed.groupBy("family", "group").agg(blocks)
+              .withColumn("end", F.sum("blocks").over(in_family.orderBy(F.asc_nulls_first("group"))))
+              .withColumn("all", F.sum("blocks").over(in_family))
+              .select(F.col("family").alias("f"), F.col("group").alias("g"), "blocks", "end", "all"))
+    everyone = F.sequence(F.lit(0).cast("long"), F.col("all") - 1)
+    elsewhere = F.filter(everyone, lambda b: F.col("g").isNull() | (b < F.col("end") - F.col("blocks")) | (b >= F.col("end")))
+    rest = (placed.join(ranges, (F.col("family") == F.col("f")) & F.col("group").eqNullSafe(F.col("g")))
+            .withColumn("own", F.col("end") - F.col("blocks") + own).withColumn("others", elsewhere))
+    return links.unionByName(compared(docs, rest, words, percent))
+
+
 def linked(sets: list[bytes], percent: int) -> np.ndarray:
     """For every set the smallest index it is connected to, by exact comparison of all."""
     sizes = np.array([len(s) // 8 for s in sets])
