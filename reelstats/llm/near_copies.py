@@ -139,14 +139,17 @@ def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
         F.col("registers"), k * (2 * BAND_REGISTERS) + 1, F.lit(2 * BAND_REGISTERS))))
     bands = classes.select("doc_id", F.explode(band).alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("members"), F.min("doc_id").alias("hub")).filter("members > 1")
-    chunks = F.ceil(F.col("members") / (2 * BLOCK_TEXTS))
-    rows = (bands.join(shared, "band").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks))
+    members = bands.join(shared, "band")
+    # All of a very large band join one family; the exact comparison sorts it out.
+    large = F.col("members") > 2 * BLOCK_TEXTS
+    crowd = members.filter(large & (F.col("doc_id") != F.col("hub"))).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    rows = (members.filter(~large).select("band", "doc_id")
             .join(classes.select("doc_id", "n_shingles", "registers"), "doc_id"))
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         ids, sizes = frame["doc_id"].to_numpy(), frame["n_shingles"].to_numpy(float)
         sketches = np.frombuffer(b"".join(frame["registers"]), "<i2").reshape(len(frame), -1)
-        group = frame.groupby(["band", "chunk"], sort=False).ngroup().to_numpy()
+        group = frame.groupby("band", sort=False).ngroup().to_numpy()
         found = [np.zeros((2, 0), int)]
         for apart in range(1, int(np.bincount(group).max())):
             a = np.flatnonzero(group[:-apart] == group[apart:])
@@ -154,13 +157,9 @@ def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
             good = may_be_similar(sketches[a], sketches[a + apart], sizes[a], sizes[a + apart], percent / 100 - SLACK)
             found.append(np.stack([a[good], a[good] + apart]))
         labels = merged_labels(len(frame), *np.concatenate(found, axis=1))
-        # Chunks of a very large band join one family; the exact comparison sorts it out.
-        split = np.flatnonzero(frame["members"].to_numpy() > 2 * BLOCK_TEXTS)
-        split = split[np.unique(labels[split], return_index=True)[1]]
-        return pd.DataFrame({"a": np.r_[ids, ids[split]], "b": np.r_[ids[labels], frame["hub"].to_numpy()[split]]}
-                            ).query("a != b").drop_duplicates()
+        return pd.DataFrame({"a": ids, "b": ids[labels]}).query("a != b").drop_duplicates()
 
-    return map_whole_groups(rows, ["band", "chunk"], ["doc_id"], link, "a long, b long")
+    return map_whole_groups(rows, ["band"], ["doc_id"], link, "a long, b long").unionByName(crowd)
 
 
 def compared(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
