@@ -6,8 +6,10 @@ links; a second one starts from the hosts that rules block and follows links bac
 who links to bad hosts is suspect.  A host is blocked if distrust has more than a given share of
 the two, and allowed without any evidence.
 
-A host and the domain above it count as linked both ways.  A null URL, or one without
-``://``, has an empty host and path, which no rule fits.  Every row gives one row.
+Every domain above a host is part of the graph, linked both ways with the level below, so
+hosts under a shared domain pass on trust and distrust.  Top-level domains are not: anyone may
+register a name there.  A null URL, or one without ``://``, has an empty host and path, which no
+rule fits.  Every row gives one row.
 """
 
 from __future__ import annotations
@@ -22,6 +24,11 @@ from reelstats.llm.shared import if_small, lower_ascii, written
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
+# Numeric addresses have no domains above them, and a name has at most 253 characters.
+HAS_DOMAINS = r"size(split(host, '[.]')) > 2 AND length(host) <= 253 AND NOT host RLIKE r'[.][0-9]+(:[0-9]*)?$'"
+LEVELS = """transform(sequence(2, size(split(host, '[.]')) - 1), k -> struct(
+    substring_index(host, '.', -k - 1) AS below, substring_index(host, '.', -k) AS above))"""
+
 # (verdict, host, path): the host and all its subdomains, where the path starts so.
 RULES = (
     ("allow", "org", "/"),
@@ -58,10 +65,10 @@ def host_links(pages: DataFrame) -> DataFrame:
         .select("source", lower_ascii(F.col("target")).alias("target"))
         .groupBy("source", "target").agg(F.count("*").cast("double").alias("weight")))
     hosts = pages.select("host").unionByName(linked.select(F.col("target").alias("host"))).distinct()
-    above = hosts.select("host", F.regexp_extract("host", r"^[^.]*\.(.*)$", 1).alias("domain"))
-    levels = above.join(hosts.select(F.col("host").alias("domain")), "domain").select(
-        F.explode(F.array(F.struct(F.col("host").alias("source"), F.col("domain").alias("target")),
-                          F.struct(F.col("domain").alias("source"), F.col("host").alias("target")))).alias("l"))
+    levels = (hosts.filter(F.expr(HAS_DOMAINS)).select(F.explode(F.expr(LEVELS)).alias("l")).select("l.*").distinct()
+              .select(F.explode(F.array(F.struct(F.col("below").alias("source"), F.col("above").alias("target")),
+                                        F.struct(F.col("above").alias("source"), F.col("below").alias("target"))))
+                      .alias("l")))
     return (linked.unionByName(levels.select("l.*", F.lit(1.0).alias("weight")))
             .filter("source <> target AND source <> '' AND target <> ''")
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
