@@ -46,7 +46,7 @@ PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 def byte_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     """Encode text with a byte-level BPE vocabulary in the JSON format of ``tokenizers``.
 
-    Strings of special tokens in a text are ordinary text.
+    A token that the file adds to the vocabulary, such as an end mark, has its own id in a text.
     """
     import tiktoken
 
@@ -55,12 +55,12 @@ def byte_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
     content = json.loads(vocabulary)
-    special = {token["content"] for token in content["added_tokens"]}
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): rank
-             for token, rank in content["model"]["vocab"].items() if token not in special}
-    full, quick = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+             for token, rank in content["model"]["vocab"].items() if token not in added}
+    full, quick = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
                    for name, pattern in (("full", PIECES), ("quick", SINGLE_SPACED)))
-    return lambda text: (full if DOUBLE_SPACE.search(text) else quick).encode_ordinary(text)
+    return lambda text: (full if DOUBLE_SPACE.search(text) else quick).encode(text, allowed_special="all")
 
 
 def near_equal_parts(sizes: Sequence[int], parts: int) -> list[tuple[int, list[int]]]:

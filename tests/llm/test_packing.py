@@ -4,7 +4,7 @@ import os
 import numpy as np
 import pytest
 
-from reelstats.llm.packing import pack_documents, spread
+from reelstats.llm.packing import byte_encoder, pack_documents, spread
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -42,6 +42,16 @@ def test_pieces_put_every_document_together_again(odd_docs, no_docs):
     assert pack_documents(no_docs, VOCABULARY).count() == 0
 
 
+@pytest.mark.parametrize("text", ["<|endoftext|>", "one<|endoftext|>two", "one  <|endoftext|>  two \n",
+                                  "<|endoftext|><|endoftext|> <|endoftext", "a <|endoftext|> b"])
+def test_added_tokens_in_a_text_keep_their_id(text):
+    from tokenizers import Tokenizer
+
+    with open(VOCABULARY, encoding="utf-8") as file:
+        ids = byte_encoder(file.read())(text)
+    assert ids == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_differencing_fills_windows_evenly(seed):
     rng = np.random.default_rng(seed)
