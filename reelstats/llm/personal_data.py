@@ -1,14 +1,14 @@
 """Finding personal data: patterns propose, checksums confirm, context adjusts the score.
 
 Kinds in order: email, ip, card (16 to 19 digits passing Luhn), phone (international form),
-iban (passing mod-97) and national_id (three, two and four digits, only beside a word that
-announces one).  Words announcing a kind shortly before a span raise its score.  The first
-four kinds are certain enough to be reported without context.
+iban (as long as its country's are, passing mod-97) and national_id (three, two and four digits,
+only beside a word that announces one).  Words announcing a kind shortly before a span raise its
+score.  The first four kinds are certain enough to be reported without context.
 
 Offsets count code points, ends are exclusive.  Matches of a kind are leftmost and don't
-overlap; a match that fails its check is dropped and not tried again in part.  The whole
-text is searched in time proportional to its length.  A null text counts as empty and gives
-no spans; every input row gives one output row.
+overlap; a match that fails its check is dropped and not tried again in part, but an iban may
+begin inside a failed one.  The whole text is searched in time proportional to its length.  A
+null text counts as empty and gives no spans; every input row gives one output row.
 """
 
 from __future__ import annotations
@@ -30,10 +30,22 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN_START = re.compile(r"\b[A-Z]{2}[0-9]{2}")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 DIGIT = re.compile("[0-9]")
 
+# Countries by the length of their IBANs, those that use them without being registered included.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = {country: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+                            + rf"(?: ?[A-Z0-9]{{{length % 4}}})" * (length % 4 > 0) + r"\b")
+        for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.9, "national_id": 0.3}
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|mail|contact|write)\b", re.I),
@@ -69,6 +81,16 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    done = 0
+    for start in IBAN_START.finditer(text):
+        form = IBAN.get(start[0][:2])
+        m = form.match(text, start.start()) if form and start.start() >= done else None
+        if m and passes_mod97(m[0].replace(" ", "")):
+            done = m.end()
+            yield m.span()
+
+
 def digits_of(text: str) -> str:
     return "".join(DIGIT.findall(text))
 
@@ -88,9 +110,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= len(digits_of(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if passes_mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in ibans(text):
+        yield "iban", start, end
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", *m.span()
 

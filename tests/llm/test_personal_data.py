@@ -47,6 +47,15 @@ def test_checksums_and_context():
     assert low["score"] < high["score"]
 
 
+def test_ibans_end_where_their_country_says():
+    for iban in ("BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES91 2100 0418 4502 0005 1332",
+                 "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947"):
+        for code in (iban, iban.replace(" ", "")):
+            for after in ("", " BIC", " SWIFT CODE", " 1234 5678", ", BIC"):
+                assert ("iban", 0, len(code)) in found(code + after)
+    assert found("SE12 ABCD EFGH ES91 2100 0418 4502 0005 1332 BIC") == [("iban", 15, 44)]
+
+
 def test_long_texts_take_linear_time():
     for text in ("a" * 300_000 + "@", "1" * 300_000, "1." * 150_000, "a@" * 150_000, "+1" * 150_000,
                  string.ascii_letters * 5_000):
