@@ -91,11 +91,17 @@ def plan_curriculum(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     counted), whole (full uses), part (words of one more use) and positions (the time in
     [0, 1] of each use; empty if unused, which sorts last).
     """
-    sized = written(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                                F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0))
-                                .cast("long").alias("size"),
-                                F.xxhash64(F.col(doc_id)).alias("draw"),
-                                F.monotonically_increasing_id().alias("row")), "sizes")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
+                       F.col(text).alias("text"), F.col(source).alias("source"))
+    return plan_rows(rows, weights, schedules, most_repeats).drop("row")
+
+
+def plan_rows(rows: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence[Sequence[float]] = SCHEDULES,
+              most_repeats: float = MOST_REPEATS) -> DataFrame:
+    """The plan of ``rows`` (row, doc_id, text, source), with the key ``row`` of each as a further column."""
+    sized = written(rows.select("row", "doc_id", "source",
+                                F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                                F.xxhash64("doc_id").alias("draw")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = written(source_targets(totals, weights, most_repeats), "targets")
     runs = F.ceil(F.col("documents") / RUN_ROWS)
@@ -126,7 +132,7 @@ def plan_curriculum(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     times = F.when(uses > 0, F.transform(F.sequence(F.lit(0).cast("long"), uses - 1), position)
                    ).otherwise(F.array().cast("array<double>"))
-    return (placed.select("doc_id", "source", "size", "source_size", "target",
+    return (placed.select("row", "doc_id", "source", "size", "source_size", "target",
                           (F.col("whole") * F.col("size") + F.col("part")).alias("taken"),
                           "whole", "part", times.alias("positions"))
             .orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))), "doc_id"))
@@ -143,13 +149,16 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
                 **options) -> DataFrame:
     """The training stream: ``docs`` with each use of a document as a row, in training order.
 
-    A use in part keeps the first words only.  Rows that share an id follow the
-    decision made for one of them.
+    A use in part keeps the first words only.  Each row follows its own plan, also among
+    rows that share an id or have none.
     """
-    plan = plan_curriculum(docs, doc_id, text, source, **options).dropDuplicates(["doc_id"])
-    uses = plan.select("doc_id", "whole", "part", F.posexplode("positions").alias("use", "position"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("key"))
-    cut = F.when(F.col("use") >= F.col("whole"), first_words(F.col(f"doc.`{text}`"), F.col("part")))
-    return (rows.join(if_small(written(uses, "uses"), USE_ROWS), F.col("key").eqNullSafe(F.col("doc_id")))
-            .withColumn("doc", F.col("doc").withField(f"`{text}`", F.coalesce(cut, F.col(f"doc.`{text}`"))))
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    field = lambda name: F.col(f"doc.`{name}`")
+    plan = plan_rows(rows.select("row", field(doc_id).alias("doc_id"), field(text).alias("text"),
+                                 field(source).alias("source")), **options)
+    uses = plan.select("row", "whole", "part", F.posexplode("positions").alias("use", "position"))
+    cut = F.when(F.col("use") >= F.col("whole"), first_words(field(text), F.col("part")))
+    return (rows.join(if_small(written(uses, "uses"), USE_ROWS), "row")
+            .withColumn("key", field(doc_id))
+            .withColumn("doc", F.col("doc").withField(f"`{text}`", F.coalesce(cut, field(text))))
             .repartitionByRange("position", "key").sortWithinPartitions("position", "key").select("doc.*"))

@@ -71,3 +71,13 @@ def test_stream_holds_every_use(odd_docs, no_docs):
     assert words == {k: r.taken for k, r in plan.items() if r.positions}
     assert mix_sources(odd_docs).columns == odd_docs.columns
     assert plan_curriculum(no_docs).count() == 0 and mix_sources(no_docs).count() == 0
+
+
+def test_rows_without_ids_follow_their_own_plans(odd_docs):
+    docs = odd_docs.withColumn("doc_id", F.lit(None).cast("long"))
+    taken, found = {}, {}
+    for r in plan_curriculum(docs).collect():
+        taken[r.source] = taken.get(r.source, 0) + r.taken
+    for r in mix_sources(docs).collect():
+        found[r.source] = found.get(r.source, 0) + len(WORDS.findall(r.text or ""))
+    assert found == {source: words for source, words in taken.items() if words}
