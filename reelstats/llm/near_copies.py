@@ -14,7 +14,8 @@ more two sets share.
 Two texts are linked if their sets' intersection is at least ``percent`` of their union.  A
 text with fewer words than a shingle has its whole sequence as one; a null text or one without
 words has an empty set and no links.  A row without an id takes no part and stays.  A-Z are
-lower-cased.  A pair just at the limit is missed by all bands about twice in a million times.
+lower-cased.  Of a million pairs just at a limit of 80 %, about three are missed: two share no
+band, and one looks too different by its registers.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from reelstats.session import ship_package
 BANDS, BAND_REGISTERS = 25, 4
 REGISTERS = BANDS * BAND_REGISTERS
 BASE, RATE = 1.02, 20.0  # of the logarithmic scale and the exponential distribution
-SLACK = 0.15             # a pair goes on if its likeliest similarity is at most so much too low
+SLACK = 0.21             # a pair goes on if its likeliest similarity is at most so much too low
 
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1_000_000
 CHUNK_BYTES = 1 << 20

@@ -1,3 +1,4 @@
+import math
 import re
 
 import numpy as np
@@ -103,3 +104,17 @@ def test_groups_arrive_whole(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     truth = pd.Series(np.sqrt(np.arange(500)).astype(int) % 9).value_counts()
     assert {r.k: r.n for r in rows} == truth.to_dict() and len(rows) == 9
+
+
+def test_registers_rarely_drop_a_pair_at_the_limit():
+    n, similarity = near_copies.REGISTERS, 0.8
+    counts = [(larger, smaller) for larger in range(n + 1) for smaller in range(n + 1 - larger)]
+    one = np.array([[1] * a + [0] * (n - a) for a, _ in counts])
+    other = np.array([[0] * a + [1] * b + [0] * (n - a - b) for a, b in counts])
+    same_size = np.ones(len(counts))
+    kept = near_copies.may_be_similar(one, other, same_size, same_size, similarity - near_copies.SLACK)
+    # The chance that a register of one set is larger than that of an equally large one.
+    apart = -math.log1p(-(1 - similarity) / 2 * (1 - 1 / near_copies.BASE)) / math.log(near_copies.BASE)
+    lost = sum(math.comb(n, a) * math.comb(n - a, b) * apart ** (a + b) * (1 - 2 * apart) ** (n - a - b)
+               for (a, b), keep in zip(counts, kept) if not keep)
+    assert lost < 2e-6
