@@ -32,8 +32,10 @@ def frequent_winners(rows: DataFrame, share: float = FREQUENT) -> DataFrame:
     ``rows`` has the columns digest and rank; best is the largest rank.  The
     candidates are counted again exactly, and the result has at most 1 / share rows.
     """
-    items = rows.freqItems(["digest"], share).select(F.explode("digest_freqItems").alias("digest"))
-    return (rows.join(F.broadcast(items), "digest", "left_semi")
+    # As text, because freqItems doesn't recognise equal binary values.
+    items = (rows.select(F.hex("digest").alias("name")).freqItems(["name"], share)
+             .select(F.explode("name_freqItems").alias("name")))
+    return (rows.join(F.broadcast(items), F.hex("digest") == F.col("name"), "left_semi")
             .groupBy("digest").agg(F.max("rank").alias("best"), F.count("*").alias("copies")))
 
 

@@ -2,7 +2,9 @@ import collections
 import hashlib
 import string
 
-from reelstats.llm.exact_copies import drop_exact_copies, frequent_winners, mark_exact_copies
+from pyspark.sql import functions as F
+
+from reelstats.llm.exact_copies import drop_exact_copies, frequent_winners, mark_exact_copies, text_digest
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -46,6 +48,13 @@ def test_frequent_texts_are_few_and_counted_exactly(spark):
     assert len(winners) <= 20 and winners["hot"].copies == 334 and winners["hot"].best == 999
 
 
+def test_frequent_digest_at_the_start_of_partitions_is_found(spark):
+    texts = spark.range(0, 30_000, 1, 4).selectExpr("id AS rank", "IF(id % 7500 < 2500, 'hot', CAST(id AS string)) AS text")
+    winners = frequent_winners(texts.select("rank", text_digest(F.col("text")).alias("digest"))).collect()
+    hot = hashlib.sha256(b"hot").digest()
+    assert [(r.copies, r.best) for r in winners if r.digest == hot] == [(10_000, 24_999)]
+
+
 def test_empty_table(no_docs):
     assert mark_exact_copies(no_docs).count() == 0
     assert drop_exact_copies(no_docs).count() == 0
