@@ -14,11 +14,13 @@ from reelstats.llm import (
     curriculum,
     exact_copies,
     near_copies,
+    near_vectors,
     packing,
     personal_data,
     quality,
     repeated_passages,
     url_trust,
+    vector_codes,
     vector_search,
 )
 from reelstats.llm.shared import read_table
@@ -100,3 +102,16 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, with what that loses, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, how many others have a cosine of 0.9 or more with it, and its group."""
+    return near_vectors.near_vector_components(read_table(spark, folder, "embeddings"))

@@ -39,6 +39,17 @@ def if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def join_classes(rows: DataFrame, classes: DataFrame, keys: list[str], copies: str, total: int) -> DataFrame:
+    """Give each of ``total`` rows the columns of its class, without one task for a class that many share.
+
+    ``classes`` is a written table with one row per ``keys`` and the number of rows in ``copies``.
+    At most a thousand classes hold over a thousandth of all rows each; these are broadcast.
+    """
+    often = F.col(copies) * 1000 > total
+    hot = F.broadcast(classes.filter(often))
+    return rows.join(hot, keys).unionByName(rows.join(hot.select(keys), keys, "left_anti").join(classes.filter(~often), keys))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z only; every other character stays as it is."""
     plain = F.octet_length(text) == F.char_length(text)
