@@ -34,6 +34,8 @@ PIECES = rf"{CONTRACTIONS}| ?\p{{L}}++| ?\p{{N}}++| ?[^\s\p{{L}}\p{{N}}]++|\s++$
 # The same for text without two white-space characters in a row, in half the time.
 SINGLE_SPACED = rf"{CONTRACTIONS}| ?\p{{L}}+| ?\p{{N}}+| ?[^\s\p{{L}}\p{{N}}]+|\s"
 DOUBLE_SPACE = re.compile(r"\s\s")
+# The patterns above may step back through a run of white space; very long ones exceed their stack.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 END_ID = 1
 CAPACITY = 2048
@@ -49,6 +51,7 @@ def byte_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     A token that the file adds to the vocabulary, such as an end mark, has its own id in a text.
     """
     import tiktoken
+    import tokenizers
 
     # The file writes printable bytes as themselves and the others as characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -60,7 +63,16 @@ def byte_encoder(vocabulary: str) -> Callable[[str], list[int]]:
              for token, rank in content["model"]["vocab"].items() if token not in added}
     full, quick = (tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
                    for name, pattern in (("full", PIECES), ("quick", SINGLE_SPACED)))
-    return lambda text: (full if DOUBLE_SPACE.search(text) else quick).encode(text, allowed_special="all")
+    patient = tokenizers.Tokenizer.from_str(vocabulary)  # slower, but takes any text
+
+    def encode(text: str) -> list[int]:
+        if not DOUBLE_SPACE.search(text):
+            return quick.encode(text, allowed_special="all")
+        if LONG_SPACE.search(text):
+            return patient.encode(text, add_special_tokens=False).ids
+        return full.encode(text, allowed_special="all")
+
+    return encode
 
 
 def near_equal_parts(sizes: Sequence[int], parts: int) -> list[tuple[int, list[int]]]:

@@ -61,3 +61,13 @@ def test_differencing_fills_windows_evenly(seed):
     sums = [sum(sizes[k] for k in w) for w in windows]
     assert max(sums) <= 2048 and len(windows) <= 1.05 * sum(sizes) / 2048 + 1
     assert spread([], 8) == [] and spread([8], 8) == [[0]] and len(spread([5, 5, 5], 8)) == 3
+
+
+@pytest.mark.parametrize("space", [" ", "\t", "\n", " \n"])
+def test_very_long_white_space(space):
+    from tokenizers import Tokenizer
+
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encode = byte_encoder(file.read())
+    text = "x" + space * (2_000_000 // len(space)) + "y  z"
+    assert encode(text) == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
