@@ -16,13 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.shared import BROADCAST_ROWS, if_small, lower_ascii, written
-from reelstats.session import ship_package
+from reelstats.llm.shared import if_small, lower_ascii, written
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -77,19 +74,6 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def small_scores(ways: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    """(kind, host, score) of one kind, once a further step hardly changes the scores."""
-    places, hosts = pd.factorize(pd.concat([ways["at"], ways["to"], seeds["host"]]))
-    at, to, seeded = np.split(places, [len(ways), 2 * len(ways)])
-    start = np.bincount(seeded, seeds["seed"], len(hosts))
-    before, scores = np.zeros(len(hosts)), start
-    while np.abs(scores - before).sum() > TOLERANCE * scores.sum():
-        before = scores
-        scores = (1 - DAMPING) * start + DAMPING * np.bincount(to, before[at] * ways["share"], len(hosts))
-    kind = (ways if len(ways) else seeds)["kind"].iloc[0]
-    return pd.DataFrame({"kind": kind, "host": hosts, "score": scores})
-
-
 def settled(before: DataFrame, after: DataFrame) -> bool:
     """Whether the scores of neither kind changed by more than the tolerance in all."""
     both = (after.select("kind", "host", "score", F.col("score").alias("change"))
@@ -99,13 +83,11 @@ def settled(before: DataFrame, after: DataFrame) -> bool:
     return moved.filter(F.col("change") > TOLERANCE * F.col("score")).isEmpty()
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, steps: int | None = None,
-                 small: int = BROADCAST_ROWS) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, steps: int | None = None) -> DataFrame:
     """(host, trust, distrust) by personalised PageRank from ``seeds`` (host, trust, distrust).
 
     Both kinds share each step's join: trust along the links, distrust against them.  Steps
-    are repeated until the scores hardly change, or ``steps`` times if given.  A graph of at
-    most ``small`` links and seeds takes all its steps in one task a kind.
+    are repeated until the scores hardly change, or ``steps`` times if given.
     """
     ways = links.select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("source").alias("at"), F.col("target").alias("to"), "weight"),
@@ -117,11 +99,6 @@ def spread_trust(links: DataFrame, seeds: DataFrame, steps: int | None = None,
     start = written(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")).filter("seed > 0"), "seeds")
     total = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
-    if steps is None and ways.select("kind").unionAll(start.select("kind")).limit(small + 1).count() <= small:
-        ship_package(links.sparkSession)
-        scores = (ways.groupBy("kind").cogroup(start.groupBy("kind"))
-                  .applyInPandas(small_scores, "kind string, host string, score double"))
-        return scores.groupBy("host").agg(total("trust"), total("distrust"))
     given = start.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
     scores = start.select("kind", "host", F.col("seed").alias("score"))
     before, step = scores, 0
