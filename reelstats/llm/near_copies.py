@@ -13,7 +13,8 @@ more two sets share.
 
 Two texts are linked if their sets' intersection is at least ``percent`` of their union.  A
 text with fewer words than a shingle has its whole sequence as one; a null text or one without
-words has an empty set and no links.  A row without an id takes no part and stays.  A-Z are
+words has an empty set and no links.  A row without an id takes no part and stays.  Rows that share
+an id count as one document: what any of their texts links to is in its component.  A-Z are
 lower-cased.  Of a million pairs just at a limit of 80 %, about three are missed: two share no
 band, and one looks too different by its registers.
 """
@@ -270,10 +271,12 @@ def near_copy_components(docs: DataFrame, words: int = 5, percent: int = 80, doc
     return rows.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id",
-                     text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, one text of each component, with all their columns."""
-    marks = near_copy_components(docs, words, percent, doc_id, text)
-    dropped = written(marks.filter("NOT kept").select(F.col("doc_id").alias("dropped")).distinct(), "dropped")
-    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("key"))
-    return rows.join(if_small(dropped), F.col("key") == F.col("dropped"), "left_anti").select("doc.*")
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, one text of each component, with all their columns.
+
+    Every row counts for itself, whatever its id.
+    """
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-docs")
+    marks = near_copy_components(rows.select("row", F.col("doc")[text].alias("text")), words, percent, "row")
+    dropped = written(marks.filter("NOT kept").select("doc_id"), "dropped")
+    return rows.join(if_small(dropped), F.col("row") == F.col("doc_id"), "left_anti").select("doc.*")

@@ -1,3 +1,4 @@
+import collections
 import math
 import re
 
@@ -67,10 +68,21 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(rows) == odd_docs.count()
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
     kept = drop_near_copies(odd_docs)
-    assert kept.columns == odd_docs.columns and {r.doc_id for r in kept.collect()} == {r.doc_id for r in rows if r.kept}
+    # One of each text stays; those without words are no copies of each other.
+    words = lambda text: tuple(sorted(shingles(text, 5)))
+    number = collections.Counter(words(r.text) for r in odd_docs.collect())
+    assert kept.columns == odd_docs.columns
+    assert collections.Counter(words(r.text) for r in kept.collect()) == {w: 1 if w else n for w, n in number.items()}
     assert near_copy_components(no_docs).count() == 0 and drop_near_copies(no_docs).count() == 0
 
 
+def test_a_text_of_its_own_stays_whatever_its_id(spark):
+    first, other, last = (" ".join(f"{letter}{n}" for n in range(60)) for letter in "abc")
+    rows = [(3, first), (5, first + " more"), (5, other), (7, last), (None, last)]
+    kept = [r.text for r in drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()]
+    assert len(kept) == 3 and {other, last} < set(kept) and set(kept) & {first, first + " more"}
+
+
 def test_sketches_merge_and_tell_similarity():
     rng = np.random.default_rng(2)
     draw = lambda n: rng.integers(0, 2 ** 63, n).astype(np.uint64)
