@@ -50,11 +50,9 @@ def mark_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                                text_digest(F.col(text)).alias("digest")), "digests")
     winners = F.broadcast(written(frequent_winners(rows, share), "winners"))
     common = rows.join(winners, "digest")
-    group = Window.partitionBy("digest")
-    rest = (rows.join(winners, "digest", "left_anti")
-            .select("digest", "rank", F.max("rank").over(group).alias("best"),
-                    F.count("*").over(group).alias("copies")))
-    return common.select("digest", "rank", "best", "copies").unionByName(rest).select(
+    others = rows.join(winners, "digest", "left_anti")
+    rest = others.join(others.groupBy("digest").agg(F.max("rank").alias("best"), F.count("*").alias("copies")), "digest")
+    return common.unionByName(rest).select(
         F.col("rank.id").alias("doc_id"), F.col("best.id").alias("keep_id"),
         F.col("copies").alias("group_size"), (F.col("rank") == F.col("best")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -42,7 +42,7 @@ def if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 def join_classes(rows: DataFrame, classes: DataFrame, keys: list[str], copies: str, total: int) -> DataFrame:
     """Give each of ``total`` rows the columns of its class, without one task for a class that many share.
 
-    ``classes`` is a written table with one row per ``keys`` and the number of rows in ``copies``.
+    ``classes`` has one row per ``keys`` and the number of its rows in ``copies``.
     At most a thousand classes hold over a thousandth of all rows each; these are broadcast.
     """
     often = F.col(copies) * 1000 > total
@@ -63,18 +63,19 @@ def connected(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     every node's larger neighbours to its smallest one, then its smaller neighbours
     likewise, which halves paths; the links left at the end are stars.  Rounds are
     written to the shared folder, so no lineage builds up and nothing but a count
-    reaches the driver.  Minima are pre-aggregated before each shuffle, so a node
-    with very many neighbours doesn't load one task.
+    reaches the driver.  Minima are pre-aggregated before each shuffle and handed to the
+    neighbours by ``join_classes``, so a node with very many of them doesn't load one task.
     """
     edges = written(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
                     .filter("u > v").distinct(), "links")
     while True:
+        number = edges.count()
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = (edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(low, "u")
+        low = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")).select("u", F.least("u", "m").alias("m"), "n")
+        large = (join_classes(edges.select(F.col("v").alias("u"), F.col("u").alias("v")), low, ["u"], "n", number)
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        floor = large.groupBy("u").agg(F.min("v").alias("m"))
-        stars = (large.join(floor, "u")
+        floor = large.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        stars = (join_classes(large, floor, ["u"], "n", number)
                  .select(F.explode(F.array(F.struct(F.col("u"), F.col("m").alias("v")),
                                            F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
                          .alias("e")).select("e.*").filter("u > v").distinct())
