@@ -183,7 +183,11 @@ def activity_threshold(counts: DataFrame, p: float = 0.75, col: str = "count") -
     count, bounded by the number of months covered), and the running total over
     that histogram finds the position, so no title-sized data is sorted.
     """
-    hist = counts.groupBy(col).agg(F.count(F.lit(1)).alias("freq"))
+    return threshold_of_histogram(counts.groupBy(col).agg(F.count(F.lit(1)).alias("freq")), p, col)
+
+
+def threshold_of_histogram(hist: DataFrame, p: float = 0.75, col: str = "count") -> DataFrame:
+    """The same from the number of titles (``freq``) with each count."""
     ordered = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy()
     ranked = (hist.withColumn("upto", F.sum("freq").over(ordered))
@@ -339,7 +343,8 @@ def catalogue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         entry = F.struct("title", "year", "runtimeMinutes", F.sort_array("genres").alias("genres"))
         return titles.groupBy("id").agg(F.min(entry).alias(name))
 
-    both = entries(before, "old").join(entries(after, "new"), "id", "full_outer")
+    both = (entries(before, "old").unionByName(entries(after, "new"), allowMissingColumns=True).groupBy("id")
+            .agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new")))
     change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
               .otherwise("changed"))
     return (both.where(~F.col("old").eqNullSafe(F.col("new")))

@@ -67,13 +67,18 @@ def stream_input(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
 
 
+def input_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """path, length and modificationTime of all files of the named raw inputs."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .load([f"{folder.rstrip('/')}/{name}.parquet" for name in names]).select("path", "length", "modificationTime"))
+
+
 def inputs_stamp(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
     """A text that changes whenever files of the named raw inputs are replaced, added or removed.
 
     Only names, sizes and times of the files are looked at, not their content.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load([f"{folder.rstrip('/')}/{name}.parquet" for name in names]))
+    files = input_files(spark, folder, names)
     row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{row[0]}-{row[1]}"
 
@@ -115,3 +120,23 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
         return None
     row = runs.agg(F.max(F.struct("published", "folder")).alias("r")).first()["r"]
     return row["folder"] if row else None
+
+
+def resumable_run(spark: SparkSession, root: str, folder: str, growing: Sequence[str], fixed: Sequence[str]) -> str:
+    """The latest run under ``root`` if it may go on with the inputs in ``folder``, else a new one.
+
+    The ``growing`` inputs may have new files, but those that the run knows must be unchanged.
+    The ``fixed`` inputs must be as they were.
+    """
+    now, still = input_files(spark, folder, growing), input_files(spark, folder, fixed)
+    run = latest_run(spark, root)
+    if run:
+        known = spark.read.parquet(f"{run}/inputs")
+        changed = (known.join(now.unionByName(still), known.columns, "left_anti")
+                   .unionByName(still.join(known, known.columns, "left_anti")))
+        if changed.isEmpty():
+            now.join(known, known.columns, "left_anti").write.mode("append").parquet(f"{run}/inputs")
+            return run
+    run = new_run_folder(root)
+    now.unionByName(still).write.parquet(f"{run}/inputs")
+    return publish_run(spark, root, run)

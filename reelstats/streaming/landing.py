@@ -1,100 +1,45 @@
-"""Streaming ingestion of landed files: checked and ingested once each.
+"""Landed files checked and ingested as a stream, each once.
 
-The input is any stream of (path, modificationTime, length, content) rows, such
-as ``spark.readStream.format("binaryFile").load(landing_folder)``.  Each
-micro-batch verifies its files against the manifest, records the verdicts,
-quarantines failed files and bad lines and appends the accepted votes.  Every
-output is an append-only table committed under the micro-batch id, so a batch
-replayed after a restart is skipped instead of written twice, and a path
-verified by an earlier batch is not processed again.
+The input is any stream of (path, modificationTime, length, content) rows, such as
+``stream_landing_folder``.  Every output is written by Spark's own file sink, which neither loses
+nor repeats rows across restarts:
+
+* ``verdicts``: the checksum verdict of every file, with the content of failed ones,
+* ``lines``: the lines of the vote members of archives that passed,
+* ``votes``: accepted votes, and ``rejected``: bad lines and unusable archives, with the reason.
+
+The last two read ``lines`` as a stream, so an archive is opened once for its votes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelstats.schemas import LANDED_FILES
 from reelstats.session import work_path
 from reelstats.sources import landed as L
-from reelstats.sources.tables import read_input, stream_input
-from reelstats.streaming.snapshots import AppendLogTable
-
-VERDICTS = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("md5", T.StringType()),
-    T.StructField("expected", T.StringType()), T.StructField("ok", T.BooleanType()),
-    T.StructField("batch", T.LongType()),
-])
-FAILED = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("md5", T.StringType()),
-    T.StructField("expected", T.StringType()), T.StructField("content", T.BinaryType()),
-])
-VOTES = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("userId", T.LongType()),
-    T.StructField("movieId", T.LongType()), T.StructField("rating", T.DoubleType()),
-    T.StructField("timestamp", T.LongType()),
-])
-BAD_LINES = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-])
-REJECTED = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("member", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-
-
-def landing_tables(spark: SparkSession, out_dir: str) -> dict[str, AppendLogTable]:
-    """The append-only tables a landing stream writes under ``out_dir``."""
-    schemas = {"verdicts": VERDICTS, "failed": FAILED, "votes": VOTES,
-               "quarantine": BAD_LINES, "rejected": REJECTED}
-    return {name: AppendLogTable(spark, f"{out_dir}/{name}", schema)
-            for name, schema in schemas.items()}
-
+from reelstats.sources.tables import read_input, resumable_run, stream_input
 
-def run_landing_stream(spark: SparkSession, files: DataFrame, manifest: DataFrame,
-                       out_dir: str) -> str:
-    """Check and ingest a stream of landed files into ``out_dir``.
 
-    Appends, per micro-batch, to ``verdicts`` (checksum verdict per file),
-    ``failed`` (files that failed their check, with their content), ``votes``
-    (accepted vote rows), ``quarantine`` (bad lines) and ``rejected`` (archives
-    without a usable vote member).  Each table commits under the micro-batch
-    id, so a batch replayed after a restart is skipped, and a path verified by
-    an earlier batch is not processed again.
-    """
-    expected = manifest.select("path", "md5")
-    tables = landing_tables(spark, out_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        bid = str(batch_id)
-        if tables["votes"].has_batch(bid):
-            return
-        earlier = tables["verdicts"].read().where(F.col("batch") < batch_id).select("path")
-        batch = batch.join(earlier, "path", "left_anti").select("path", "content")
-        verdicts = (L.verify_checksums(batch, expected.join(batch.select("path"), "path",
-                                                            "left_semi"))
-                    .where(F.col("md5").isNotNull())
-                    .withColumn("batch", F.lit(batch_id).cast("long")))
-        tables["verdicts"].commit(verdicts, bid)
-        checked = tables["verdicts"].read().where(F.col("batch") == batch_id)
-        tables["failed"].commit(batch.join(checked.where(~F.col("ok")), "path"), bid)
-        passed = batch.join(checked.where(F.col("ok")).select("path"), "path", "left_semi")
-        lines = L.landed_lines(passed, [L.VOTES]).persist()
-        try:
-            votes, quarantine = L.parse_vote_lines(lines)
-            tables["quarantine"].commit(quarantine, bid)
-            tables["rejected"].commit(L.rejected_files(lines), bid)
-            tables["votes"].commit(votes, bid)
-        finally:
-            lines.unpersist()
+def run_landing_stream(spark: SparkSession, files: DataFrame, manifest: DataFrame, out_dir: str) -> None:
+    """Check and ingest what the stream ``files`` has to offer into the tables of ``out_dir``."""
+    def write(**tables: DataFrame) -> None:
+        queries = [rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
+                   .option("checkpointLocation", f"{out_dir}/progress/{name}").trigger(availableNow=True).start()
+                   for name, rows in tables.items()]
+        for query in queries:
+            query.awaitTermination()
 
-    query = (files.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return out_dir
+    expected = manifest.select("path", F.lower("md5").alias("expected"))
+    checked = (files.select("path", "content", F.md5("content").alias("md5")).join(expected, "path", "left")
+               .withColumn("ok", F.coalesce(F.col("expected") == F.col("md5"), F.lit(True))))
+    write(verdicts=checked.select("path", "md5", "expected", "ok", F.when(~F.col("ok"), F.col("content")).alias("content")),
+          lines=L.landed_lines(checked.where("ok"), [L.VOTES]))
+    lines = spark.readStream.schema(f"{L.LINE_SCHEMA}, source string").parquet(f"{out_dir}/lines")
+    votes, bad = L.parse_vote_lines(lines)
+    unusable = L.rejected_files(lines).select("path", F.lit(None).cast("long").alias("line_no"), F.col("member").alias("line"), "reason")
+    write(votes=votes, rejected=bad.unionByName(unusable))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,14 +53,12 @@ def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("path", F.substring_index(F.col("path"), base + "/", -1))
 
 
-def read_landed_votes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All votes appended so far by the landing stream."""
-    return landing_tables(spark, out_dir)["votes"].read()
-
-
 def stream_landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Votes of the landed archives that passed their check, ingested as a stream."""
-    out_dir = work_path(spark, "stream-landing", tables_dir)
+    """Votes of the landed archives that passed their check, ingested as a stream.
+
+    A new stream starts if files that were read have been replaced or removed, or the manifest changed.
+    """
+    run = resumable_run(spark, work_path(spark, "landing-stream", tables_dir), tables_dir, ["landed_files"], ["file_manifest"])
     run_landing_stream(spark, stream_input(spark, tables_dir, "landed_files"),
-                       read_input(spark, tables_dir, "file_manifest"), out_dir)
-    return read_landed_votes(spark, out_dir)
+                       read_input(spark, tables_dir, "file_manifest"), run)
+    return spark.read.parquet(f"{run}/votes")

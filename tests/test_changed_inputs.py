@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from reelstats.plans import curation_job, dashboard, landing_job
 from reelstats.sources import landed as L
 from reelstats.sources.tables import read_input, stream_input
-from reelstats.streaming.monthly import monthly_ratings_upsert
-from reelstats.streaming.snapshots import AppendLogTable
+from reelstats.streaming.merges import monthly_ratings_upsert
 
 
 def streamed_rows(spark, folder, out):
@@ -90,11 +89,3 @@ def test_landed_files_alone_can_be_ingested(spark, sf001, scratch):
     shutil.copy(f"{sf001}/landed_files.parquet", scratch)
     for query in (landing_job.ingest_archive_votes, landing_job.ingest_archive_links, landing_job.ingest_title_dump):
         assert query(spark, scratch).count() > 0
-
-
-def test_appended_rows_are_written_once(spark, scratch):
-    row = spark.range(1)
-    table = AppendLogTable(spark, f"{scratch}/rows", row.schema)
-    for batch in range(20):
-        table.commit(row, str(batch))
-    assert table.read().count() == 20 and not os.path.isdir(f"{scratch}/rows/base")

@@ -148,8 +148,7 @@ def test_landed_curation(spark, landed, scratch):
 
 
 def test_landing_stream_over_a_folder(spark, landed, scratch):
-    from reelstats.streaming.landing import (read_landed_votes, run_landing_stream,
-                                             stream_landing_folder)
+    from reelstats.streaming.landing import run_landing_stream, stream_landing_folder
 
     _, files = landed
     folder = f"{scratch}/landing"
@@ -160,8 +159,8 @@ def test_landing_stream_over_a_folder(spark, landed, scratch):
             f.write(content)
     stream = stream_landing_folder(spark, folder)
     manifest = spark.createDataFrame([], "path string, md5 string")
-    out = run_landing_stream(spark, stream, manifest, f"{scratch}/out")
-    votes = sorted(tuple(r) for r in read_landed_votes(spark, out).collect())
+    run_landing_stream(spark, stream, manifest, f"{scratch}/out")
+    votes = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out/votes").collect())
     assert votes == [("in/a.zip", 1, 10, 4.5, 946684800), ("in/a.zip", 2, 10, 3.0, 946684800),
                      ("in/a.zip", 2, 10, 3.0, 946684800), ("in/a.zip", 6, 12, 2.5, 951868800)]
 
