@@ -186,16 +186,16 @@ def activity_threshold(counts: DataFrame, p: float = 0.75, col: str = "count") -
     return threshold_of_histogram(counts.groupBy(col).agg(F.count(F.lit(1)).alias("freq")), p, col)
 
 
-def threshold_of_histogram(hist: DataFrame, p: float = 0.75, col: str = "count") -> DataFrame:
-    """The same from the number of titles (``freq``) with each count."""
-    ordered = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy()
+def threshold_of_histogram(hist: DataFrame, p: float = 0.75, col: str = "count", by: Sequence[str] = ()) -> DataFrame:
+    """The same from the number of titles (``freq``) with each count, per group of ``by``."""
+    ordered = Window.partitionBy(*by).orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*by)
     ranked = (hist.withColumn("upto", F.sum("freq").over(ordered))
               .withColumn("n", F.sum("freq").over(whole)))
     target = F.floor((F.col("n") - 1) * F.lit(p) + F.lit(0.5)) + 1
-    return (ranked.agg(F.min(F.when(F.col("upto") >= target, F.col(col))).cast("long")
-                       .alias("threshold"),
-                       F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("titles")))
+    return (ranked.groupBy(*by).agg(F.min(F.when(F.col("upto") >= target, F.col(col))).cast("long")
+                                    .alias("threshold"),
+                                    F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("titles")))
 
 
 def approx_activity_threshold(counts: DataFrame, p: float = 0.75, accuracy: int = 10000,

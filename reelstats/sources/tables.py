@@ -94,9 +94,19 @@ def fresh_name() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+_made: set[str] = set()
+
+
 def new_run_folder(root: str) -> str:
     """A fresh folder for one run of a job writing under ``root``."""
-    return f"{root.rstrip('/')}/runs/{fresh_name()}"
+    folder = f"{root.rstrip('/')}/runs/{fresh_name()}"
+    _made.add(folder)
+    return folder
+
+
+def made_here(folder: str) -> bool:
+    """Whether this application has made the run folder itself."""
+    return folder in _made
 
 
 def publish_run(spark: SparkSession, root: str, folder: str) -> str:
