@@ -47,7 +47,7 @@ def runtime_stats(rated: DataFrame, by: Sequence[str] = (), approx: bool = False
         F.coalesce(F.try_divide(F.col("sd"), F.col("mean")) * 100, zero_d).alias("cv"))
 
 
-def _category(col: str, short_below: int, long_above: int) -> F.Column:
+def category(col: str, short_below: int = 90, long_above: int = 150) -> F.Column:
     c = F.col(col)
     return (F.when(c < short_below, F.lit(1)).when(c <= long_above, F.lit(2))
             .otherwise(F.lit(3)))
@@ -60,7 +60,7 @@ def runtime_buckets(rated: DataFrame, by: Sequence[str] = (),
     Every group gets all three categories: the fixed three-row label array is
     exploded next to each group, then the counts join on.
     """
-    agg = (rated.withColumn("position", _category("runtimeMinutes", *bounds))
+    agg = (rated.withColumn("position", category("runtimeMinutes", *bounds))
            .groupBy(*by, "position")
            .agg(F.count(F.lit(1)).alias("count"), F.avg("avgRating").alias("avgRating")))
     labels = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(lbl).alias("category"))
