@@ -319,19 +319,18 @@ def curation_changes(before: DataFrame, after: DataFrame, titles: DataFrame) ->
             .select("imdbId", "title", change.alias("change"), "monthsBefore", "monthsAfter", *means))
 
 
-def refreshed_catalogue(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """The stored catalogue with landed entries replacing or joining those of the same tconst.
+def refreshed_by_key(stored: DataFrame, landed: DataFrame, key: str) -> DataFrame:
+    """The stored rows with landed ones replacing or joining those of the same ``key``.
 
-    ``landed`` adds modificationTime, path and line_no to the catalogue's columns.  Of several
-    landed entries the latest file's counts, then the larger path's, then the last line.  Landed
-    entries without a tconst can't replace any and are left out.
+    ``landed`` adds modificationTime, path and place (which rises within a file) to the stored
+    columns.  Of several landed rows the latest file's counts, then the larger path's, then the
+    last line.  Landed rows without a key can't replace any and are left out.
     """
-    rest = [c for c in stored.columns if c != "tconst"]
-    latest = (landed.where(F.col("tconst").isNotNull()).groupBy("tconst")
-              .agg(F.max(F.struct("modificationTime", "path", "line_no", F.struct(*rest).alias("entry")))
-                   .alias("last"))
-              .select("tconst", "last.entry.*"))
-    return stored.join(latest, "tconst", "left_anti").unionByName(latest)
+    rest = [c for c in stored.columns if c != key]
+    latest = (landed.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.max(F.struct("modificationTime", "path", "place", F.struct(*rest).alias("entry"))).alias("last"))
+              .select(key, "last.entry.*"))
+    return stored.join(latest, key, "left_anti").unionByName(latest)
 
 
 def catalogue_changes(before: DataFrame, after: DataFrame) -> DataFrame:

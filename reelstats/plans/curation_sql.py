@@ -143,3 +143,26 @@ SELECT coalesce(f.path, m.path) AS path, md5(f.content) AS md5, lower(m.md5) AS
        coalesce(f.path IS NOT NULL AND (m.md5 IS NULL OR lower(m.md5) = md5(f.content)), false) AS ok
 FROM landed_files f FULL OUTER JOIN file_manifest m ON f.path = m.path
 """
+
+CURATED_WITH_TITLES_SQL = "WITH " + CURATION_CTES + """
+SELECT r.imdbId, r.date, r.rating, t.title FROM curated_ratings r JOIN curated_titles t ON r.imdbId = t.id
+"""
+
+# Rated months of every clean title up to the end of each year with a valid vote.
+YEAR_ENDS_SQL = "WITH " + CURATION_CTES + """,
+years AS (SELECT DISTINCT CAST(year(date) AS INTEGER) AS year FROM monthly),
+counts AS (
+  SELECT y.year, r.imdbId, count(*) AS cnt, avg(r.rating) / 10 AS mean
+  FROM years y JOIN reconciled r ON year(r.date) <= y.year GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY cnt) - 1 AS pos, count(*) OVER (PARTITION BY year) AS n FROM counts
+),
+limits AS (
+  SELECT year, cnt AS threshold, n AS candidates FROM ranked WHERE pos = CAST(floor((n - 1) * 0.75 + 0.5) AS BIGINT)
+)
+SELECT y.year, l.threshold, coalesce(l.candidates, 0) AS candidates, count(c.imdbId) AS titles,
+       CAST(coalesce(sum(c.cnt), 0) AS BIGINT) AS months, coalesce(avg(c.mean), 0) AS avgRating
+FROM years y LEFT JOIN limits l USING (year) LEFT JOIN counts c ON c.year = y.year AND c.cnt >= l.threshold
+GROUP BY y.year, l.threshold, l.candidates
+"""

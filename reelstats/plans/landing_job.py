@@ -16,17 +16,21 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import curation as C
+from reelstats.plans.curation_job import run_curation
 from reelstats.session import work_path
 from reelstats.sources import landed as L
-from reelstats.sources.delimited import parse_text_drops
+from reelstats.sources.delimited import landed_text_lines, parse_text_lines
 from reelstats.sources.tables import (
     inputs_stamp,
+    latest_run,
     new_run_folder,
     publish_run,
     read_curated,
@@ -178,14 +182,14 @@ def delimited_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     with path and reason.
     """
     def ingest(run: str) -> None:
-        parsed = parse_text_drops(read_input(spark, tables_dir, "landed_text"))
+        parsed = parse_text_lines(landed_text_lines(read_input(spark, tables_dir, "landed_text")))
         write_parquet(parsed, f"{run}/text_lines")
         rejected = spark.read.parquet(f"{run}/text_lines").where(F.col("reason").isNotNull())
         write_parquet(rejected.select("path", "line", "reason"), f"{run}/text_rejected")
 
     run = _once(spark, "text-drops", tables_dir, ["landed_text"], ingest)
     lines = spark.read.parquet(f"{run}/text_lines")
-    return lines.where(F.col("reason").isNull()).drop("line", "reason")
+    return lines.where(F.col("reason").isNull()).drop("place", "line", "reason")
 
 
 def refresh_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,9 +202,80 @@ def refresh_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     def refresh(run: str) -> None:
         landed = read_input(spark, tables_dir, "landed_files")
         entries, _ = L.parse_title_lines(L.landed_lines(landed, [L.DUMP]), numbered=True)
-        dated = entries.join(landed.select("path", "modificationTime"), "path")
-        write_parquet(C.refreshed_catalogue(stored, dated), f"{run}/raw_titles.parquet")
+        dated = entries.withColumnRenamed("line_no", "place").join(landed.select("path", "modificationTime"), "path")
+        write_parquet(C.refreshed_by_key(stored, dated, "tconst"), f"{run}/raw_titles.parquet")
 
     run = _once(spark, "catalogue", tables_dir, ["raw_titles", "landed_files"], refresh)
     return C.catalogue_changes(C.clean_titles(stored),
                                C.clean_titles(read_input(spark, run, "raw_titles")))
+
+
+def run_refresh(spark: SparkSession, stored_dir: str, landing_dir: str, out_dir: str, p: float = 0.75) -> str:
+    """Bring stored votes, links and catalogue up to date with all landed files, then curate them.
+
+    ``stored_dir`` has the three tables, ``landing_dir`` the landed files and their manifest.  The
+    new run under ``out_dir`` holds the three refreshed tables, so it can be the next refresh's
+    ``stored_dir``; ``applied.parquet`` lists the files that are in them, which aren't applied
+    again.  ``rejected`` has the lines and files left out; the curation is published in ``curated``.
+    """
+    run = new_run_folder(out_dir)
+    files, texts = (read_input(spark, landing_dir, name) for name in ("landed_files", "landed_text"))
+    checks = L.verify_checksums(files, read_input(spark, landing_dir, "file_manifest"))
+    write_parquet(checks, f"{run}/checksums")
+    failed = spark.read.parquet(f"{run}/checksums").where("NOT ok AND md5 IS NOT NULL").select("path")
+    applied = read_applied(spark, stored_dir)
+    fresh = lambda landed: landed.join(failed.unionByName(applied), "path", "left_anti")
+    files, texts = fresh(files), fresh(texts)
+    dates = files.select("path", "modificationTime").unionByName(texts.select("path", "modificationTime"))
+
+    write_parquet(L.landed_lines(files, [L.VOTES, L.LINKS, L.DUMP]), f"{run}/lines")
+    lines = spark.read.parquet(f"{run}/lines")
+    votes, bad_votes = L.parse_vote_lines(L.lines_of(lines, "votes"))
+    entries, bad_entries = L.parse_title_lines(L.lines_of(lines, "dump"), numbered=True)
+    is_links = F.col("path").endswith("links.csv")
+    write_parquet(parse_text_lines(landed_text_lines(texts.where(~is_links))), f"{run}/text_lines")
+    typed = spark.read.parquet(f"{run}/text_lines")
+    accepted = typed.where("reason IS NULL")
+    link_lines = landed_text_lines(texts.where(is_links))
+    error = F.when(~F.col("header").eqNullSafe(F.lit(L.LINKS_HEADER)), "bad_header")
+    plain_links = link_lines.where("first = (header IS DISTINCT FROM '%s')" % L.LINKS_HEADER).select(
+        "path", F.lit(None).cast("string").alias("member"), F.col("place.row").alias("line_no"), "line", error.alias("error"))
+    all_links = L.lines_of(lines, "links").drop("source").unionByName(plain_links)
+    links, bad_links = L.parse_link_lines(all_links, numbered=True)
+
+    def refresh(name: str, landed: DataFrame, key: str) -> None:
+        stored = read_input(spark, stored_dir, name)
+        write_parquet(C.refreshed_by_key(stored, landed.join(dates, "path"), key), f"{run}/{name}.parquet")
+
+    stored_votes = read_input(spark, stored_dir, "raw_ratings")
+    text_votes = accepted.where(F.col("path").endswith(".csv"))
+    write_parquet(stored_votes.unionByName(votes.select(*stored_votes.columns)).unionByName(text_votes.select(*stored_votes.columns)),
+                  f"{run}/raw_ratings.parquet")
+    refresh("links", links.withColumnRenamed("line_no", "place"), "movieId")
+    columns = [name for name, _ in L.TITLE_COLUMNS]
+    text_entries = accepted.where(F.col("path").endswith(".tsv")).select("path", F.col("place.row").alias("place"), *columns)
+    refresh("raw_titles", entries.withColumnRenamed("line_no", "place").unionByName(text_entries), "tconst")
+
+    rejected = [bad.select("path", "line", "reason") for bad in (bad_votes, bad_entries, bad_links, typed.where("reason IS NOT NULL"))]
+    rejected += [L.rejected_files(df).select("path", F.lit(None).cast("string").alias("line"), "reason") for df in (lines, plain_links)]
+    rejected.append(failed.select("path", F.lit(None).cast("string").alias("line"), F.lit("checksum").alias("reason")))
+    write_parquet(reduce(DataFrame.unionByName, rejected), f"{run}/rejected")
+    write_parquet(applied.unionByName(dates.select("path")).distinct(), f"{run}/applied.parquet")
+    run_curation(spark, run, f"{run}/curated", p)
+    return publish_run(spark, out_dir, run)
+
+
+def read_applied(spark: SparkSession, stored_dir: str) -> DataFrame:
+    """(path) of the landed files that the tables in ``stored_dir`` already hold."""
+    try:
+        return spark.read.schema("path string").parquet(f"{stored_dir}/applied.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string")
+
+
+def refresh_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated monthly ratings after everything that landed was added to the stored tables."""
+    run = run_refresh(spark, tables_dir, tables_dir, work_path(spark, "refresh", tables_dir))
+    return read_curated(spark, latest_run(spark, f"{run}/curated"))[0]

@@ -9,13 +9,18 @@ types.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.schemas import RAW_RATINGS, RAW_TITLES
+from reelstats.session import ship_package
+from reelstats.sources.landed import line_blocks
 
 # The catalogue dump writes missing values as this two-character token.
 DUMP_NULL = "\\N"
@@ -68,14 +73,63 @@ WHOLE = r"^-?[0-9]+\z"
 DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def parse_text_drops(landed: DataFrame) -> DataFrame:
-    """Lines of landed plain-text vote drops (``.csv``) and title dumps (``.tsv``), typed and judged.
+LINES = "path string, header string, first boolean, place struct<block: bigint, row: bigint>, line string"
 
-    ``landed`` has a file's ``path`` and ``content`` in each row.  The first line names the
-    columns in any order.  Vote fields may stand in double quotes; in dumps quotes are text.
-    Columns: path, line, reason, then all vote and title columns, null where the file has no such
-    column.  ``reason`` is null for an accepted line; a file with other columns than expected
-    gives one row without a line.
+
+def landed_text_lines(landed: DataFrame) -> DataFrame:
+    """Lines of landed plain-text drops (``.csv``, ``.tsv``), a bounded number of bytes at a time.
+
+    ``landed`` has a file's ``path`` and ``content`` in each row.  Columns: path, header (the first
+    line that isn't empty), first (whether this is it), place (rises within a file) and line.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                header, done = None, 0
+                for lines in line_blocks(io.BytesIO(content.as_py() or b"")):
+                    at = -1
+                    if header is None:
+                        at, header = next(((k, line) for k, line in enumerate(lines) if line.strip("\r")), (-1, None))
+                    number, first = len(lines), np.zeros(len(lines), bool)
+                    first[at] = at >= 0
+                    yield as_batch(path, header, pa.array(first), np.arange(done, done + number), lines)
+                    done += number
+                if header is None:
+                    yield as_batch(path, None, pa.array([True]), np.zeros(1, np.int64), [None])
+
+    def as_batch(path: str, header: str | None, first: pa.Array, rows: np.ndarray, lines: list) -> pa.RecordBatch:
+        place = pa.StructArray.from_arrays([pa.array(np.zeros_like(rows)), pa.array(rows)], ["block", "row"])
+        columns = [pa.repeat(pa.scalar(value, pa.string()), len(rows)) for value in (path, header)]
+        return pa.RecordBatch.from_arrays([*columns, first, place, pa.array(lines, pa.string())],
+                                          names=["path", "header", "first", "place", "line"])
+
+    ship_package(landed.sparkSession)
+    return landed.where(F.col("path").rlike(r"[.][ct]sv\z")).select("path", "content").mapInArrow(read, LINES)
+
+
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same from files anywhere under ``folder``; several tasks share a large one.
+
+    Paths are relative to the folder.  The first part of every file is read twice, for its header;
+    files without any line don't appear.
+    """
+    base = folder.rstrip("/") + "/"
+    files = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").option("pathGlobFilter", "*.[ct]sv").text(base)
+             .select(F.substring_index("_metadata.file_path", base, -1).alias("path"), F.struct(
+                 F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("place"),
+                 F.col("value").alias("line")).where(~F.col("line").isin("", "\r")))
+    headers = files.groupBy("path").agg(F.min(F.struct("place", "line")).alias("top"))
+    return files.join(headers, "path").select("path", F.col("top.line").alias("header"), (F.col("place") == F.col("top.place")).alias("first"),
+                                              "place", "line")
+
+
+def parse_text_lines(lines: DataFrame) -> DataFrame:
+    """Lines of vote drops (``.csv``) and title dumps (``.tsv``), typed and judged.
+
+    The header names the columns in any order.  Vote fields may stand in double quotes; in dumps
+    quotes are text.  Columns: path, place, line, reason, then all vote and title columns, null
+    where the file has no such column.  ``reason`` is null for an accepted line; a file with other
+    columns than expected gives one row without a line.
     """
     votes = F.col("path").endswith(".csv")
     sep = F.when(votes, ",").otherwise("\t")
@@ -88,16 +142,14 @@ def parse_text_drops(landed: DataFrame) -> DataFrame:
     def names(schema: T.StructType) -> F.Column:
         return F.array(*[F.lit(n) for n in sorted(schema.fieldNames())])
 
-    lines = F.filter(F.split(F.col("content").cast("string"), "\r?\n"), lambda line: line != "")
-    files = (landed.where(votes | F.col("path").endswith(".tsv"))
-             .select("path", lines.alias("lines"))
-             .select("path", "lines", fields(F.get("lines", F.lit(0))).alias("header")))
+    def whole(column: str) -> F.Column:
+        return F.regexp_replace(column, "\r\\z", "")
+
     expected = F.when(votes, names(RAW_RATINGS)).otherwise(names(RAW_TITLES))
     known = F.coalesce(F.sort_array("header") == expected, F.lit(False))
-    records = F.when(known, F.slice("lines", 2, F.size("lines"))).otherwise(
-        F.array(F.lit(None).cast("string")))
-    split = (files.select("path", "header", known.alias("known"), F.explode(records).alias("line"))
-             .select("*", fields(F.col("line")).alias("fields")))
+    split = (lines.select("path", fields(whole("header")).alias("header"), "first", "place", whole("line").alias("line"))
+             .withColumn("known", known).where((F.col("first") != F.col("known")) & ((F.col("line") != "") | F.col("first")))
+             .withColumn("line", F.when(F.col("known"), F.col("line"))).withColumn("fields", fields(F.col("line"))))
 
     texts, typed, unfit = [], [], F.lit(False)
     for schema, nulls in ((RAW_RATINGS, VOTE_NULLS), (RAW_TITLES, TITLE_NULLS)):
@@ -113,5 +165,5 @@ def parse_text_drops(landed: DataFrame) -> DataFrame:
     reason = (F.when(~F.col("known"), "unexpected_columns")
               .when(F.size("fields") != F.size("header"), "field_count")
               .when(unfit, "bad_value"))
-    return (split.select("path", "line", "known", "fields", "header", *texts)
-            .select("path", "line", reason.alias("reason"), *typed))
+    return (split.select("path", "place", "line", "known", "fields", "header", *texts)
+            .select("path", "place", "line", reason.alias("reason"), *typed))

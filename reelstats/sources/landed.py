@@ -18,6 +18,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,13 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
                                       schema=LINE_FIELDS)
 
 
+def line_blocks(stream) -> Iterator[list[str]]:
+    """The lines of a binary stream, a bounded number of bytes at a time."""
+    while block := stream.read(BLOCK_BYTES):
+        block += stream.readline()  # up to the end of its last line
+        yield block.removesuffix(b"\n").decode("utf-8", "replace").split("\n")
+
+
 def _lines(stream, path: str, member: str, header: str) -> Iterator[pa.RecordBatch]:
     """Yield the lines after an exact header in blocks, or one rejection row."""
     first = stream.readline().removesuffix(b"\n").decode("utf-8", "replace")
@@ -66,9 +74,7 @@ def _lines(stream, path: str, member: str, header: str) -> Iterator[pa.RecordBat
         yield _batch([(path, member, 0, first, "bad_header")])
         return
     done = 0
-    while block := stream.read(BLOCK_BYTES):
-        block += stream.readline()  # up to the end of its last line
-        lines = block.removesuffix(b"\n").decode("utf-8", "replace").split("\n")
+    for lines in line_blocks(stream):
         number = len(lines)
         yield pa.RecordBatch.from_arrays(
             [pa.repeat(path, number), pa.repeat(member, number), pa.array(range(done + 1, done + number + 1), pa.int64()),
@@ -82,10 +88,10 @@ def _check_whole(stream) -> None:
         pass
 
 
-def _zip_member_lines(content: bytes, path: str, member: str,
+def _zip_member_lines(file: BinaryIO, path: str, member: str,
                       header: str) -> Iterator[pa.RecordBatch]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
         infos = archive.infolist()
     except UNREADABLE as exc:
         yield _batch([(path, None, None, None, f"not_a_zip: {type(exc).__name__}")])
@@ -104,14 +110,15 @@ def _zip_member_lines(content: bytes, path: str, member: str,
         yield from _lines(stream, path, chosen.filename, header)
 
 
-def _gzip_lines(content: bytes, path: str, header: str) -> Iterator[pa.RecordBatch]:
+def _gzip_lines(file: BinaryIO, path: str, header: str) -> Iterator[pa.RecordBatch]:
     try:
-        with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+        with gzip.GzipFile(fileobj=file) as stream:
             _check_whole(stream)
     except UNREADABLE as exc:
         yield _batch([(path, None, None, None, f"unreadable_gzip: {type(exc).__name__}")])
         return
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+    file.seek(0)
+    with gzip.GzipFile(fileobj=file) as stream:
         yield from _lines(stream, path, path, header)
 
 
@@ -132,11 +139,12 @@ LINKS = MemberSpec("links", "zip", LINKS_HEADER, "links.csv")
 DUMP = MemberSpec("dump", "gzip", TITLES_HEADER)
 
 
-def _spec_lines(content: bytes, path: str, spec: MemberSpec) -> Iterator[pa.RecordBatch]:
-    if spec.kind == "zip":
-        yield from _zip_member_lines(content, path, spec.member, spec.header)
-    else:
-        yield from _gzip_lines(content, path, spec.header)
+def member_lines(file: BinaryIO, path: str, spec: MemberSpec) -> Iterator[pa.RecordBatch]:
+    """Lines of one member of an open file, with the name of its source."""
+    read = (_zip_member_lines(file, path, spec.member, spec.header) if spec.kind == "zip"
+            else _gzip_lines(file, path, spec.header))
+    for batch in read:
+        yield _with_source(batch, spec.source)
 
 
 def _with_source(batch: pa.RecordBatch, source: str) -> pa.RecordBatch:
@@ -170,8 +178,7 @@ def landed_lines(landed: DataFrame, specs: Sequence[MemberSpec]) -> DataFrame:
                     continue
                 content = contents[i].as_py() or b""
                 for spec in todo:
-                    for out in _spec_lines(content, path, spec):
-                        yield _with_source(out, spec.source)
+                    yield from member_lines(io.BytesIO(content), path, spec)
 
     suffixes = {SUFFIXES[s.kind] for s in specs}
     cond = None
@@ -241,10 +248,11 @@ def parse_vote_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return votes, quarantine
 
 
-def parse_link_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_link_lines(lines: DataFrame, numbered: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed links (path, movieId, imdbId, tmdbId) and quarantined lines.
 
-    Ids may carry leading zeros; an empty third field is a null tmdbId.
+    Ids may carry leading zeros; an empty third field is a null tmdbId.  With
+    ``numbered``, links also carry their ``line_no``.
     """
     body = lines.where(F.col("error").isNull() & (F.col("line") != ""))
     parts = F.split(F.col("line"), ",", -1)
@@ -255,7 +263,8 @@ def parse_link_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                         tmdb.alias("_tmdb"), _as_long(tmdb).alias("tmdbId"))
     ok = ((F.col("n") == 3) & F.col("movieId").isNotNull() & F.col("imdbId").isNotNull()
           & ((F.col("_tmdb") == "") | F.col("tmdbId").isNotNull()))
-    links = typed.where(ok).select("path", "movieId", "imdbId", "tmdbId")
+    place = ["path", "line_no"] if numbered else ["path"]
+    links = typed.where(ok).select(*place, "movieId", "imdbId", "tmdbId")
     reason = F.when(F.col("n") != 3, F.lit("field_count")).otherwise(F.lit("bad_value"))
     quarantine = typed.where(~ok).select("path", "line_no", "line", reason.alias("reason"))
     return links, quarantine
@@ -305,7 +314,11 @@ def verify_checksums(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     Hex digits compare case-insensitively.  A landed file with no expected
     value passes; a listed file that never landed fails.
     """
-    actual = landed.select("path", F.md5("content").alias("md5"))
+    return compare_checksums(landed.select("path", F.md5("content").alias("md5")), manifest)
+
+
+def compare_checksums(actual: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The same from the checksums (path, md5) of the landed files."""
     expected = manifest.select("path", F.lower("md5").alias("expected"))
     both = actual.join(expected, "path", "full_outer")
     ok = F.col("md5").isNotNull() & (F.col("expected").isNull()

@@ -2,21 +2,25 @@
 
 import datetime as dt
 import gzip
+import io
 import os
 import re
 import shutil
+import zipfile
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from oracle import duckdb_rows
+from oracle import duckdb_rows, normalise
 from reelstats.operators import curation as C
 from reelstats.plans import curation_job, dashboard, landing_job, publication
 from reelstats.plans.curation_sql import CLEAN_TITLES_SQL, CURATED_MONTHLY_RATINGS_SQL
 from reelstats.schemas import RAW_RATINGS, RAW_TITLES
-from reelstats.sources.delimited import parse_text_drops
-from reelstats.sources.landed import TITLES_HEADER
+from reelstats.sources.delimited import landed_text_lines, parse_text_lines, read_text_lines
+from reelstats.sources.landed import LINKS_HEADER, TITLES_HEADER, VOTES_HEADER
+from reelstats.sources.tables import INPUT_SCHEMAS, latest_run, read_curated, read_input
 
 
 def curated(folder):
@@ -98,7 +102,7 @@ def test_text_drops_keep_reasons(spark):
     files = [("a.csv", b'"rating","userId","movieId","timestamp"\r\n"4.5","1","2","NA"\r\n1,2\r\nn/a,1,1,1\r\n'),
              ("b.csv", b"movieId,imdbId,tmdbId\n1,2,3\n"), ("empty.csv", b""), ("c.txt", b"x\n"),
              ("header.csv", b"userId,movieId,rating,timestamp")]
-    rows = parse_text_drops(spark.createDataFrame(files, "path string, content binary")).collect()
+    rows = parse_text_lines(landed_text_lines(spark.createDataFrame(files, "path string, content binary"))).collect()
     assert sorted((r["path"], r["reason"] or "") for r in rows) == [
         ("a.csv", ""), ("a.csv", "bad_value"), ("a.csv", "field_count"),
         ("b.csv", "unexpected_columns"), ("empty.csv", "unexpected_columns")]
@@ -106,6 +110,25 @@ def test_text_drops_keep_reasons(spark):
     assert (good["userId"], good["movieId"], good["rating"], good["timestamp"]) == (1, 2, 4.5, None)
 
 
+def test_a_large_file_is_read_by_several_tasks(spark, sf001, scratch):
+    landed = read_input(spark, sf001, "landed_text").where("path LIKE '%.csv' OR path LIKE '%.tsv'")
+    for r in landed.collect():
+        os.makedirs(os.path.dirname(f"{scratch}/{r.path}"), exist_ok=True)
+        with open(f"{scratch}/{r.path}", "wb") as file:
+            file.write(bytes(r.content))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+    try:
+        lines = read_text_lines(spark, scratch)
+        largest = max(landed.collect(), key=lambda r: len(r.content))
+        parts = lines.where(F.col("path") == largest.path).select("place.block").distinct().count()
+        got = parse_text_lines(lines).drop("place").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert parts > 2 and normalise(got) == normalise(parse_text_lines(landed_text_lines(landed)).drop("place").collect())
+
+
 def test_refresh_takes_the_last_landed_entry(spark, scratch):
     def entry(tconst, title, genres="Drama", year=2000):
         return (tconst, "movie", title, title, 0, year, None, 90, genres)
@@ -169,3 +192,59 @@ def test_selection_smoothing_matches_weighted_least_squares(spark, sf001):
     got = sorted(map(tuple, dashboard.selection_age_loess(spark, sf001).collect()))
     assert [g[0] for g in got] == list(x)
     assert [g[1] for g in got] == pytest.approx(fitted, abs=1e-8)
+
+
+def refreshed_by_hand(rows, landed, key):
+    """Stored rows by key, with the last landed one (time, path, line, row) in place of each."""
+    rows = {r[key]: r for r in rows}
+    for _, _, _, row in sorted(landed, key=lambda e: e[:3]):
+        rows[row[key]] = row
+    return sorted(rows.values())
+
+
+def test_refresh_of_all_tables(spark, scratch):
+    """Made-up archives and text files, one of them damaged, bring all three tables up to date."""
+    old, new = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+
+    def drop(votes, links):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as archive:
+            archive.writestr("d/ratings.csv", "\n".join([VOTES_HEADER, *votes]))
+            archive.writestr("d/links.csv", "\n".join([LINKS_HEADER, *links]))
+        return buffer.getvalue()
+
+    title = lambda k, name: (f"tt{k}", "movie", name, name, 0, 2000, None, 90, "Drama")
+    line = lambda *entry: "\t".join("\\N" if v is None else str(v) for v in entry)
+    dump = gzip.compress("\n".join([TITLES_HEADER, line(*title(1, "Uno")), line(*title(1, "Eins"))]).encode())
+    tables = {
+        "raw_ratings": [(1, 10, 4.0, 10 ** 9)], "links": [(10, 1, None), (11, 2, 5)], "raw_titles": [title(1, "One"), title(2, "Two")],
+        "landed_files": [("a.zip", new, 0, drop(["2,10,3.0,1000000000", "2,10,3.0,1000000000", "x"], ["12,0000002,"])),
+                         ("bad.zip", new, 0, drop(["3,10,0.5,1000000000"], ["10,9,"])), ("t.tsv.gz", old, 0, dump)],
+        "file_manifest": [("bad.zip", "0" * 32)],
+        "landed_text": [("b/links.csv", old, 0, b"movieId,imdbId,tmdbId\n12,1,\n13,1,7\n"),
+                        ("c.csv", new, 0, b'movieId,userId,timestamp,rating\n12,5,NA,2.5\n13,5,1100000000,"1"\n'),
+                        ("d.tsv", old, 0, "\n".join([TITLES_HEADER, line(*title(3, "Three")), line(*title(1, "Un"))]).encode())]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, INPUT_SCHEMAS[name]).write.parquet(f"{scratch}/in/{name}.parquet")
+    run = landing_job.run_refresh(spark, f"{scratch}/in", f"{scratch}/in", f"{scratch}/out")
+    stored = lambda name, folder: sorted(map(tuple, read_input(spark, folder, name).collect()), key=str)
+    assert stored("raw_ratings", run) == sorted([(1, 10, 4.0, 10 ** 9), (2, 10, 3.0, 10 ** 9), (2, 10, 3.0, 10 ** 9),
+                                                 (5, 12, 2.5, None), (5, 13, 1.0, 1100000000)], key=str)
+    assert stored("links", run) == sorted(refreshed_by_hand(tables["links"], [
+        (new, "a.zip", 1, (12, 2, None)), (old, "b/links.csv", 1, (12, 1, None)), (old, "b/links.csv", 2, (13, 1, 7))], 0), key=str)
+    assert [r[2] for r in stored("raw_titles", run)] == ["Eins", "Two", "Three"]
+    ratings, kept = read_curated(spark, latest_run(spark, f"{run}/curated"))
+    assert ratings.count() == 2 and [r.title for r in kept.collect()] == ["Eins"]
+    assert {(r.path, r.reason) for r in spark.read.parquet(f"{run}/rejected").collect()} == {("a.zip", "field_count"), ("bad.zip", "checksum")}
+    again = landing_job.run_refresh(spark, run, f"{scratch}/in", f"{scratch}/out")
+    for name in ("raw_ratings", "links", "raw_titles"):
+        assert stored(name, again) == stored(name, run)
+
+
+def test_refresh_without_files_is_the_plain_curation(spark, sf001, scratch):
+    for name in ("raw_ratings", "links", "raw_titles"):
+        shutil.copy(f"{sf001}/{name}.parquet", scratch)
+    for name in ("landed_files", "file_manifest", "landed_text"):
+        spark.createDataFrame([], INPUT_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    assert normalise(landing_job.refresh_ratings(spark, scratch).collect()) == normalise(
+        curation_job.curated_monthly_ratings(spark, sf001).collect())

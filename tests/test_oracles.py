@@ -10,7 +10,10 @@ from reelstats.plans import curation_sql as csql
 from reelstats.plans import dashboard as dash
 from reelstats.plans import dashboard_sql as dsql
 from reelstats.plans import landing_job as landing
-from reelstats.streaming import monthly as incremental
+from reelstats.plans import history, lookups
+from reelstats.plans.lookups_sql import BULK_TITLE_SEARCH_SQL
+from reelstats.streaming import votes as stream
+from reelstats.streaming.merges import monthly_ratings_upsert
 
 CASES = {
     "curated_monthly_ratings": (job.curated_monthly_ratings, csql.CURATED_MONTHLY_RATINGS_SQL),
@@ -25,8 +28,13 @@ CASES = {
     "links_without_titles": (job.links_without_titles_report, csql.LINKS_WITHOUT_TITLES_SQL),
     "verify_landed_checksums": (landing.verify_landed_checksums,
                                 csql.VERIFY_LANDED_CHECKSUMS_SQL),
-    "monthly_ratings_upsert": (incremental.monthly_ratings_upsert,
-                               csql.MONTHLY_RATINGS_LINKED_SQL),
+    "monthly_ratings_upsert": (monthly_ratings_upsert, csql.MONTHLY_RATINGS_LINKED_SQL),
+    "stream_monthly_ratings": (stream.stream_monthly_ratings, csql.MONTHLY_RATINGS_LINKED_SQL),
+    "stream_title_activity": (stream.stream_title_activity, csql.TITLE_ACTIVITY_SQL),
+    "stream_genre_nodes": (stream.stream_genre_nodes, dsql.GENRE_NODES_SQL),
+    "stream_curated_tables": (stream.stream_curated_tables, csql.CURATED_WITH_TITLES_SQL),
+    "backfill_curation": (history.backfill_curation, csql.YEAR_ENDS_SQL),
+    "bulk_title_search": (lookups.bulk_title_search, BULK_TITLE_SEARCH_SQL),
 }
 for _name in dir(dsql):
     if _name.endswith("_SQL"):
