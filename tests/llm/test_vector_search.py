@@ -4,15 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.llm import vector_search
 from reelstats.llm.vector_search import MTree, search_top_k, usable
 
 
-def brute(vectors, ask, k):
+def brute(rows, ask, k):
+    """The best other rows of each asking row of (id, vector); asking ids are unique."""
     out = {}
-    for q in filter(ask, vectors):
-        scores = sorted(((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items()
-                         if i != q and len(v) == len(vectors[q])))
-        out[q] = [(i, -s) for s, i in scores[:k]]
+    for at, (q, own) in enumerate(rows):
+        if ask(q):
+            scores = sorted((-sum(a * b for a, b in zip(own, v)), i) for k, (i, v) in enumerate(rows) if k != at and len(v) == len(own))
+            out[q] = [(i, -s) for s, i in scores[:k]]
     return out
 
 
@@ -23,16 +25,30 @@ def test_matches_brute_force(spark, blocks):
     vectors = {n: np.floor(centres[n % 5] + rng.normal(size=6) * 20).astype(int).tolist() for n in range(400)}
     vectors |= {n: [5, 5, 5, 5, 5, 5] for n in range(400, 700)}  # a third are the same
     vectors |= {700: [1, 2], 701: [3, -4], 710: [0, 0], 720: [9] * 6, 730: [1] * 7}
-    rows = [(i, v) for i, v in vectors.items()] + [(1, vectors[1]), (None, [1] * 6), (740, None), (750, [])]
-    df = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    rows = [*vectors.items(), (1, vectors[1]), (1, vectors[20]), (2, vectors[30])]  # some ids occur again
+    df = spark.createDataFrame([*rows, (None, [1] * 6), (740, None), (750, [])], "vec_id long, vector array<long>").repartition(3)
     found = {}
     for r in search_top_k(df, F.col("vec_id") % 10 == 0, 5, *blocks).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
         assert r.rank == len(found[r.query_id])
-    assert found == {q: best for q, best in brute(vectors, lambda i: i % 10 == 0, 5).items() if best}
+    assert found == {q: best for q, best in brute(rows, lambda i: i % 10 == 0, 5).items() if best}
     assert search_top_k(df.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_far_blocks_are_skipped(spark, monkeypatch):
+    routed, route = [], vector_search.route_queries
+    monkeypatch.setattr(vector_search, "route_queries", lambda *a: routed.append(route(*a)) or routed[-1])
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(20, 8)) * 1000
+    rows = [(n, (centres[n % 20] + rng.normal(size=8)).astype(int).tolist()) for n in range(2000)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = search_top_k(df, F.col("vec_id") % 40 == 0, 5, 1000, 50).collect()
+    assert {q: [v for v, _ in best] for q, best in brute(rows, lambda i: i % 40 == 0, 5).items()} == {
+        q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in range(0, 2000, 40)}
+    first, others = (df.count() for df in routed)
+    assert first == 50 and others < 0.5 * 50 * 39  # of 40 blocks
+
+
 def test_tree_skips_far_pages():
     rng = np.random.default_rng(5)
     points = np.repeat(rng.normal(size=(20, 8)) * 1000, 200, axis=0) + rng.normal(size=(4000, 8))
