@@ -16,7 +16,8 @@ q-gram bucket inside.  Equal strings always fall under the same q-gram, wherever
    positions: bucket by bucket in memory, or by ordinary grouping for very common q-grams.
 
 Texts are taken as UTF-8 bytes, a null text as empty; matches don't cross texts, but a string
-may repeat within one.  Rows with the same id and text are treated alike.  Every row gives one.
+may repeat within one.  Every row gives one, whatever its id.  Long texts are worked through piece
+by piece, so memory holds them but not their identifiers.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ from reelstats.session import ship_package
 LENGTH = 200
 GRAM = 32
 COMMON_RUNS = 2048       # buckets with more different runs are refined by grouping
-SPAN_ROWS = 200_000      # texts with their spans that may be broadcast
+SPANS = 200_000          # spans to remove that may be broadcast
+PIECE = 1 << 21          # bytes of a long text that are compared at a time
 SLIM_ROWS = 1_000_000    # rows of one number that may be broadcast
 
 RUN = "doc long, start int, windows int, bucket long, content long, inner boolean"
@@ -78,6 +80,22 @@ def runs_of(raw: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     return starts, sizes, least[starts], content, inner
 
 
+def pieces(size: int, length: int) -> Iterator[tuple[int, int]]:
+    """Start and end of pieces of ``size`` bytes such that each string of ``length`` lies in exactly one."""
+    for start in range(0, size - length + 1, PIECE):
+        yield start, min(size, start + PIECE + length - 1)
+
+
+def codes_in_runs(raw: np.ndarray, runs: list[tuple[int, int]], length: int) -> Iterator[np.ndarray]:
+    """The identifiers of the positions of each run (start, windows) in rising order."""
+    known, codes = (0, 0), None
+    for start, windows in runs:
+        if codes is None or start + windows + length - 1 > known[1]:
+            known = start, min(len(raw), max(start + PIECE, start + windows) + length - 1)
+            codes = bucket_codes(raw[slice(*known)], length).view(np.int64)
+        yield codes[start - known[0]:start - known[0] + windows].copy()
+
+
 def find_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -85,9 +103,9 @@ def find_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
                 found = []
                 for doc, text in zip(frame["doc"].iloc[part:part + 1000], frame["text"].iloc[part:part + 1000]):
                     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-                    if len(raw) >= length:
-                        runs = runs_of(raw, length, gram)
-                        found.append((np.full(len(runs[0]), doc), *runs))
+                    for start, end in pieces(len(raw), length):
+                        runs = runs_of(raw[start:end], length, gram)
+                        found.append((np.full(len(runs[0]), doc), runs[0] + start, *runs[1:]))
                 if found:
                     columns = [np.concatenate(c) for c in zip(*found)]
                     yield pd.DataFrame({"doc": columns[0], "start": columns[1], "windows": columns[2],
@@ -104,9 +122,9 @@ def window_codes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             for part in range(0, len(frame), 500):
                 rows = []
                 for doc, text, runs in zip(*(frame[c].iloc[part:part + 500] for c in ("doc", "text", "runs"))):
-                    codes = bucket_codes(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), length).view(np.int64)
-                    rows += [(doc, r["start"], r["bucket"], r["copied"],
-                              codes[r["start"]:r["start"] + r["windows"]].copy()) for r in runs]
+                    raw, runs = np.frombuffer(text.encode("utf-8", "replace"), np.uint8), sorted(runs, key=lambda r: r["start"])
+                    codes = codes_in_runs(raw, [(r["start"], r["windows"]) for r in runs], length)
+                    rows += [(doc, r["start"], r["bucket"], r["copied"], c) for r, c in zip(runs, codes)]
                 yield pd.DataFrame(rows, columns=["doc", "start", "bucket", "copied", "codes"])
 
     return texts.join(wanted, "doc").mapInPandas(
@@ -172,12 +190,21 @@ def joined_spans(spans: Column) -> Column:
     return F.aggregate(spans, F.array().cast("array<struct<start: int, end: int>>"), add)
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """docs (doc_id, text) with a key ``doc`` of their own: the id if all are different whole numbers."""
+    if docs.schema["doc_id"].dataType.simpleString() in ("bigint", "int"):
+        ids = docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 OR doc_id IS NULL")
+        if ids.isEmpty():
+            return docs.withColumn("doc", F.col("doc_id").cast("long"))
+    return written(docs.withColumn("doc", F.monotonically_increasing_id()), "keyed-texts")
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id",
                              text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, removed (spans of byte offsets) and kept (bytes)."""
     ship_package(docs.sparkSession)
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    keyed = plain.withColumn("doc", F.xxhash64("doc_id", "text"))
+    keyed = keyed_rows(plain)
     spans = written(repeated_spans(keyed.select("doc", "text"), length)
                     .groupBy("doc").agg(joined_spans(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("removed")),
                     "removed-spans")
@@ -194,7 +221,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, doc_id: str
         return pd.Series(kept, dtype=object)
 
     none = F.array().cast("array<struct<start: int, end: int>>")
-    return (keyed.join(if_small(spans, SPAN_ROWS), "doc", "left").withColumn("removed", F.coalesce("removed", none))
+    few = (spans.agg(F.sum(F.size("removed"))).first()[0] or 0) <= SPANS
+    return (keyed.join(F.broadcast(spans) if few else spans, "doc", "left").withColumn("removed", F.coalesce("removed", none))
             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "removed",
                     F.when(F.size("removed") > 0, keep("text", "removed"))
                     .otherwise(F.col("text").cast("binary")).alias("kept")))

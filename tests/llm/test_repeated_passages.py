@@ -38,9 +38,10 @@ def made_up_corpus(seed):
     return list(enumerate(rows)) + [(3, rows[3]), (3, "same id"), (None, rows[5])]
 
 
-@pytest.mark.parametrize("common", [2048, 10])
-def test_matches_brute_force(spark, monkeypatch, common):
+@pytest.mark.parametrize("common, piece", [(2048, 1 << 21), (10, 1 << 21), (2048, 300), (10, 97)])
+def test_matches_brute_force(spark, monkeypatch, common, piece):
     monkeypatch.setattr(repeated_passages, "COMMON_RUNS", common)
+    monkeypatch.setattr(repeated_passages, "PIECE", piece)  # small ones cut most texts
     rows = made_up_corpus(common)
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = [(r.doc_id, r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept))
@@ -48,6 +49,12 @@ def test_matches_brute_force(spark, monkeypatch, common):
     assert sorted(found, key=str) == brute(rows, 200)
 
 
+def test_texts_with_ids_of_their_own(spark):
+    rows = [r for r in made_up_corpus(7) if r[0] is not None][:-2]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted(((r.doc_id, r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept)) for r in found), key=str) == brute(rows, 200)
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert remove_repeated_passages(odd_docs).count() == odd_docs.count()
     assert remove_repeated_passages(no_docs).count() == 0
