@@ -110,17 +110,6 @@ def monthly_vote_sums(raw_ratings: DataFrame, links: DataFrame) -> DataFrame:
     return pool_by_title(vote_month_sums(raw_ratings), links)
 
 
-def attach_title_ids(raw_ratings: DataFrame, links: DataFrame) -> DataFrame:
-    """Each vote with its catalogue id (null when unlinked): imdbId, rating, timestamp.
-
-    A row-level view for callers that need single votes; the monthly reduction
-    does not use it, because it sums votes per vote-side id before attaching
-    ids, which keeps the join small however popular a title is.
-    """
-    return (raw_ratings.join(links.select("movieId", "imdbId"), "movieId", "left")
-            .select("imdbId", "rating", "timestamp"))
-
-
 def with_monthly_rating(sums: DataFrame) -> DataFrame:
     """Add ``rating``: floor(10 x mean vote) from the exact sums."""
     return sums.withColumn("rating", truncated_tenths("halves", "votes"))
@@ -157,11 +146,6 @@ def clean_titles(raw_titles: DataFrame, types: Iterable[str] = FILM_TYPES,
             .where(F.size("genres") > 0))
 
 
-def distinct_keys(df: DataFrame, col: str, alias: str) -> DataFrame:
-    """The distinct values of one column, renamed to match another table."""
-    return df.select(F.col(col).alias(alias)).distinct()
-
-
 def reconcile(ratings: DataFrame, titles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ratings that have a title, then titles that keep a rating (two semi joins)."""
     kept_ratings = ratings.join(titles.select(F.col("id").alias("imdbId")), "imdbId", "left_semi")
