@@ -39,6 +39,7 @@ RULES = (
 )
 DAMPING = 0.85
 STEPS_A_WRITE = 8
+EDGES_A_TASK = 100_000
 TOLERANCE = 1e-6  # share of all trust, or distrust, that may still move when steps end
 MOST_DISTRUST = 0.5
 
@@ -101,12 +102,13 @@ def spread_trust(links: DataFrame, seeds: DataFrame, steps: int | None = None) -
     total = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     given = start.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("score"))
     scores = start.select("kind", "host", F.col("seed").alias("score"))
+    tasks = 1 + ways.count() // EDGES_A_TASK  # many steps follow, so few edges shouldn't be dealt to many tasks
     before, step = scores, 0
     while step != steps:
         step += 1
         passed = (scores.withColumnRenamed("host", "at").join(ways, ["kind", "at"])
                   .select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")))
-        scores = given.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = given.unionByName(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(tasks)
         if step % STEPS_A_WRITE == 0:
             scores = written(scores, "scores")
             if steps is None and settled(before, scores):
