@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ DATASETS = {
     "runtime_poly_trend": dashboard.runtime_poly_trend,
 }
 
+# Datasets written at the same time: most are small, and one alone leaves executors idle.
+WRITERS = 8
+
 
 def publish_datasets(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write every dataset into a fresh folder under ``out_dir``, then publish them together.
@@ -48,8 +53,13 @@ def publish_datasets(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """
     curation = curation_job.curated_dir(spark, tables_dir)
     run = new_run_folder(out_dir)
-    for name, build in DATASETS.items():
-        write_parquet(build(spark, tables_dir), f"{run}/{name}")
+
+    @inheritable_thread_target(spark)
+    def write(name: str) -> None:
+        write_parquet(DATASETS[name](spark, tables_dir), f"{run}/{name}")
+
+    with ThreadPoolExecutor(WRITERS) as writers:
+        list(writers.map(write, DATASETS))
     if curation_job.curated_dir(spark, tables_dir) != curation:
         raise RuntimeError("the inputs changed while the datasets were built")
     return publish_run(spark, out_dir, run)
