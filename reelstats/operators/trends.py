@@ -6,9 +6,8 @@ ordinary partial aggregation over all points, and only the per-group 5 x 5
 systems are solved in Python, one small row per group.  The fitted values are
 then evaluated at each distinct x with JVM expressions.
 
-LOESS smooths an already aggregated curve (one point per x, so a series is
-bounded by the number of distinct x values); each series is smoothed by a
-grouped pandas function.
+LOESS smooths an already aggregated curve (one point per x).  Windows over each
+series find every point's nearest neighbours, and joins and sums fit the lines.
 """
 
 from __future__ import annotations
@@ -16,14 +15,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.session import ship_package
 
 MAX_ORDER = 4
+PERFECT_FIT = 1e-12  # median residual below which weights stay as they are
 
 
 def _legendre(t: Column, order: int = MAX_ORDER) -> list[Column]:
@@ -108,75 +107,68 @@ def poly_trend(df: DataFrame, x: str, y: str, order: int = MAX_ORDER,
     return at.select(*by, F.col("_x").alias(x), fitted.alias("fitted"))
 
 
-def loess_series(x: np.ndarray, y: np.ndarray, bandwidth: float = 0.25,
-                 robust_iters: int = 2) -> np.ndarray:
-    """Robust locally weighted linear smoothing of one series (Cleveland 1979).
+def neighbour_pairs(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each point of a series with its ``k`` nearest ones: by..., i, j, dx, y, near (tricube weight).
 
-    Each point is fitted by a line through its k = max(2, floor(bandwidth x n))
-    nearest points (itself included) with tricube distance weights; then
-    ``robust_iters`` passes down-weight large residuals with bisquare weights.
+    ``points`` has by..., i (position by x, from 1), x, y and k.  The nearest points are a run of
+    positions.  Going right, it moves by one wherever the point after it gets nearer than its first,
+    so a running count over these places and the points together gives every run's start.
     """
-    n = len(x)
-    if n <= 1:
-        return y.astype(float).copy()
-    k = min(n, max(2, int(np.floor(bandwidth * n))))
-    dist = np.abs(x[:, None] - x[None, :])
-    order = np.argsort(dist, axis=1, kind="stable")[:, :k]
-    robust = np.ones(n)
-    fitted = np.empty(n)
-    for it in range(robust_iters + 1):
-        for i in range(n):
-            idx = order[i]
-            d = dist[i, idx]
-            dmax = d.max()
-            w = np.ones(k) if dmax <= 0 else (1 - (d / dmax) ** 3) ** 3
-            w = w * robust[idx]
-            sw = w.sum()
-            if sw <= 0:
-                fitted[i] = y[i]
-                continue
-            dx = x[idx] - x[i]
-            xm = (w * dx).sum() / sw
-            ym = (w * y[idx]).sum() / sw
-            if not (w[dx != 0] > 0).any():
-                fitted[i] = ym
-            else:
-                slope = (w * (dx - xm) * (y[idx] - ym)).sum() / (w * (dx - xm) ** 2).sum()
-                fitted[i] = ym - slope * xm
-        if it == robust_iters:
-            break
-        resid = np.abs(y - fitted)
-        scale = np.median(resid)
-        if scale < 1e-12:
-            break
-        u = resid / (6 * scale)
-        robust = np.where(u < 1, (1 - u ** 2) ** 2, 1e-12)
-    return fitted
+    by = list(by)
+    after = points.select(*by, (F.col("i") - F.col("k")).alias("i"), F.col("x").alias("entering")).filter("i > 0")
+    moves = points.join(after, [*by, "i"]).select(*by, (F.col("x") + F.col("entering")).alias("at"), F.lit(1).alias("move"))
+    places = points.select(*by, (2 * F.col("x")).alias("at"), F.lit(0).alias("move"), "i", "x", "k")
+    so_far = Window.partitionBy(*by).orderBy("at", "move").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (places.unionByName(moves, allowMissingColumns=True)
+            .withColumn("first", F.sum("move").over(so_far) + 1).filter("move = 0"))
+    pairs = (runs.select(*by, "i", F.col("x").alias("at"), F.explode(F.expr("sequence(first, first + k - 1)")).alias("j"))
+             .join(points.select(*by, F.col("i").alias("j"), "x", "y"), [*by, "j"])
+             .select(*by, "i", "j", (F.col("x") - F.col("at")).alias("dx"), "y"))
+    share = F.try_divide(F.abs("dx"), F.max(F.abs("dx")).over(Window.partitionBy(*by, "i")))
+    return pairs.withColumn("near", F.coalesce(F.pow(1 - F.pow(share, 3), 3), F.lit(1.0)))
+
+
+def fit_lines(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fits each point by the weighted line through its neighbours: by..., i, y, trust, fitted.
+
+    A pair weighs ``near`` times ``trust``, the weight of the neighbour's own value.
+    """
+    weight, off = F.col("near") * F.col("trust"), F.col("dx") - F.col("dx_mean")
+    point = Window.partitionBy(*by, "i")
+    mean = lambda value: F.sum(weight * F.col(value)).over(point) / F.sum(weight).over(point)
+    own = lambda value: F.max(F.when(F.col("i") == F.col("j"), F.col(value))).alias(value)
+    slope = F.try_divide(F.sum(weight * off * (F.col("y") - F.col("y_mean"))), F.sum(weight * off * off))
+    return (pairs.withColumns({"dx_mean": mean("dx"), "y_mean": mean("y")}).groupBy(*by, "i")
+            .agg(own("y"), own("trust"), (F.first("y_mean") - F.coalesce(slope, F.lit(0.0)) * F.first("dx_mean")).alias("fitted")))
 
 
 def loess_trend(curve: DataFrame, x: str, y: str, bandwidth: float = 0.25,
                 robust_iters: int = 2, by: Sequence[str] = ()) -> DataFrame:
-    """Robust LOESS of an aggregated curve, one series per group.
+    """Robust LOESS of an aggregated curve (one point per x), one series per group.
 
-    Points are not weighted by any count column.  Columns: by..., x, fitted.
+    Each point is fitted by a line through its k = max(2, floor(bandwidth * points)) nearest ones,
+    itself included, with tricube weights by distance; of two equally near ones the smaller x
+    counts.  Then ``robust_iters`` passes give large residuals less weight by the bisquare rule
+    (Cleveland 1979).  A residual of six medians or more leaves a weight of 1e-12.
+
+    Pairs of neighbours are spread over tasks, so a series may be long.  Points are not weighted
+    by any count column; rows without x or y are left out.  Columns: by..., x, fitted.
     """
-    by = list(by)
-    keys = by or ["_series"]
-    pts = curve.select(*by, F.col(x).alias("_x"), F.col(y).cast("double").alias("_y"))
-    if not by:
-        pts = pts.withColumn("_series", F.lit(0))
-    x_type = curve.schema[x].dataType
-    schema = T.StructType([pts.schema[k] for k in keys]
-                          + [T.StructField("_x", x_type), T.StructField("fitted", T.DoubleType())])
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_x", kind="stable")
-        xs = pdf["_x"].to_numpy(dtype=float)
-        fitted = loess_series(xs, pdf["_y"].to_numpy(dtype=float), bandwidth, robust_iters)
-        out = pdf[keys + ["_x"]].copy()
-        out["fitted"] = fitted
-        return out
-
-    ship_package(curve.sparkSession)
-    out = pts.groupBy(*keys).applyInPandas(smooth, schema)
-    return out.select(*by, F.col("_x").alias(x), "fitted")
+    names = [f"by{n}" for n in range(len(by))] or ["by0"]
+    series = [F.col(c).alias(n) for c, n in zip(by, names)] or [F.lit(0).alias("by0")]
+    whole = Window.partitionBy(*names)
+    points = (curve.select(*series, F.col(x).alias("shown"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+              .dropna(subset=["x", "y"])
+              .withColumns({"i": F.row_number().over(whole.orderBy("x")).cast("long"), "n": F.count("*").over(whole)})
+              .withColumn("k", F.least("n", F.greatest(F.lit(2), F.floor(bandwidth * F.col("n"))))))
+    pairs = neighbour_pairs(points, names)
+    fitted = fit_lines(pairs.withColumn("trust", F.lit(1.0)), names)
+    for _ in range(robust_iters):
+        left = fitted.withColumn("residual", F.abs(F.col("y") - F.col("fitted")))
+        left = left.withColumn("scale", F.median("residual").over(whole))
+        u = F.try_divide("residual", 6 * F.col("scale"))
+        trust = (F.when(F.col("scale") < PERFECT_FIT, F.col("trust"))
+                 .when(u < 1, F.pow(1 - F.pow(u, 2), 2)).otherwise(1e-12))
+        fitted = fit_lines(pairs.join(left.select(*names, F.col("i").alias("j"), trust.alias("trust")), [*names, "j"]), names)
+    return points.join(fitted.select(*names, "i", "fitted"), [*names, "i"]).select(
+        *[F.col(n).alias(c) for n, c in zip(names, by)], F.col("shown").alias(x), "fitted")

@@ -98,7 +98,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Operators that run Python on executors (landed-file decompression, trend
-    solves, LOESS) call this once per application: the package is zipped on
+    solves) call this once per application: the package is zipped on
     the driver and added with ``addPyFile``, as ``--py-files`` would.
     """
     sc = spark.sparkContext

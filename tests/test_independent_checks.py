@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from loess import loess_series
 from reelstats.operators import age as A
-from reelstats.operators.trends import loess_series
 from reelstats.plans import dashboard as dash
 from reelstats.plans import landing_job as LJ
 

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from reelstats.operators.trends import loess_series, loess_trend, poly_trend
+from loess import loess_series
+from reelstats.operators.trends import loess_trend, poly_trend
 
 
 def test_exact_quartic_is_reproduced(spark):
@@ -51,32 +52,52 @@ def test_groups_fit_independently(spark):
     assert max(abs(got[k] - expected[k]) for k in got) < 1e-9
 
 
-def test_loess_reproduces_a_line():
+def smoothed(spark, series, **options):
+    """Values fitted by ``loess_trend`` for {name: (x, y)}, each in the order of its x."""
+    rows = [(name, float(a), float(b)) for name, (x, y) in series.items() for a, b in zip(x, y)]
+    df = spark.createDataFrame(rows, "name string, at double, value double")
+    got = {(r["name"], r["at"]): r["fitted"] for r in loess_trend(df, "at", "value", by=["name"], **options).collect()}
+    assert len(got) == len(rows)
+    return {name: np.array([got[name, float(a)] for a in x]) for name, (x, _) in series.items()}
+
+
+def test_loess_reproduces_a_line(spark):
     x = np.arange(25, dtype=float)
     y = 0.3 - 0.02 * x
-    assert np.max(np.abs(loess_series(x, y) - y)) < 1e-9
+    assert np.max(np.abs(smoothed(spark, {"line": (x, y)})["line"] - y)) < 1e-9
 
 
-def test_loess_resists_an_outlier():
+def test_loess_resists_an_outlier(spark):
     x = np.arange(40, dtype=float)
     clean = 0.01 * x + 0.002 * np.sin(1.3 * x)
     y = clean.copy()
     y[20] += 5
     mask = np.ones(40, bool)
     mask[20] = False
-    plain = loess_series(x, y, robust_iters=0)
-    robust = loess_series(x, y)
+    plain = smoothed(spark, {"s": (x, y)}, robust_iters=0)["s"]
+    robust = smoothed(spark, {"s": (x, y)})["s"]
     assert np.max(np.abs(plain[mask] - clean[mask])) > 0.5
     assert np.max(np.abs(robust[mask] - clean[mask])) < 0.01
 
 
-def test_loess_single_point_and_spark_groups(spark):
-    assert loess_series(np.array([3.0]), np.array([0.2])).tolist() == [0.2]
-    x = np.arange(30, dtype=float)
-    y = np.sin(x / 5)
-    rows = [("g1", int(a), float(b)) for a, b in zip(x, y)] + [("g2", 1, 0.5)]
-    df = spark.createDataFrame(rows, "genre string, m int, d double")
-    got = {(r["genre"], r["m"]): r["fitted"] for r in loess_trend(df, "m", "d", by=["genre"]).collect()}
-    ref = loess_series(x, y)
-    assert max(abs(got[("g1", int(a))] - ref[i]) for i, a in enumerate(x)) < 1e-12
-    assert got[("g2", 1)] == 0.5
+@pytest.mark.parametrize("bandwidth", [0.1, 0.25, 0.6, 1.0])
+def test_loess_matches_plain_loops(spark, bandwidth):
+    rng = np.random.default_rng(11)
+    series = {"one": (np.array([3.0]), np.array([0.2])), "two": (np.array([1.0, 4.0]), np.array([1.0, 2.0])),
+              "flat": (np.arange(12.0), np.full(12, 2.5))}
+    for n in (3, 9, 30, 120):  # uneven gaps, with many neighbours equally far on both sides
+        x = np.sort(rng.choice(3 * n, n, replace=False)).astype(float)
+        y = np.sin(x / 9) + rng.normal(0, 0.2, n)
+        y[n // 2] += 4
+        series[f"n{n}"] = (x, y)
+    got = smoothed(spark, series, bandwidth=bandwidth)
+    for name, (x, y) in series.items():
+        assert np.max(np.abs(got[name] - loess_series(x, y, bandwidth))) < 1e-9, name
+
+
+def test_loess_without_groups_leaves_out_missing_values(spark):
+    df = spark.createDataFrame([(1, 0.5), (2, 0.7), (None, 9.0), (3, None), (4, 0.1)], "m int, d double")
+    got = loess_trend(df, "m", "d")
+    assert got.schema["m"].dataType.typeName() == "integer"
+    assert {r["m"]: r["fitted"] for r in got.collect()} == pytest.approx({1: 0.5, 2: 0.7, 4: 0.1})
+    assert loess_trend(df.limit(0), "m", "d").count() == 0
