@@ -118,9 +118,9 @@ class MTree:
                     farthest = reached(max(least, found[0][0]))
             else:
                 away = distances(self.points[page.members[near]], point)
-                for n, distance, least in zip(near.tolist(), away.tolist(), (away - page.radii[near]).tolist()):
-                    if least <= farthest:
-                        heapq.heappush(pages, (max(least, 0.0), order, distance, page.children[n]))
+                for n, distance, closest in zip(near.tolist(), away.tolist(), (away - page.radii[near]).tolist()):
+                    if closest <= farthest:
+                        heapq.heappush(pages, (max(closest, 0.0), order, distance, page.children[n]))
                         order += 1
         return sorted(found, reverse=True)
 

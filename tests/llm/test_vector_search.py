@@ -59,6 +59,17 @@ def test_tree_skips_far_pages():
     assert sum(opened) < 2000
 
 
+def test_low_scores_are_found():
+    """A query that points away from all vectors still has its best ones, though their scores are negative."""
+    rng = np.random.default_rng(1)
+    vectors = np.abs(rng.normal(size=(1000, 6)) * 256).astype(int)
+    tree = MTree(np.arange(1000), vectors)
+    for query in (-vectors[5], np.zeros(6, int), vectors[5] - vectors[6]):
+        expected = sorted(((int(score), -n) for n, score in enumerate(vectors @ query)), reverse=True)[:5]
+        assert tree.best(-1, query, 5) == expected
+        assert tree.best(-1, query, 5, expected[2][0]) == [e for e in expected if e[0] >= expected[2][0]]
+
+
 def test_usable_vectors(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [math.nan]), (5, [-math.inf]), (6, [])]
     df = spark.createDataFrame(rows, "id long, v array<float>")
