@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from reelstats.llm.shared import written
 from reelstats.session import ship_package
 
-PAGE = 64
+PAGE = 256               # smaller pages skip little more and cost more calls
 QUERY_BLOCK = 16_384
 CANDIDATE_BLOCK = 4_096
 PIVOTS = 4_096           # blocks with too many vectors for one tree get several
