@@ -74,7 +74,7 @@ RUN_NAME_CONF = "reelstats.run"
 
 # Version of the on-disk layout of work folders.  Persisted tables and stream
 # checkpoints written under another layout are never read.
-WORK_LAYOUT = "layout-3"
+WORK_LAYOUT = "layout-4"
 
 
 def work_path(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -1,13 +1,13 @@
 """Curated tables, monthly ratings, title activity and genre nodes kept current from a vote stream.
 
-Structured Streaming holds the sums of every title's months as keyed state, so a batch costs in
-proportion to the titles that it touches.  For each of these the stream writes the new months, as
-partition ``batch=N`` of the table ``titles``.  What the activity threshold and the genre nodes
-need is kept as a small table of ``levels``: for each tag and number of rated months, how many
-titles there are and the sum of their mean ratings as whole numbers.  A batch moves these by the
-difference between the touched titles' old and new figures.  The threshold is then read off the
-levels, and titles above it are the curated ones: whoever crosses it enters or leaves without
-being computed again.
+Structured Streaming holds the sums of every title's months as keyed state, one state for each group
+of titles, so a batch costs in proportion to the groups that it touches.  For each title with new
+votes the stream writes its months, as partition ``batch=N`` of the table ``titles``.  What the
+activity threshold and the genre nodes need is kept as a small table of ``levels``: for each tag and
+number of rated months, how many titles there are and the sum of their mean ratings as whole numbers.
+A batch moves these by the difference between the touched titles' old and new figures.  The threshold
+is then read off the levels, and titles above it are the curated ones: whoever crosses it enters or
+leaves without being computed again.
 
 The partition of ``thresholds`` is written last, and readers take the latest one and nothing
 newer, so all results belong to the same batch.  A batch that is repeated after a stop gives the
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,47 +38,72 @@ CHANGED = ("imdbId bigint, monthsBefore bigint, tenthsBefore bigint, monthsNow b
 LEVELS = "tag string, months bigint, titles bigint, tenths bigint"
 THRESHOLD = "threshold bigint, titles bigint"
 
-# Sums that a task gathers before it passes them on.
-HELD_SUMS = 500_000
+# Rows that a task gathers before it adds them up.  If more than half of them remain, it passes them on.
+HELD_ROWS = 1_000_000
+
+# Titles are dealt into so many groups, each with one state.  A call to Python costs milliseconds, so a
+# state for each title would cost more than its sums.  Stored progress depends on this number.
+TITLE_GROUPS = 16_384
 
 
 def vote_sums(votes: DataFrame) -> DataFrame:
     """Votes summed within each task, so that a title with very many costs few rows.
 
-    Columns: movieId, month (days since 1970 of its first day), halves, votes, last (vote time).
+    Columns: movieId, month (days since 1970 of its first day), halves, last (vote time), votes.
     """
-    keys = ["movieId", "month"]
-    how = {"halves": "sum", "votes": "sum", "last": "max"}
-
-    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
-        for frame in frames:
-            held.append(frame.assign(votes=1).groupby(keys, as_index=False).agg(how))
-            if sum(map(len, held)) > HELD_SUMS:
-                yield pd.concat(held).groupby(keys, as_index=False).agg(how)
-                held = []
+    names = ["movieId", "month", "halves", "last", "votes"]
+
+    def total(held: list[pa.RecordBatch]) -> pa.Table:
+        sums = pa.Table.from_batches(held).group_by(names[:2], use_threads=False).aggregate(
+            [("halves", "sum"), ("last", "max"), ("votes", "sum")])
+        return sums.select(["movieId", "month", "halves_sum", "last_max", "votes_sum"]).rename_columns(names)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch.append_column("votes", pa.repeat(1, batch.num_rows)))
+            rows += batch.num_rows
+            if rows > HELD_ROWS:
+                held = total(held).to_batches()
+                rows = sum(part.num_rows for part in held)
+                if rows > HELD_ROWS // 2:
+                    yield from held
+                    held, rows = [], 0
         if held:
-            yield pd.concat(held).groupby(keys, as_index=False).agg(how)
+            yield from total(held).to_batches()
 
     plain = C.valid_votes(votes).select("movieId", F.unix_date(epoch_to_month("timestamp")).cast("long").alias("month"),
                                         rating_halves("rating").alias("halves"), F.col("timestamp").alias("last"))
-    return plain.mapInPandas(add, "movieId bigint, month bigint, halves bigint, votes bigint, last bigint")
+    return plain.mapInArrow(add, "movieId bigint, month bigint, halves bigint, last bigint, votes bigint")
+
 
+def add_to_titles(key: tuple[int], frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Add new sums to the months of a group of titles; returns the changed titles' figures before and after.
 
-def add_to_title(key: tuple[int], frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Add new sums to the months of one title; returns its figures before and after."""
-    before = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 4)
-    rows = np.concatenate([before, *(f[["month", "halves", "votes", "last"]].to_numpy(np.int64) for f in frames)])
-    months, place = np.unique(rows[:, 0], return_inverse=True)
-    after = np.zeros((len(months), 4), np.int64)
-    np.add.at(after, place, rows)
-    after[:, 0], after[:, 3] = months, np.iinfo(np.int64).min
-    np.maximum.at(after[:, 3], place, rows[:, 3])
-    state.update((after.tobytes(),))
-    tenths = lambda sums: int((5 * sums[:, 1] // sums[:, 2]).sum())
-    yield pd.DataFrame({"imdbId": [key[0]], "monthsBefore": [len(before)], "tenthsBefore": [tenths(before)],
-                        "monthsNow": [len(after)], "tenthsNow": [tenths(after)], "months": [after[:, 0]],
-                        "halves": [after[:, 1]], "votes": [after[:, 2]], "last": [after[:, 3].max()]})
+    The state holds rows of title, month, halves and votes, in this order, and each title's last vote time.
+    """
+    sums, times = (np.frombuffer(part, np.int64) for part in (state.get if state.exists else (b"", b"")))
+    before = sums.reshape(-1, 4)
+    new = np.concatenate([f[["imdbId", "month", "halves", "votes", "last"]].to_numpy(np.int64) for f in frames])
+
+    rows = np.concatenate([before, new[:, :4]])
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    starts = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
+    after = np.hstack([rows[starts, :2], np.add.reduceat(rows[:, 2:], starts)])
+    titles, first = np.unique(after[:, 0], return_index=True)
+    last = np.full(len(titles), np.iinfo(np.int64).min)
+    last[np.searchsorted(titles, np.unique(before[:, 0]))] = times
+    np.maximum.at(last, np.searchsorted(titles, new[:, 0]), new[:, 4])
+    state.update((after.tobytes(), last.tobytes()))
+
+    figures = {"imdbId": titles}
+    for side, table in (("Before", before), ("Now", after)):
+        place = np.searchsorted(titles, table[:, 0])
+        figures[f"months{side}"] = np.bincount(place, minlength=len(titles))
+        figures[f"tenths{side}"] = np.bincount(place, 5 * table[:, 2] // table[:, 3], len(titles)).astype(np.int64)
+    for column, name in enumerate(("months", "halves", "votes"), 1):
+        figures[name] = np.split(after[:, column], first[1:])
+    yield pd.DataFrame(figures | {"last": last})[np.isin(titles, new[:, 0])]
 
 
 def moved_levels(changed: DataFrame, clean: DataFrame) -> DataFrame:
@@ -114,7 +140,8 @@ def run_vote_stream(spark: SparkSession, votes: DataFrame, links: DataFrame, raw
         write(C.threshold_of_histogram(counts, p, "months").coalesce(1), "thresholds")
 
     sums = vote_sums(votes).join(links.select("movieId", "imdbId"), "movieId").drop("movieId")
-    changes = sums.groupBy("imdbId").applyInPandasWithState(add_to_title, CHANGED, "sums binary", "update", "NoTimeout")
+    changes = sums.withColumn("part", F.pmod("imdbId", F.lit(TITLE_GROUPS))).groupBy("part").applyInPandasWithState(
+        add_to_titles, CHANGED, "sums binary, times binary", "update", "NoTimeout")
     rejected = C.quarantined_votes(votes).writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
     queries = [writer.option("checkpointLocation", f"{out_dir}/progress/{name}").trigger(availableNow=True).start()
                for name, writer in (("quarantine", rejected), ("titles", changes.writeStream.outputMode("update").foreachBatch(publish)))]
